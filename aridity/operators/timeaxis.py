@@ -99,10 +99,11 @@ def to_366day(daily: DataFrame, keys: list[str], value: str) -> DataFrame:
     own = F.struct(slot_366(d).alias("slot"), F.col(value).alias(value),
                    F.lit(False).alias("inserted"))
     added = F.struct(F.lit(60).alias("slot"),
-                     ((F.col(value) + F.lead(value).over(w)) / 2).alias(value),
+                     ((F.col(value) + F.col("_next")) / 2).alias(value),
                      F.lit(True).alias("inserted"))
     rows = F.when(common_feb28, F.array(own, added)).otherwise(F.array(own))
-    return daily.select(*keys, F.year(d).alias("year"), F.inline(rows))
+    with_next = daily.withColumn("_next", F.lead(value).over(w))
+    return with_next.select(*keys, F.year(d).alias("year"), F.inline(rows))
 
 
 def to_gregorian(slots: DataFrame, keys: list[str], value: str) -> DataFrame:
