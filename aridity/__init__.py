@@ -13,4 +13,15 @@ The package is organised by role:
 * ``streaming`` – the incremental outlook over a stream of forecast issues.
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+# Functions of this package that run inside Spark tasks (Arrow kernels, per-series
+# recursions) are shipped by value, so executors need no installed copy of it.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass

@@ -1,4 +1,11 @@
-"""Run a per-series NumPy function over ordered series, distributed by series key."""
+"""Run a per-series NumPy function over ordered series, distributed by series key.
+
+Recursions such as the soil water account or the Palmer spell tracker are sequential in
+time but independent across series. Rows are hashed into buckets of series; each bucket
+is one Arrow-fed pandas call that sorts its rows and runs the function once per series.
+A bucket holds many series, which spreads the per-call cost, and memory per call is
+bounded by the bucket, never by the table: with more data, raise ``buckets``.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +14,43 @@ from collections.abc import Callable, Mapping
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Series buckets per call of apply_series when the caller gives none.
+DEFAULT_BUCKETS = 64
 
 
 def apply_series(df: DataFrame, keys: list[str], order: str,
                  fn: Callable[[pd.DataFrame], Mapping[str, np.ndarray]],
-                 inputs: list[str], output_ddl: str) -> DataFrame:
-    """Apply ``fn`` to each series (one group per key, rows sorted by ``order``).
-
-    ``fn`` receives the series' ``inputs`` as a pandas frame and returns a mapping of
-    output name → array of the same length; ``output_ddl`` declares those outputs
-    (e.g. ``"z double, flag int"``). Spark shuffles by key and runs each group in an
-    Arrow-fed Python worker; a group is one series, so memory per call is bounded by
-    the series length, never by the table.
+                 inputs: list[str], output_ddl: str, buckets: int = DEFAULT_BUCKETS,
+                 carry: list[str] | None = None) -> DataFrame:
+    """Apply ``fn`` to each series (rows of one key, sorted by ``order``).
+
+    ``fn`` receives the series' ``inputs`` (plus ``carry`` columns) as a pandas frame and
+    returns a mapping of output name → array of the same length; ``output_ddl``
+    declares the outputs (e.g. ``"z double, flag int"``). Output rows are the input
+    keys and ``order`` plus the outputs.
     """
+    carry = carry or []
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     head = ", ".join(f"{c} {types[c]}" for c in [*keys, order])
     schema = f"{head}, {output_ddl}"
     out_names = [part.strip().split()[0] for part in output_ddl.split(",")]
+    cols = [*keys, order, *dict.fromkeys(inputs + carry)]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        result = fn(pdf[inputs])
-        out = pdf[[*keys, order]].copy()
-        for name in out_names:
-            out[name] = np.asarray(result[name])
-        return out
-
-    return df.select(*keys, order, *inputs).groupBy(*keys).applyInPandas(run, schema)
+        pdf = pdf.sort_values([*keys, order], kind="stable").reset_index(drop=True)
+        parts = []
+        for _, one in pdf.groupby(keys, sort=False, dropna=False):
+            result = fn(one[list(dict.fromkeys(inputs + carry))].reset_index(drop=True))
+            out = one[[*keys, order]].copy()
+            for name in out_names:
+                out[name] = np.asarray(result[name])
+            parts.append(out)
+        if not parts:
+            return pd.DataFrame({c: [] for c in [*keys, order, *out_names]})
+        return pd.concat(parts, ignore_index=True)
+
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+    return (df.select(*cols).withColumn("_bucket", bucket)
+            .groupBy("_bucket").applyInPandas(lambda p: run(p.drop(columns="_bucket")), schema))

@@ -132,26 +132,32 @@ def polygon_area(df: DataFrame, key: list[str]) -> DataFrame:
 
 # --------------------------------------------------------------------------- lattices
 
-def lattice_spec(cells: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """Origin and spacing of a regular lattice from its rows' (ix, iy, lon, lat)."""
-    group = group or []
+def lattice_spec(cells: DataFrame) -> Column:
+    """Origin and spacing of a regular lattice from its rows' (ix, iy, lon, lat).
+
+    One aggregate over the lattice rows, returned as a scalar-subquery struct with
+    fields ``x0, dx, y0, dy`` (evaluated once, attached to rows without a join).
+    """
     dx = (F.max("lon") - F.min("lon")) / (F.max("ix") - F.min("ix"))
     dy = (F.max("lat") - F.min("lat")) / (F.max("iy") - F.min("iy"))
-    spec = cells.groupBy(*group).agg(
-        dx.alias("dx"), dy.alias("dy"), F.min("lon").alias("_lon0"), F.min("ix").alias("_ix0"),
-        F.min("lat").alias("_lat0"), F.min("iy").alias("_iy0"),
-        F.min("ix").alias("ix_min"), F.max("ix").alias("ix_max"),
-        F.min("iy").alias("iy_min"), F.max("iy").alias("iy_max"))
-    return spec.select(*group, "dx", "dy",
-                       (F.col("_lon0") - F.col("_ix0") * F.col("dx")).alias("x0"),
-                       (F.col("_lat0") - F.col("_iy0") * F.col("dy")).alias("y0"),
-                       "ix_min", "ix_max", "iy_min", "iy_max")
+    spec = cells.agg(dx.alias("dx"), dy.alias("dy"), F.min("lon").alias("lon0"),
+                     F.min("ix").alias("ix0"), F.min("lat").alias("lat0"),
+                     F.min("iy").alias("iy0"))
+    return spec.select(F.struct(
+        (F.col("lon0") - F.col("ix0") * F.col("dx")).alias("x0"), F.col("dx"),
+        (F.col("lat0") - F.col("iy0") * F.col("dy")).alias("y0"), F.col("dy"))).scalar()
+
+
+def with_lattice(df: DataFrame, lattice: DataFrame) -> DataFrame:
+    """``df`` with the ``x0, dx, y0, dy`` columns of :func:`lattice_spec` of ``lattice``."""
+    spec = lattice_spec(lattice)
+    return df.withColumns({k: spec.getField(k) for k in ("x0", "dx", "y0", "dy")})
 
 
 def lattice_cell(lon: Column, lat: Column) -> tuple[Column, Column]:
     """Lattice cell holding a point, half-open with west and south edges inclusive.
 
-    Needs the ``x0, dx, y0, dy`` columns of :func:`lattice_spec`.
+    Needs the ``x0, dx, y0, dy`` columns of :func:`with_lattice`.
     """
     ix = F.floor((lon - F.col("x0")) / F.col("dx") + F.lit(0.5)).cast("int")
     iy = F.floor((lat - F.col("y0")) / F.col("dy") + F.lit(0.5)).cast("int")
@@ -160,7 +166,7 @@ def lattice_cell(lon: Column, lat: Column) -> tuple[Column, Column]:
 
 def bilinear_corners(lon: Column, lat: Column) -> Column:
     """The four (ix, iy, weight) corners around a point; a point on a lattice line uses
-    that line twice with zero weight on the far side. Needs :func:`lattice_spec`."""
+    that line twice with zero weight on the far side. Needs :func:`with_lattice`."""
     fx = (lon - F.col("x0")) / F.col("dx")
     fy = (lat - F.col("y0")) / F.col("dy")
     i0, j0 = F.floor(fx).cast("int"), F.floor(fy).cast("int")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aridity.operators import spatial
+from aridity.operators.dims import dimension_array
 from aridity.operators.timeaxis import ZERO_OUTLOOK_LEAD
 
 # Country trigger settings: cell probability (percent) a forecast cell must exceed, and
@@ -71,10 +72,12 @@ def population_affected(population: DataFrame, triggers: DataFrame,
                         issue_leads: DataFrame) -> DataFrame:
     """Population × trigger for every issue, lead and zone with population.
 
-    Every (issue, lead) × zone is an output row, so the small issue/lead list (one row
-    per forecast month and lead) is broadcast against the zone table.
+    Every (issue, lead) × zone is an output row. The issue/lead list is a calendar
+    (one row per forecast month and lead), attached to each zone as a checked scalar
+    subquery rather than joined.
     """
-    grid = population.select("place_code", "population").crossJoin(F.broadcast(issue_leads))
+    grid = population.select("place_code", "population",
+                             F.inline(dimension_array(issue_leads, ["issue", "lead"])))
     t = triggers.select("issue", "lead", "place_code", "triggered")
     joined = grid.join(t, ["issue", "lead", "place_code"], "left")
     return joined.select("issue", "lead", "place_code", "population",
@@ -131,7 +134,7 @@ def admin_rollup(affected: DataFrame, hierarchy: DataFrame) -> DataFrame:
          ["issue", "lead", "adm0"]],
         "issue", "lead", "adm0", "adm1", "adm2",
     ).agg(F.sum("affected").alias("affected"), F.sum("population").alias("population"),
-          F.grouping_id("adm1", "adm2").alias("_g"))
+          (F.grouping("adm1") * 2 + F.grouping("adm2")).alias("_g"))
     level = F.when(F.col("_g") == 0, 2).when(F.col("_g") == 1, 1).otherwise(0)
     code = F.when(F.col("_g") == 0, F.col("adm2")).when(F.col("_g") == 1, F.col("adm1")) \
         .otherwise(F.col("adm0"))
@@ -154,8 +157,9 @@ def gate_by_station(exposure: DataFrame, mapping: DataFrame, station_flags: Data
     """Keep a zone's exposure only when it maps to a station that is present and
     triggered; unmapped zones, ``no_station`` and absent or quiet stations give 0."""
     m = mapping.select("place_code", "station")
-    f = station_flags.select("issue", "station", F.col("trigger").alias("station_trigger"))
-    j = exposure.join(m, "place_code", "left").join(f, ["issue", "station"], "left")
+    f = station_flags.select("issue", "lead", "station",
+                             F.col("trigger").alias("station_trigger"))
+    j = exposure.join(m, "place_code", "left").join(f, ["issue", "lead", "station"], "left")
     ok = (F.col("station").isNotNull() & (F.col("station") != "no_station")
           & (F.coalesce(F.col("station_trigger"), F.lit(0)) == 1))
     reason = (F.when(F.col("station").isNull(), F.lit("unmapped"))
@@ -175,8 +179,8 @@ def raster_exposure(cells: DataFrame, labels: DataFrame, keys: list[str], group:
     hit = cells.join(labels, keys).filter(F.col(hazard) >= hazard_min)
     sums = hit.groupBy(*group, "place_code").agg(
         F.sum(F.col(population) * F.lit(weight)).alias("exposed"))
-    # Every group × zone is an output row; the group list (issues and leads) is the
-    # small side.
-    frame = zones.select("place_code").crossJoin(F.broadcast(cells.select(*group).distinct()))
+    # Every group × zone is an output row; the group list (issues and leads) is a
+    # calendar dimension, attached as a checked scalar subquery.
+    frame = zones.select("place_code", F.inline(dimension_array(cells, group)))
     return frame.join(sums, [*group, "place_code"], "left").select(
         *group, "place_code", F.coalesce("exposed", F.lit(0.0)).alias("exposed"))

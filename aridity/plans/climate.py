@@ -175,7 +175,7 @@ def index_suite(spark: SparkSession, root: str, scales: list[int] | None = None)
     return gamma.select(*cols).unionByName(pearson.select(*cols)).unionByName(pnp.select(*cols))
 
 
-def apply_series_demo(spark: SparkSession, root: str) -> DataFrame:
+def apply_series(spark: SparkSession, root: str) -> DataFrame:
     """Per-cell running water surplus and its record minimum via :func:`apply_series`.
 
     The callback sees one cell's month-ordered frame with two inputs (precipitation and
@@ -184,7 +184,7 @@ def apply_series_demo(spark: SparkSession, root: str) -> DataFrame:
     """
     import numpy as np
 
-    from aridity.operators.series import apply_series
+    from aridity.operators.series import apply_series as run_series
 
     def surplus(pdf):
         d = (pdf["precip"] - pdf["pet"]).fillna(0.0).to_numpy()
@@ -192,5 +192,5 @@ def apply_series_demo(spark: SparkSession, root: str) -> DataFrame:
         return {"cum_surplus": cum, "running_min": np.minimum.accumulate(cum)}
 
     s = monthly_series(spark, root).select("cell_id", "month", "precip", "pet")
-    return apply_series(s, KEYS, "month", surplus, ["precip", "pet"],
+    return run_series(s, KEYS, "month", surplus, ["precip", "pet"],
                         "cum_surplus double, running_min double")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aridity.operators import spatial
 from aridity.operators import timeaxis as ta
+from aridity.operators.dims import dimension_array
 from aridity.plans.common import forecasts, grid, table
 from aridity.sources import catalog, cpt
 from aridity.sources.zones import zone_scan
@@ -82,13 +83,13 @@ def grid_export(spark: SparkSession, root: str) -> DataFrame:
 def clip_bbox(spark: SparkSession, root: str) -> DataFrame:
     """Forecast cells inside the zones' total bounds, rounded outward to whole degrees."""
     zones = zone_scan(table(spark, root, "zones"), None)
-    bounds = zones.agg(F.floor(F.min("xmin")).alias("bx0"), F.ceil(F.max("xmax")).alias("bx1"),
-                       F.floor(F.min("ymin")).alias("by0"), F.ceil(F.max("ymax")).alias("by1"))
+    # One aggregate over the zones, used as a scalar subquery (no join).
+    b = zones.agg(F.struct(F.floor(F.min("xmin")).alias("x0"), F.ceil(F.max("xmax")).alias("x1"),
+                           F.floor(F.min("ymin")).alias("y0"), F.ceil(F.max("ymax")).alias("y1"))
+                  ).scalar()
     fc = forecasts(spark, root)
-    # ``bounds`` is a single aggregate row.
-    inside = fc.crossJoin(F.broadcast(bounds)).filter(
-        F.col("lon").between(F.col("bx0"), F.col("bx1"))
-        & F.col("lat").between(F.col("by0"), F.col("by1")))
+    inside = fc.filter(F.col("lon").between(b.getField("x0"), b.getField("x1"))
+                       & F.col("lat").between(b.getField("y0"), b.getField("y1")))
     return inside.select("issue", "lead", "ix", "iy", "lon", "lat", "below", "normal",
                          "above", "prec")
 
@@ -103,18 +104,20 @@ def _grid_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def _cells_on_lattice(cells: DataFrame, fc: DataFrame) -> DataFrame:
     """Each grid cell with the forecast lattice cell holding its centre."""
-    spec = spatial.lattice_spec(fc)
-    # ``spec`` is a single aggregate row.
-    on = cells.crossJoin(F.broadcast(spec))
+    on = spatial.with_lattice(cells, fc)
     ix, iy = spatial.lattice_cell(F.col("lon"), F.col("lat"))
     return on.select("cell_id", ix.alias("ix"), iy.alias("iy"))
 
 
 def regrid_bilinear(spark: SparkSession, root: str) -> DataFrame:
-    """Bilinear resampling of lead-1 seasonal rain onto the grid cell centres."""
+    """Bilinear resampling of lead-1 seasonal rain onto the grid cell centres.
+
+    Each target yields its four lattice corners; each (issue, target) is an output row,
+    so the issue list with its extent (a calendar dimension) is attached as a checked
+    scalar subquery, and the corner values arrive by an equi-join on (issue, ix, iy).
+    """
     fc = _lead1(spark, root)
-    spec = spatial.lattice_spec(fc)
-    targets = _grid_cells(spark, root).crossJoin(F.broadcast(spec))
+    targets = spatial.with_lattice(_grid_cells(spark, root), fc)
     corners = targets.select("cell_id", F.inline(spatial.bilinear_corners(
         F.col("lon"), F.col("lat"))))
     issues = fc.groupBy("issue").agg(
@@ -122,9 +125,8 @@ def regrid_bilinear(spark: SparkSession, root: str) -> DataFrame:
         F.min("iy").alias("iy_min"), F.max("iy").alias("iy_max"))
     values = fc.select("issue", F.col("ix").alias("cix"), F.col("iy").alias("ciy"),
                        F.col("prec").alias("v"))
-    # Every (issue, target) pair is an output row; the issue list grows with the forecast
-    # calendar only (one row per month of archive), so it is broadcast.
-    per_issue = corners.crossJoin(F.broadcast(issues))
+    per_issue = corners.select("*", F.inline(dimension_array(
+        issues, ["issue", "ix_min", "ix_max", "iy_min", "iy_max"])))
     joined = per_issue.join(values, ["issue", "cix", "ciy"], "left")
     inside = (F.col("cix").between(F.col("ix_min"), F.col("ix_max"))
               & F.col("ciy").between(F.col("iy_min"), F.col("iy_max")))
@@ -164,12 +166,16 @@ def forecast_bias(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("bias", F.col("obs_mean") - F.col("fc_mean"))
 
 
+def last_lead1_issue(spark: SparkSession, root: str):
+    """The newest issue with a lead-1 forecast, as a scalar subquery column."""
+    return _lead1(spark, root).agg(F.max("issue")).scalar()
+
+
 def splice_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Observed monthly rain with the last lead-1 seasonal forecast appended, split evenly
     over its three months; observations win where they exist."""
     fc = _lead1(spark, root)
-    last = fc.agg(F.max("issue").alias("issue"))
-    fc_last = fc.join(F.broadcast(last), "issue")
+    fc_last = fc.filter(F.col("issue") == fc.agg(F.max("issue")).scalar())
     cells = _cells_on_lattice(_grid_cells(spark, root), fc_last)
     fmonths = cells.join(fc_last.select("issue", "ix", "iy", "prec"), ["ix", "iy"]).select(
         "cell_id", F.explode(F.array(*[F.add_months("issue", k) for k in (1, 2, 3)]))

@@ -48,7 +48,7 @@ def lead_time_payload(outlook: DataFrame) -> DataFrame:
     """Per issue and country, the planned leads with whether any zone triggers."""
     alerts = outlook.filter(F.col("indicator") == "alert_threshold")
     per_lead = alerts.groupBy("issue", "country", "lead").agg(
-        F.max(F.col("amount") == 1).alias("triggered"))
+        F.bool_or(F.col("amount") == 1).alias("triggered"))
     docs = per_lead.groupBy("issue", "country").agg(F.array_sort(F.collect_list(
         F.struct("lead", "triggered"))).alias("leads"))
     items = F.transform("leads", lambda e: F.struct(lead_label(e["lead"]).alias("leadTime"),
