@@ -185,12 +185,11 @@ def outlook(plan: DataFrame, issues: DataFrame, zones2: DataFrame, pop: DataFram
                                     affected.cast("double").alias("amount")),
                            F.struct(F.lit("alert_threshold").alias("indicator"),
                                     tr.alert_flag(affected).cast("double").alias("amount")))))
-    far_runs = runs.filter(F.col("zero_outlook")).select("issue", "country", "season",
-                                                         "run_month", "lead")
-    zero = tr.zero_outlook(far_runs.withColumn("zero_outlook", F.lit(True)), zones2)
-    far = zero.join(far_runs.select("issue", "country", "season", "run_month", "lead"),
-                    ["country", "season", "run_month", "lead"]).select(
-        "issue", "country", "season", "lead", "place_code", "indicator", "amount")
+    far = (runs.filter(F.col("zero_outlook"))
+           .join(zones2.select("place_code", "country"), "country")
+           .select("issue", "country", "season", "lead", "place_code",
+                   F.explode(F.array(*[F.lit(i) for i in tr.INDICATORS])).alias("indicator"),
+                   F.lit(0.0).alias("amount")))
     return near.unionByName(far)
 
 
