@@ -166,23 +166,22 @@ def forecast_bias(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("bias", F.col("obs_mean") - F.col("fc_mean"))
 
 
-def last_lead1_issue(spark: SparkSession, root: str):
-    """The newest issue with a lead-1 forecast, as a scalar subquery column."""
-    return _lead1(spark, root).agg(F.max("issue")).scalar()
+def last_issue(spark: SparkSession, root: str):
+    """The newest forecast issue, as a scalar subquery column."""
+    return table(spark, root, "forecast_grid", ["issue"]).agg(F.max("issue")).scalar()
 
 
 def splice_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Observed monthly rain with the last lead-1 seasonal forecast appended, split evenly
-    over its three months; observations win where they exist."""
-    fc = _lead1(spark, root)
-    fc_last = fc.filter(F.col("issue") == fc.agg(F.max("issue")).scalar())
+    """Observed monthly rain with the last issue's lead-1 seasonal forecast appended,
+    split evenly over its three months; an observed value wins where one exists."""
+    fc_last = _lead1(spark, root).filter(F.col("issue") == last_issue(spark, root))
     cells = _cells_on_lattice(_grid_cells(spark, root), fc_last)
     fmonths = cells.join(fc_last.select("issue", "ix", "iy", "prec"), ["ix", "iy"]).select(
         "cell_id", F.explode(F.array(*[F.add_months("issue", k) for k in (1, 2, 3)]))
-        .alias("month"), (F.col("prec") / 3).alias("fprec"))
-    obs = grid(spark, root).select("cell_id", "month", "precip")
+        .alias("month"), (F.col("prec") / 3).alias("fprec"), F.lit(True).alias("_fc"))
+    obs = grid(spark, root).select("cell_id", "month", "precip", F.lit(True).alias("_obs"))
     both = obs.join(fmonths, ["cell_id", "month"], "full_outer")
-    use_obs = F.col("precip").isNotNull() | F.col("fprec").isNull()
+    use_obs = F.col("precip").isNotNull() | F.col("_fc").isNull()
     return both.select("cell_id", "month",
                        F.when(use_obs, F.col("precip")).otherwise(F.col("fprec")).alias("precip"),
                        F.when(use_obs, F.lit("obs")).otherwise(F.lit("forecast")).alias("source"))

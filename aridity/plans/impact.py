@@ -251,13 +251,13 @@ def spi_trigger(spark: SparkSession, root: str) -> DataFrame:
     """Observed rain spliced with the last seasonal forecast → 3-month SPI at the last
     forecast month → share of each zone's cells below -1; fires at 20 %."""
     from aridity.operators import indices as I
-    from aridity.plans.forecasts import last_lead1_issue, splice_forecast
+    from aridity.plans.forecasts import last_issue, splice_forecast
 
     spliced = splice_forecast(spark, root)
     series = ta.densify(spliced.select("cell_id", "month", "precip"), ["cell_id"], "month",
                         ["precip"])
     x = ta.trailing_sum(I.clip_negative(F.col("precip")), ["cell_id"], "month", 3)
-    target = F.add_months(last_lead1_issue(spark, root), 3)
+    target = F.add_months(last_issue(spark, root), 3)
     spi = (I.gamma_index(series.withColumn("x", x), ["cell_id"])
            .filter(F.col("month") == target).select("cell_id", "spi"))
     labelled = grid_labels(spark, root).join(spi, "cell_id", "left")
@@ -273,10 +273,10 @@ def spi_trigger(spark: SparkSession, root: str) -> DataFrame:
 def combine_triggers(spark: SparkSession, root: str) -> DataFrame:
     """The SPI trigger with the probability trigger of the last issue at lead 1, for the
     either (one) and both scenarios."""
-    from aridity.plans.forecasts import last_lead1_issue
+    from aridity.plans.forecasts import last_issue
 
     prob = probability_trigger(spark, root)
-    last = prob.filter((F.col("lead") == 1) & (F.col("issue") == last_lead1_issue(spark, root)))
+    last = prob.filter((F.col("lead") == 1) & (F.col("issue") == last_issue(spark, root)))
     return tr.combine_triggers(spi_trigger(spark, root), last)
 
 
