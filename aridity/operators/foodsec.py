@@ -97,7 +97,7 @@ def hotspot_rollup(scores: DataFrame, zones: DataFrame) -> DataFrame:
          ["country", "sector"]],
         "country", "sector", "adm1", "place_code",
     ).agg(F.max("score").alias("score"), (F.grouping("adm1") * 2 + F.grouping("place_code")).alias("_g"),
-          F.first("adm0", ignorenulls=True).alias("adm0"))
+          F.max("adm0").alias("adm0"))
     level = F.when(F.col("_g") == 0, 2).when(F.col("_g") == 1, 1).otherwise(0)
     code = (F.when(F.col("_g") == 0, F.col("place_code")).when(F.col("_g") == 1, F.col("adm1"))
             .otherwise(F.col("adm0")))

@@ -20,6 +20,16 @@ def duckdb_views(table_folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _missing(v) -> bool:
+    return v is None or (np.ndim(v) == 0 and bool(pd.isna(v)))
+
+
+def _text(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return str([None if _missing(x) else round(float(x), 6) for x in v])
+    return None if _missing(v) else str(v)
+
+
 def _normal(df: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=df.index)
     for c in df.columns:
@@ -33,22 +43,26 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_float_dtype(s):
             out[c] = s.astype(float)
         else:
-            out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v))
-                           else (str(v) if not isinstance(v, (list, np.ndarray))
-                                 else str([None if x is None or (isinstance(x, float) and np.isnan(x))
-                                           else round(float(x), 6) for x in v])))
+            out[c] = s.map(_text)
     return out
 
 
+def _sorted(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
+    keys = pd.DataFrame({c: (df[c].round(6) if df[c].dtype == float else df[c].fillna("~"))
+                         for c in cols})
+    order = keys.sort_values(cols, na_position="first", kind="stable").index
+    return df.loc[order].reset_index(drop=True)
+
+
 def assert_same(actual: DataFrame, expected: pd.DataFrame, key: list[str] | None = None,
                 rtol: float = 1e-6, atol: float = 1e-6) -> None:
     """Same rows (as a multiset) up to float tolerance; columns compared by name."""
     a = _normal(actual.toPandas())
     e = _normal(expected[list(actual.columns)].copy())
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    sort_cols = key or [c for c in a.columns if a[c].dtype == object]
-    a = a.sort_values(sort_cols, na_position="first", kind="stable").reset_index(drop=True)
-    e = e.sort_values(sort_cols, na_position="first", kind="stable").reset_index(drop=True)
+    sort_cols = key or list(a.columns)
+    a = _sorted(a, sort_cols)
+    e = _sorted(e, sort_cols)
     for c in a.columns:
         if a[c].dtype == float or e[c].dtype == float:
             av = pd.to_numeric(a[c], errors="coerce").to_numpy(dtype=float)
