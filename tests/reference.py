@@ -25,6 +25,8 @@ def _missing(v) -> bool:
 
 
 def _text(v):
+    if isinstance(v, np.ma.MaskedArray):
+        v = v.astype(float).filled(np.nan)
     if isinstance(v, (list, tuple, np.ndarray)):
         return str([None if _missing(x) else round(float(x), 6) for x in v])
     return None if _missing(v) else str(v)
