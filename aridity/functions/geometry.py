@@ -43,9 +43,11 @@ def _cross(e: str, px: str, py: str) -> str:
 
 def _crosses_ray(e: str, px: str, py: str) -> str:
     # The edge straddles the horizontal line through the point (upper end exclusive)
-    # and the point lies strictly west of it: even-odd ray cast to the east.
+    # and the point lies strictly west of it: even-odd ray cast to the east. A point on
+    # the edge counts as east of it, as if moved an infinitesimal step east.
     return (f"((({e}.y1 > {py}) != ({e}.y2 > {py})) AND "
-            f"(({_cross(e, px, py)} > 0) = ({e}.y2 > {e}.y1)))")
+            f"(CASE WHEN {e}.y2 > {e}.y1 THEN {_cross(e, px, py)} > 0 "
+            f"ELSE {_cross(e, px, py)} < 0 END))")
 
 
 def _on_edge(e: str, px: str, py: str) -> str:
