@@ -113,19 +113,66 @@ def lgamma_np(z: np.ndarray) -> np.ndarray:
     return out - np.log(prod)
 
 
+# Shapes above this use the block series; their far tails (beyond TAIL_SIGMAS standard
+# deviations) are 0 or 1 to well below double precision.
+LARGE_SHAPE = 50.0
+TAIL_SIGMAS = 14.0
+SERIES_BLOCK = 128
+
+
+def _gamma_p_large(a: np.ndarray, x: np.ndarray, eps: float = 1e-15) -> np.ndarray:
+    """P(a, x) for large shapes by the power series, summed 128 terms per NumPy step.
+
+    P = x^a e^(-x) / Γ(a + 1) · Σ_n Π_{k<=n} x / (a + k). Within TAIL_SIGMAS·√a of the
+    mode the terms first grow (at most e^98) and then shrink geometrically, so the sum
+    needs O(√a) terms; beyond that window P is 0 or 1 to double precision.
+    """
+    out = np.empty(a.shape)
+    spread = TAIL_SIGMAS * np.sqrt(a) + 20.0
+    high = x >= a + spread
+    low = x <= a - spread
+    out[high], out[low] = 1.0, 0.0
+    idx = np.nonzero(~(high | low))[0]
+    if idx.size == 0:
+        return out
+    aa, xx = a[idx], x[idx]
+    total = np.ones(idx.size)
+    last = np.ones(idx.size)
+    steps = np.arange(1.0, SERIES_BLOCK + 1.0)
+    active = np.arange(idx.size)
+    k0 = 0.0
+    while active.size:
+        ratio = xx[active, None] / (aa[active, None] + k0 + steps)
+        terms = np.cumprod(ratio, axis=1) * last[active, None]
+        total[active] += terms.sum(axis=1)
+        last[active] = terms[:, -1]
+        r_end = ratio[:, -1]
+        with np.errstate(divide="ignore", over="ignore", invalid="ignore"):
+            tail = np.where(r_end < 1.0, terms[:, -1] * r_end / (1.0 - r_end), np.inf)
+        active = active[tail > eps * total[active]]
+        k0 += SERIES_BLOCK
+    log_pref = aa * np.log(xx) - xx - lgamma_np(aa) - np.log(aa)
+    out[idx] = np.clip(np.exp(log_pref + np.log(total)), 0.0, 1.0)
+    return out
+
+
 def gamma_p_np(a: np.ndarray, x: np.ndarray, eps: float = 1e-15,
                max_iter: int = 200000) -> np.ndarray:
     """Regularized lower incomplete gamma P(a, x), elementwise, NaN for invalid input.
 
-    A power series below x = a + 1 and a Lentz continued fraction above; both
-    converge in O(sqrt(a)) steps, which covers the very large shapes of SPEI.
+    Small shapes: a power series below x = a + 1 and a Lentz continued fraction above.
+    Large shapes (the SPEI offset pushes them into the tens of thousands): the block
+    series of :func:`_gamma_p_large`.
     """
     a = np.asarray(a, dtype=float)
     x = np.asarray(x, dtype=float)
     out = np.full(a.shape, np.nan)
     valid = np.isfinite(a) & np.isfinite(x) & (a > 0)
     out[valid & (x <= 0)] = 0.0
-    work = valid & (x > 0)
+    big = valid & (x > 0) & (a > LARGE_SHAPE)
+    if big.any():
+        out[big] = _gamma_p_large(a[big], x[big])
+    work = valid & (x > 0) & ~big
     idx = np.nonzero(work)[0]
     if idx.size == 0:
         return out
@@ -220,3 +267,120 @@ def pearson3_cdf(x: pd.Series, loc: pd.Series, scale: pd.Series,
         p = gamma_p_np(a, np.maximum(u, 0.0))
         out[skewed] = np.where(k > 0, p, 1.0 - p)
     return pd.Series(out).where(~np.isnan(out), None)
+
+
+def _poly_np(coefs: list[float], x: np.ndarray) -> np.ndarray:
+    out = np.full_like(x, coefs[-1])
+    for c in reversed(coefs[:-1]):
+        out = out * x + c
+    return out
+
+
+def norm_ppf_np(p: np.ndarray) -> np.ndarray:
+    """Standard normal quantile (AS 241) on arrays; NaN outside (0, 1)."""
+    p = np.asarray(p, dtype=float)
+    out = np.full(p.shape, np.nan)
+    ok = (p > 0) & (p < 1)
+    q = p - 0.5
+    central = ok & (np.abs(q) <= 0.425)
+    if central.any():
+        r = 0.180625 - q[central] ** 2
+        out[central] = q[central] * _poly_np(AS241_A, r) / _poly_np(AS241_B, r)
+    tail = ok & ~central
+    if tail.any():
+        pt = p[tail]
+        r = np.sqrt(-np.log(np.minimum(pt, 1.0 - pt)))
+        near = _poly_np(AS241_C, r - 1.6) / _poly_np(AS241_D, r - 1.6)
+        far = _poly_np(AS241_E, r - 5.0) / _poly_np(AS241_F, r - 5.0)
+        val = np.where(r <= 5.0, near, far)
+        out[tail] = np.where(q[tail] < 0, -val, val)
+    return out
+
+
+def clipped_index_np(p: np.ndarray) -> np.ndarray:
+    """Φ⁻¹(p) clipped to ±3.09; p at or beyond 0 or 1 gives the bounds, NaN stays NaN."""
+    p = np.asarray(p, dtype=float)
+    z = np.clip(norm_ppf_np(p), -INDEX_BOUND, INDEX_BOUND)
+    z = np.where(p <= 0, -INDEX_BOUND, z)
+    return np.where(p >= 1, INDEX_BOUND, z)
+
+
+def _floats(s: pd.Series) -> np.ndarray:
+    return s.to_numpy(dtype=float, na_value=np.nan)
+
+
+def _nullable(values: np.ndarray) -> pd.Series:
+    return pd.Series(values).where(~np.isnan(values), None)
+
+
+def gamma_index_np(x: np.ndarray, alpha: np.ndarray, beta: np.ndarray, q: np.ndarray,
+                   zero_mass: bool = False) -> np.ndarray:
+    """Gamma standardized index: Φ⁻¹(q + (1 − q)·P(alpha, x/beta)), clipped.
+
+    NaN when x or the fit is missing; a zero sum is NaN, or Φ⁻¹(q) with ``zero_mass``.
+    """
+    out = np.full(x.shape, np.nan)
+    ok = np.isfinite(x) & np.isfinite(alpha) & np.isfinite(beta) & np.isfinite(q) & (x != 0)
+    if ok.any():
+        prob = q[ok] + (1.0 - q[ok]) * gamma_p_np(alpha[ok], x[ok] / beta[ok])
+        out[ok] = clipped_index_np(prob)
+    if zero_mass:
+        z = np.isfinite(x) & (x == 0) & np.isfinite(alpha) & np.isfinite(q)
+        out[z] = clipped_index_np(q[z])
+    return out
+
+
+def pearson_index_np(x: np.ndarray, p0: np.ndarray, loc: np.ndarray, scale: np.ndarray,
+                     skew: np.ndarray) -> np.ndarray:
+    """Pearson III standardized index with the trace and out-of-support rules.
+
+    F is the Pearson III CDF (normal when skew is 0). Then, in order: x < 0.0005 gives
+    F = 0 when p0 > 0, else 0.0005; x at or beyond loc − 2·scale/skew gives 0.0005
+    (positive skew) or 0.9995 (negative). The index is Φ⁻¹(p0 + (1 − p0)·F), clipped.
+    """
+    out = np.full(x.shape, np.nan)
+    ok = np.isfinite(x) & np.isfinite(loc) & np.isfinite(scale) & np.isfinite(skew) \
+        & np.isfinite(p0)
+    if not ok.any():
+        return out
+    xv, lv, sv, kv, pv = x[ok], loc[ok], scale[ok], skew[ok], p0[ok]
+    cdf = np.empty(xv.shape)
+    normal = kv == 0
+    if normal.any():
+        cdf[normal] = norm_cdf_np((xv[normal] - lv[normal]) / sv[normal])
+    sk = ~normal
+    if sk.any():
+        k = kv[sk]
+        a = 4.0 / (k * k)
+        u = a + 2.0 * (xv[sk] - lv[sk]) / (sv[sk] * k)
+        pg = gamma_p_np(a, np.maximum(u, 0.0))
+        cdf[sk] = np.where(k > 0, pg, 1.0 - pg)
+    cdf = np.where(xv < 0.0005, np.where(pv > 0, 0.0, 0.0005), cdf)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        bound = lv - 2.0 * sv / kv
+    cdf = np.where(sk & (kv > 0) & (xv <= bound), 0.0005, cdf)
+    cdf = np.where(sk & (kv < 0) & (xv >= bound), 0.9995, cdf)
+    out[ok] = clipped_index_np(pv + (1.0 - pv) * cdf)
+    return out
+
+
+@F.pandas_udf(T.DoubleType())
+def gamma_index_udf(x: pd.Series, alpha: pd.Series, beta: pd.Series, q: pd.Series) -> pd.Series:
+    """Arrow-batched gamma index; a zero sum gives NULL."""
+    return _nullable(gamma_index_np(_floats(x), _floats(alpha), _floats(beta), _floats(q)))
+
+
+@F.pandas_udf(T.DoubleType())
+def gamma_index_mass_udf(x: pd.Series, alpha: pd.Series, beta: pd.Series,
+                         q: pd.Series) -> pd.Series:
+    """Arrow-batched gamma index; a zero sum gives Φ⁻¹(q)."""
+    return _nullable(gamma_index_np(_floats(x), _floats(alpha), _floats(beta), _floats(q),
+                                    zero_mass=True))
+
+
+@F.pandas_udf(T.DoubleType())
+def pearson_index_udf(x: pd.Series, p0: pd.Series, loc: pd.Series, scale: pd.Series,
+                      skew: pd.Series) -> pd.Series:
+    """Arrow-batched Pearson III index."""
+    return _nullable(pearson_index_np(_floats(x), _floats(p0), _floats(loc), _floats(scale),
+                                      _floats(skew)))

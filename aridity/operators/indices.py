@@ -4,7 +4,8 @@ Input is a dense series ``(series keys…, year, period, step, x)`` where ``x``
 trailing sum at the chosen scale. Fits are window aggregates over
 ``(series keys…, period)``; that partitioning is compatible with the series keys, so the
 whole chain – trailing sums, calibration, fit and index – runs on one shuffle of the
-series. Only the incomplete gamma function leaves the JVM, as an Arrow batch UDF.
+series. Only the final transform – the incomplete gamma or Pearson III CDF and the
+clipped normal quantile – leaves the JVM, as one Arrow-batched kernel per distribution.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aridity.functions.special import clipped_index, gamma_p, lgamma, pearson3_cdf
+from aridity.functions.special import (gamma_index_mass_udf, gamma_index_udf, lgamma,
+                                       pearson_index_udf)
 from aridity.operators.timeaxis import trailing_sum
 
 # Default calibration years of the monthly indices.
@@ -96,13 +98,8 @@ def gamma_index(series: DataFrame, series_keys: list[str], x: str = "x",
     terms = _gamma_terms(F.col(x), F.col("_in_cal"))
     fitted = cal.select("*", *[c.over(w).alias(k) for k, c in terms.items()])
     fitted = fitted.select("*", *[c.alias(k) for k, c in _gamma_params().items()])
-    xc = F.col(x)
-    p = F.col("_q") + (F.lit(1.0) - F.col("_q")) * gamma_p(
-        F.col("_alpha"), xc / F.col("_beta"))
-    at_zero = clipped_index(F.col("_q")) if zeros == "mass" else _null()
-    value = (F.when(xc.isNull() | F.col("_alpha").isNull(), _null())
-             .when(xc == 0, at_zero)
-             .otherwise(clipped_index(p)))
+    kernel = gamma_index_mass_udf if zeros == "mass" else gamma_index_udf
+    value = kernel(F.col(x), F.col("_alpha"), F.col("_beta"), F.col("_q"))
     drop = list(terms) + ["_in_cal", "_alpha", "_beta", "_q"]
     return fitted.withColumn(out, value).drop(*drop)
 
@@ -204,17 +201,8 @@ def pearson_index(series: DataFrame, series_keys: list[str], x: str = "x",
     terms = _lmoment_terms()
     fitted = ranked.select("*", *[c.over(w).alias(k) for k, c in terms.items()])
     fitted = _with_pearson_params(fitted)
-    xc, p0 = F.col(x), F.col("_p0")
-    loc, scale, skew = F.col("_loc"), F.col("_scale"), F.col("_skew")
-    cdf = pearson3_cdf(xc, loc, scale, skew)
-    cdf = F.when(xc < F.lit(0.0005),
-                 F.when(p0 > 0, F.lit(0.0)).otherwise(F.lit(0.0005))).otherwise(cdf)
-    bound = loc - F.lit(2.0) * scale / skew
-    cdf = (F.when((skew > 0) & (xc <= bound), F.lit(0.0005))
-           .when((skew < 0) & (xc >= bound), F.lit(0.9995))
-           .otherwise(cdf))
-    value = F.when(xc.isNull() | loc.isNull(), _null()).otherwise(
-        clipped_index(p0 + (F.lit(1.0) - p0) * cdf))
+    value = pearson_index_udf(F.col(x), F.col("_p0"), F.col("_loc"), F.col("_scale"),
+                              F.col("_skew"))
     drop = list(terms) + ["_v", "_i", "_in_cal", "_p0", "_loc", "_scale", "_skew"]
     return fitted.withColumn(out, value).drop(*drop)
 

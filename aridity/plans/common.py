@@ -21,8 +21,15 @@ def grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_series(spark: SparkSession, root: str) -> DataFrame:
-    """Dense monthly grid series from each cell's first January to its last December."""
-    return densify(grid(spark, root), ["cell_id"], "month", ["precip", "temp", "pet"],
+    """Dense monthly grid series from each cell's first January to its last December.
+
+    The raw rows are hash-partitioned by cell once: the revision merge (keyed by cell
+    and month), the calendar fill and every later window on the cell reuse that
+    partitioning, so the whole index chain runs on a single shuffle. Cells are uniform
+    in size (one row per month), so the cell key carries no skew.
+    """
+    raw = table(spark, root, "grid_monthly").repartition("cell_id")
+    return densify(clean.grid_current(raw), ["cell_id"], "month", ["precip", "temp", "pet"],
                    carry=["lat", "lon", "awc_in"])
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aridity.functions.special import INDEX_BOUND, clipped_index, gamma_p
+from aridity.functions.special import INDEX_BOUND, gamma_index_udf
 from aridity.operators import indices as I
 from aridity.plans.climate import KEYS, SCALE, precip_sums, spi_gamma
 from aridity.sources import sinks
@@ -71,10 +71,7 @@ def score_with_params(series: DataFrame, params: DataFrame, scale: int,
     q = F.count(F.when(F.col(x) == 0, F.lit(1))).over(w) / F.count(F.lit(1)).over(w)
     p = params.filter(F.col("timescale") == scale).select("cell_id", "period", "alpha", "beta")
     j = series.withColumn("_q", q).join(p, ["cell_id", "period"], "left")
-    xc = F.col(x)
-    prob = F.col("_q") + (F.lit(1.0) - F.col("_q")) * gamma_p(F.col("alpha"), xc / F.col("beta"))
-    value = (F.when(xc.isNull() | F.col("alpha").isNull() | (xc == 0), F.lit(None).cast("double"))
-             .otherwise(clipped_index(prob)))
+    value = gamma_index_udf(F.col(x), F.col("alpha"), F.col("beta"), F.col("_q"))
     return j.withColumn(out, value).drop("_q", "alpha", "beta")
 
 
