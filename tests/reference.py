@@ -39,7 +39,8 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]").astype(str)
+            text = s.astype("datetime64[us]").astype(str)
+            out[c] = text.where(s.notna(), None)
         elif pd.api.types.is_bool_dtype(s) or pd.api.types.is_integer_dtype(s):
             out[c] = s.astype("Int64").astype(str)
         elif pd.api.types.is_float_dtype(s):
