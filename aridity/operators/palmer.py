@@ -30,15 +30,17 @@ SC_LOW, SC_HIGH = 0.02, 0.98
 
 
 def water_balance(series: DataFrame, keys: list[str], order: str = "month",
-                  buckets: int = 64) -> DataFrame:
-    """ET, PR, R, RO, PRO, L and PL per month from ``p_in``, ``pet_in`` and ``awc``."""
+                  buckets: int | None = None, passthrough: list[str] | None = None) -> DataFrame:
+    """ET, PR, R, RO, PRO, L and PL per month from ``p_in``, ``pet_in`` and ``awc``;
+    ``passthrough`` input columns are returned alongside."""
     def fn(pdf: pd.DataFrame):
         awc = pdf["awc"].dropna()
         return K.water_balance(pdf["p_in"].to_numpy(dtype=float, na_value=np.nan),
                                pdf["pet_in"].to_numpy(dtype=float, na_value=np.nan),
                                float(awc.iloc[0]) if len(awc) else float("nan"))
     ddl = ", ".join(f"{t} double" for t in BALANCE_TERMS)
-    return apply_series(series, keys, order, fn, ["p_in", "pet_in", "awc"], ddl, buckets)
+    return apply_series(series, keys, order, fn, ["p_in", "pet_in", "awc"], ddl, buckets,
+                        passthrough=passthrough)
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -93,7 +95,7 @@ def z_index(dep: DataFrame, kf: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def spell_pass(zs: DataFrame, keys: list[str], order: str = "month", z: str = "z",
-               factors: DataFrame | None = None, buckets: int = 64) -> DataFrame:
+               factors: DataFrame | None = None, buckets: int | None = None) -> DataFrame:
     """Spell tracking over ``z``: PDSI with Palmer's factors, or the calibrated
     recursion with each series' own ``m_wet, b_wet, m_dry, b_dry`` from ``factors``."""
     inputs = [z]
@@ -180,3 +182,42 @@ def duration_factors(zs: DataFrame, keys: list[str], order: str = "month") -> Da
         F.max(F.when(F.col("side") == "wet", F.col("b"))).alias("b_wet"),
         F.max(F.when(F.col("side") == "dry", F.col("m"))).alias("m_dry"),
         F.max(F.when(F.col("side") == "dry", F.col("b"))).alias("b_dry"))
+
+
+def climate_terms(balance: DataFrame, keys: list[str]) -> DataFrame:
+    """CAFEC coefficients, departure d, D = mean |d|, K and Z on every month, as windows.
+
+    The balance is hash-partitioned by series once; every window below (by series and
+    calendar month, or by series) reuses that partitioning, so the kernel output is read
+    once and nothing is joined back.
+    """
+    b = balance.repartition(*keys)
+    by_period = Window.partitionBy(*keys, "period")
+    by_series = Window.partitionBy(*keys)
+    terms = ["p_in", "pet_in", *BALANCE_TERMS]
+    complete = F.lit(True)
+    for t in terms:
+        complete = complete & F.col(t).isNotNull()
+    means = {t: F.avg(F.when(complete, F.col(t))).over(by_period) for t in terms}
+    ok = F.count_if(complete).over(by_period) > 0
+    b = b.select("*", *[F.when(ok, _ratio(means[n], means[d])).alias(c) for c, n, d in (
+        ("alpha", "et", "pet_in"), ("beta", "r", "pr"), ("gamma", "ro", "pro"),
+        ("delta", "l", "pl"))])
+    b = b.withColumn("d", F.col("p_in") - (
+        F.col("alpha") * F.col("pet_in") + F.col("beta") * F.col("pr")
+        + F.col("gamma") * F.col("pro") - F.col("delta") * F.col("pl")))
+    t_ratio = F.try_divide(
+        F.avg("pet_in").over(by_period) + F.avg("r").over(by_period) + F.avg("ro").over(by_period),
+        F.avg("p_in").over(by_period) + F.avg("l").over(by_period))
+    b = b.select("*", F.avg(F.abs("d")).over(by_period).alias("d_mean"), t_ratio.alias("_t"),
+                 F.count(F.lit(1)).over(by_period).alias("_rows"))
+    b = b.withColumn("_kp", F.lit(1.5) * F.log10(F.try_divide(F.col("_t") + F.lit(2.8),
+                                                              F.col("d_mean"))) + F.lit(0.5))
+    # Each calendar month counts once in the sums over the series: divide by its rows.
+    has = (F.col("d_mean").isNotNull() & F.col("_kp").isNotNull()).cast("double")
+    b = b.select("*", F.sum(F.col("d_mean") * F.col("_kp") / F.col("_rows")).over(by_series)
+                 .alias("_dk"), F.sum(has / F.col("_rows")).over(by_series).alias("_months"))
+    k = F.when(F.abs(F.col("_months") - F.lit(12.0)) < F.lit(1e-9),
+               F.lit(17.67) * F.col("_kp") / F.col("_dk"))
+    return b.withColumn("k", k).withColumn("z", F.col("k") * F.col("d")) \
+        .drop("_t", "_rows", "_kp", "_dk", "_months")

@@ -16,39 +16,45 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Series buckets per call of apply_series when the caller gives none.
-DEFAULT_BUCKETS = 64
+# Series buckets per shuffle partition when the caller gives no bucket count: with the
+# cluster's shuffle partitions sized for the data, a bucket stays a small slice of one.
+BUCKETS_PER_PARTITION = 4
 
 
 def apply_series(df: DataFrame, keys: list[str], order: str,
                  fn: Callable[[pd.DataFrame], Mapping[str, np.ndarray]],
-                 inputs: list[str], output_ddl: str, buckets: int = DEFAULT_BUCKETS,
-                 carry: list[str] | None = None) -> DataFrame:
+                 inputs: list[str], output_ddl: str, buckets: int | None = None,
+                 carry: list[str] | None = None,
+                 passthrough: list[str] | None = None) -> DataFrame:
     """Apply ``fn`` to each series (rows of one key, sorted by ``order``).
 
     ``fn`` receives the series' ``inputs`` (plus ``carry`` columns) as a pandas frame and
     returns a mapping of output name → array of the same length; ``output_ddl``
     declares the outputs (e.g. ``"z double, flag int"``). Output rows are the input
-    keys and ``order`` plus the outputs.
+    keys and ``order``, the ``passthrough`` input columns unchanged, and the outputs.
     """
+    passthrough = passthrough or []
     carry = carry or []
+    if buckets is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(1, partitions * BUCKETS_PER_PARTITION)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    head = ", ".join(f"{c} {types[c]}" for c in [*keys, order])
+    head = ", ".join(f"{c} {types[c]}" for c in [*keys, order, *passthrough])
     schema = f"{head}, {output_ddl}"
     out_names = [part.strip().split()[0] for part in output_ddl.split(",")]
-    cols = [*keys, order, *dict.fromkeys(inputs + carry)]
+    cols = [*keys, order, *dict.fromkeys(inputs + carry + passthrough)]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values([*keys, order], kind="stable").reset_index(drop=True)
         parts = []
         for _, one in pdf.groupby(keys, sort=False, dropna=False):
             result = fn(one[list(dict.fromkeys(inputs + carry))].reset_index(drop=True))
-            out = one[[*keys, order]].copy()
+            out = one[[*keys, order, *passthrough]].copy()
             for name in out_names:
                 out[name] = np.asarray(result[name])
             parts.append(out)
         if not parts:
-            return pd.DataFrame({c: [] for c in [*keys, order, *out_names]})
+            return pd.DataFrame({c: [] for c in [*keys, order, *passthrough, *out_names]})
         return pd.concat(parts, ignore_index=True)
 
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))

@@ -46,7 +46,10 @@ def area_trigger(fc: DataFrame, labels: DataFrame, zone_country: DataFrame,
     country's cell probability; fires when that share reaches the country's area ratio."""
     lab = labels.join(zone_country, "place_code").join(F.broadcast(settings), "country")
     joined = fc.select("issue", "lead", "ix", "iy", "below").join(lab, ["ix", "iy"])
-    agg = joined.groupBy("issue", "lead", "place_code", "country", "area_pct").agg(
+    # Keyed by (issue, lead, zone) only, so joins on that key downstream reuse this
+    # aggregate's partitioning; country and area ratio are constant per zone.
+    agg = joined.groupBy("issue", "lead", "place_code").agg(
+        F.first("country").alias("country"), F.first("area_pct").alias("area_pct"),
         F.count(F.lit(1)).alias("n_cells"),
         F.count_if(F.coalesce(F.col("below") > F.col("cell_prob"), F.lit(False))).alias("n_pass"))
     return agg.select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aridity.operators import palmer as P
 from aridity.plans.common import monthly_series
+from aridity.session import cut_lineage
 
 KEYS = ["cell_id"]
 
@@ -27,9 +28,10 @@ def palmer_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _balance(spark: SparkSession, root: str) -> DataFrame:
-    inp = palmer_inputs(spark, root)
-    wb = P.water_balance(inp, KEYS)
-    return inp.join(wb, ["cell_id", "month"])
+    """Inputs and balance terms from one kernel pass (inputs pass through the kernel, so
+    later aggregates and joins share its output instead of re-running it)."""
+    return P.water_balance(palmer_inputs(spark, root), KEYS,
+                           passthrough=["year", "period", "p_in", "pet_in", "awc"])
 
 
 def palmer_water_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -37,24 +39,30 @@ def palmer_water_balance(spark: SparkSession, root: str) -> DataFrame:
     return P.water_balance(palmer_inputs(spark, root), KEYS)
 
 
-def palmer_cafec(spark: SparkSession, root: str) -> DataFrame:
-    """CAFEC coefficients per cell and calendar month."""
-    return P.cafec(_balance(spark, root), KEYS)
+def _terms(spark: SparkSession, root: str) -> DataFrame:
+    return P.climate_terms(_balance(spark, root), KEYS)
 
 
-def _departure(spark: SparkSession, root: str) -> DataFrame:
-    bal = _balance(spark, root)
-    return P.departure(bal, P.cafec(bal, KEYS), KEYS)
+def palmer_cafec(spark: SparkSession, root: str) -> DataFrame:
+    """CAFEC coefficients per cell and calendar month."""
+    return _terms(spark, root).groupBy("cell_id", "period").agg(
+        *[F.max(c).alias(c) for c in ("alpha", "beta", "gamma", "delta")])
 
 
 def palmer_k_factor(spark: SparkSession, root: str) -> DataFrame:
     """Climatic weighting factor K per cell and calendar month."""
-    return P.k_factor(_departure(spark, root), KEYS)
+    return _terms(spark, root).groupBy("cell_id", "period").agg(
+        F.max("d_mean").alias("d_mean"), F.max("k").alias("k"))
 
 
 def _z(spark: SparkSession, root: str) -> DataFrame:
-    dep = _departure(spark, root)
-    return P.z_index(dep, P.k_factor(dep, KEYS), KEYS)
+    return _terms(spark, root)
+
+
+def _z_checkpointed(spark: SparkSession, root: str) -> DataFrame:
+    """Z for jobs that run several spell passes over it: checkpointed to the shared
+    folder (when one is configured) so each pass starts from stored Z."""
+    return cut_lineage(_z(spark, root).select("cell_id", "month", "z"))
 
 
 def palmer_z_index(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +87,7 @@ def palmer_phdi_pmdi(spark: SparkSession, root: str) -> DataFrame:
 def palmer_scpdsi(spark: SparkSession, root: str) -> DataFrame:
     """Self-calibrated PDSI: Z rescaled by the 2nd and 98th PDSI percentiles, then the
     spell pass repeated; PHDI, PMDI and Z returned are the rescaled ones."""
-    z = _z(spark, root).select("cell_id", "month", "z")
+    z = _z_checkpointed(spark, root)
     first = P.spell_pass(z, KEYS)
     scaled = P.rescale_z(z, first.select("cell_id", "pdsi"), KEYS)
     again = P.spell_pass(scaled, KEYS)
@@ -94,7 +102,7 @@ def palmer_duration_factors(spark: SparkSession, root: str) -> DataFrame:
 
 def palmer_calibrated_spells(spark: SparkSession, root: str) -> DataFrame:
     """The spell recursion with each cell's own duration factors."""
-    z = _z(spark, root).select("cell_id", "month", "z")
+    z = _z_checkpointed(spark, root)
     factors = P.duration_factors(z, KEYS)
     return P.spell_pass(z, KEYS, factors=factors).select(
         "cell_id", "month", "pdsi", "phdi", "pmdi", "x3", "pe")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -31,3 +31,16 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Persist ``df`` as a reliable checkpoint when the cluster names a shared
+    checkpoint folder, so a lost executor recomputes from there, not from the raw scan.
+    Without a checkpoint folder the plan is returned unchanged."""
+    root = checkpoint_root(df.sparkSession)
+    if not root:
+        return df
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
