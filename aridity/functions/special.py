@@ -1,9 +1,11 @@
 """Special functions for the standardized indices.
 
-The normal quantile and the log-gamma function are plain arithmetic, so they are built
-as Spark column expressions and stay inside whole-stage code generation. Only the
-regularized incomplete gamma function needs iteration; it runs as an Arrow-batched
-pandas UDF over NumPy arrays.
+Log-gamma (used by the Pearson III fit) is plain arithmetic and stays a Spark column
+expression inside whole-stage code generation. The index transform itself – the
+regularized incomplete gamma function, which needs iteration, followed by the clipped
+normal quantile – runs as one Arrow-batched pandas UDF per distribution over NumPy
+arrays; keeping the long quantile polynomial out of the JVM expression tree also keeps
+generated code small.
 """
 
 from __future__ import annotations
@@ -45,37 +47,6 @@ AS241_F = [1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1,
 INDEX_BOUND = 3.09
 
 
-def _poly(coefs: list[float], x: Column) -> Column:
-    out = F.lit(coefs[-1])
-    for c in reversed(coefs[:-1]):
-        out = out * x + F.lit(c)
-    return out
-
-
-def norm_ppf(p: Column) -> Column:
-    """Standard normal quantile of ``p`` in (0, 1); NULL outside or for NULL input."""
-    q = p - F.lit(0.5)
-    r_central = F.lit(0.180625) - q * q
-    central = q * _poly(AS241_A, r_central) / _poly(AS241_B, r_central)
-    r = F.sqrt(-F.log(F.least(p, F.lit(1.0) - p)))
-    near = _poly(AS241_C, r - F.lit(1.6)) / _poly(AS241_D, r - F.lit(1.6))
-    far = _poly(AS241_E, r - F.lit(5.0)) / _poly(AS241_F, r - F.lit(5.0))
-    tail = F.when(r <= F.lit(5.0), near).otherwise(far)
-    tail = F.when(q < 0, -tail).otherwise(tail)
-    return (F.when((p <= 0) | (p >= 1), F.lit(None).cast("double"))
-            .when(F.abs(q) <= F.lit(0.425), central)
-            .otherwise(tail))
-
-
-def clipped_index(p: Column) -> Column:
-    """Φ⁻¹(p) clipped to ±3.09; probabilities at 0 or 1 map to the bounds."""
-    z = norm_ppf(p)
-    return (F.when(p.isNull(), F.lit(None).cast("double"))
-            .when(p <= 0, F.lit(-INDEX_BOUND))
-            .when(p >= 1, F.lit(INDEX_BOUND))
-            .otherwise(F.greatest(F.lit(-INDEX_BOUND), F.least(F.lit(INDEX_BOUND), z))))
-
-
 # Stirling series coefficients for ln Γ(z), z >= 7: 1/12, -1/360, 1/1260, -1/1680, 1/1188.
 _STIRLING = [1.0 / 12, -1.0 / 360, 1.0 / 1260, -1.0 / 1680, 1.0 / 1188]
 _HALF_LN_2PI = 0.5 * math.log(2 * math.pi)
@@ -234,41 +205,6 @@ def norm_cdf_np(z: np.ndarray) -> np.ndarray:
     return np.where(z >= 0, 0.5 + half, 0.5 - half)
 
 
-@F.pandas_udf(T.DoubleType())
-def gamma_p(a: pd.Series, x: pd.Series) -> pd.Series:
-    """P(a, x) as an Arrow-batched column function; NULL for invalid input."""
-    res = gamma_p_np(a.to_numpy(dtype=float, na_value=np.nan),
-                     x.to_numpy(dtype=float, na_value=np.nan))
-    return pd.Series(res).where(~np.isnan(res), None)
-
-
-@F.pandas_udf(T.DoubleType())
-def pearson3_cdf(x: pd.Series, loc: pd.Series, scale: pd.Series,
-                 skew: pd.Series) -> pd.Series:
-    """CDF of a Pearson type III distribution given location, scale and skew.
-
-    Skew 0 is the normal distribution; otherwise with a = 4/skew² and
-    u = a + 2(x − loc)/(scale·skew), F = P(a, u) for positive and 1 − P(a, u) for
-    negative skew. Values outside the support give 0 or 1 through P.
-    """
-    xv = x.to_numpy(dtype=float, na_value=np.nan)
-    lv = loc.to_numpy(dtype=float, na_value=np.nan)
-    sv = scale.to_numpy(dtype=float, na_value=np.nan)
-    kv = skew.to_numpy(dtype=float, na_value=np.nan)
-    out = np.full(xv.shape, np.nan)
-    normal = kv == 0
-    if normal.any():
-        out[normal] = norm_cdf_np((xv[normal] - lv[normal]) / sv[normal])
-    skewed = np.isfinite(kv) & ~normal
-    if skewed.any():
-        k = kv[skewed]
-        a = 4.0 / (k * k)
-        u = a + 2.0 * (xv[skewed] - lv[skewed]) / (sv[skewed] * k)
-        p = gamma_p_np(a, np.maximum(u, 0.0))
-        out[skewed] = np.where(k > 0, p, 1.0 - p)
-    return pd.Series(out).where(~np.isnan(out), None)
-
-
 def _poly_np(coefs: list[float], x: np.ndarray) -> np.ndarray:
     out = np.full_like(x, coefs[-1])
     for c in reversed(coefs[:-1]):

@@ -114,6 +114,17 @@ def grid_current(grid: DataFrame) -> DataFrame:
         "version", "loaded_at")
 
 
+def merge_grid_current(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert a batch of raw grid rows into the current table.
+
+    The result is :func:`grid_current` of the union, so replaying a batch, or merging
+    rows that are already in the table, changes nothing; only the (cell, month) keys of
+    the batch can change.
+    """
+    cols = [c for c in GRID_CURRENT_COLUMNS]
+    return grid_current(current.select(*cols).unionByName(batch.select(*cols)))
+
+
 # --------------------------------------------------------------------------- forecasts
 
 FORECAST_COLUMNS = ["issue", "lead", "ix", "iy", "lon", "lat", "below", "normal", "above",

@@ -23,6 +23,14 @@ def grid_current(spark: SparkSession, root: str) -> DataFrame:
     return grid(spark, root)
 
 
+def write_grid_current(current: DataFrame, path: str) -> None:
+    """Write the current grid partitioned by year; re-running overwrites only the years
+    present (dynamic partition overwrite). Write to a new path, then switch readers: a
+    table cannot be overwritten while the same job reads it."""
+    (current.withColumn("year", F.year("month")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path))
+
+
 def densify(spark: SparkSession, root: str) -> DataFrame:
     """Every month of each cell's whole years, NULL where the record has no row."""
     return monthly_series(spark, root).select(

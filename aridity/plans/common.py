@@ -53,7 +53,3 @@ def population(spark: SparkSession, root: str) -> DataFrame:
     return clean.population_current(table(spark, root, "zone_population"),
                                     table(spark, root, "zones"))
 
-
-def last_value(df: DataFrame, col: str) -> DataFrame:
-    """A one-row frame with the largest value of ``col``."""
-    return df.agg(F.max(col).alias(col))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aridity.functions import palmer_kernels as K
 from aridity.functions import solar
-from aridity.functions.special import gamma_p_np, lgamma_np
+from aridity.functions.special import clipped_index_np, gamma_p_np, lgamma_np
 from aridity.operators import indices as I
 from aridity.operators import pet as P
 from aridity.operators import timeaxis as ta
@@ -103,6 +103,13 @@ def test_pearson_fit_null_below_four_nonzero(spark):
     assert fit.loc is None and fit.scale is None and fit.prob_zero is None
 
 
+def test_normal_quantile_and_clip():
+    p = np.array([0.5, 0.975, 0.025, 1e-10, 0.0, 1.0, np.nan])
+    z = clipped_index_np(p)
+    assert z[0] == 0.0 and abs(z[1] - 1.959963985) < 1e-8 and abs(z[2] + 1.959963985) < 1e-8
+    assert z[3] == -3.09 and z[4] == -3.09 and z[5] == 3.09 and np.isnan(z[6])
+
+
 def test_special_functions():
     assert abs(lgamma_np(np.array([0.5]))[0] - math.lgamma(0.5)) < 1e-12
     assert abs(lgamma_np(np.array([123.4]))[0] - math.lgamma(123.4)) < 1e-9
