@@ -25,6 +25,8 @@ SPELL_OUTPUTS = "pdsi double, phdi double, pmdi double, x1 double, x2 double, x3
 DURATION_LENGTHS = [3, 6, 9, 12, 18, 24, 30, 36, 42, 48]
 DURATION_MIN_CORR = 0.85
 DURATION_MIN_POINTS = 4
+# Wet extremes above this multiple of the 98th percentile of the sums are outliers.
+WET_CAP = 1.25
 # Positions (fractions of the record) of the PDSI percentiles used to rescale Z.
 SC_LOW, SC_HIGH = 0.02, 0.98
 
@@ -140,8 +142,8 @@ def rescale_z(zs: DataFrame, pdsi: DataFrame, keys: list[str], order: str = "mon
 def duration_factors(zs: DataFrame, keys: list[str], order: str = "month") -> DataFrame:
     """Wet and dry duration factors (m, b) per series from extreme Z sums.
 
-    For each spell length L the wet extreme is the largest trailing L-month Z sum and
-    the dry extreme the smallest. A line is fitted to extreme against L, dropping the
+    For each spell length L the wet extreme is the largest positive trailing L-month Z
+    sum below 1.25 × the 98th percentile of those sums, and the dry extreme the smallest. A line is fitted to extreme against L, dropping the
     longest lengths until the correlation (negated for dry) reaches 0.85 or four points
     remain; the line is moved through the most extreme residual and divided by ±4.
     All sums, extremes and regressions are window and grouped aggregates.
@@ -154,7 +156,12 @@ def duration_factors(zs: DataFrame, keys: list[str], order: str = "month") -> Da
     sums = wide.select(*keys, F.inline(F.array(*[
         F.struct(F.lit(i).alias("li"), F.lit(float(n)).alias("length"), F.col(f"s{n}").alias("s"))
         for i, n in enumerate(DURATION_LENGTHS)])))
-    ext = sums.groupBy(*keys, "li", "length").agg(F.max("s").alias("wet"), F.min("s").alias("dry"))
+    # The wet extreme ignores outliers: the largest positive sum below 1.25 × the 98th
+    # percentile of that length's sums.
+    by_length = Window.partitionBy(*keys, "li")
+    sums = sums.withColumn("_cap", F.lit(WET_CAP) * F.percentile("s", 0.98).over(by_length))
+    wet = F.max(F.when((F.col("s") > 0) & (F.col("s") < F.col("_cap")), F.col("s")))
+    ext = sums.groupBy(*keys, "li", "length").agg(wet.alias("wet"), F.min("s").alias("dry"))
     long = ext.select(*keys, "li", "length", F.inline(F.array(
         F.struct(F.lit("wet").alias("side"), F.col("wet").alias("y")),
         F.struct(F.lit("dry").alias("side"), F.col("dry").alias("y")))))

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aridity.functions.codes import normalize_place_code
+from aridity.operators import indices as I
 from aridity.operators import spatial
 from aridity.operators import timeaxis as ta
 from aridity.operators import triggers as tr
-from aridity.plans.common import forecasts, level2_zones, population, table
+from aridity.plans.common import forecasts, grid, level2_zones, population, table
+from aridity.plans.forecasts import last_issue, splice_forecast
+from aridity.plans.gauges import point_in_zone
 from aridity.sources import sinks
 from aridity.sources.zones import zone_scan as _zone_scan
 from aridity.sources.zones import zone_scan_rejects
@@ -68,7 +71,6 @@ def grid_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def zonal_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean and exact median of monthly grid rain per level-2 zone and month."""
-    from aridity.plans.common import grid
     values = grid(spark, root).select("cell_id", "month", "precip")
     return spatial.zonal_stats(values, grid_labels(spark, root), "cell_id", "month", "precip")
 
@@ -250,9 +252,6 @@ SPI_AREA_PCT = 20
 def spi_trigger(spark: SparkSession, root: str) -> DataFrame:
     """Observed rain spliced with the last seasonal forecast → 3-month SPI at the last
     forecast month → share of each zone's cells below -1; fires at 20 %."""
-    from aridity.operators import indices as I
-    from aridity.plans.forecasts import last_issue, splice_forecast
-
     spliced = splice_forecast(spark, root)
     series = ta.densify(spliced.select("cell_id", "month", "precip"), ["cell_id"], "month",
                         ["precip"])
@@ -273,8 +272,6 @@ def spi_trigger(spark: SparkSession, root: str) -> DataFrame:
 def combine_triggers(spark: SparkSession, root: str) -> DataFrame:
     """The SPI trigger with the probability trigger of the last issue at lead 1, for the
     either (one) and both scenarios."""
-    from aridity.plans.forecasts import last_issue
-
     prob = probability_trigger(spark, root)
     last = prob.filter((F.col("lead") == 1) & (F.col("issue") == last_issue(spark, root)))
     return tr.combine_triggers(spi_trigger(spark, root), last)
@@ -288,8 +285,6 @@ NO_STATION = "no_station"
 def station_zone_map(spark: SparkSession, root: str) -> DataFrame:
     """Each level-2 zone mapped to the lowest-numbered station strictly inside it, or to
     ``no_station`` when none is."""
-    from aridity.plans.gauges import point_in_zone
-
     inside = point_in_zone(spark, root).groupBy("place_code").agg(
         F.min("station_id").alias("station_id"))
     return (level2_zones(spark, root).select("place_code")
