@@ -99,19 +99,30 @@ def gauge_monthly(daily: DataFrame) -> DataFrame:
 
 GRID_CURRENT_COLUMNS = ["cell_id", "month", "lat", "lon", "precip", "temp", "pet", "awc_in",
                         "version", "loaded_at"]
+# Payload of a grid row in tie-break order: among rows with the same version and load time
+# the larger value wins, values before attributes. A job that carries only some columns
+# keeps their relative order, so it picks the same values as the full merge.
+GRID_PAYLOAD = ["precip", "temp", "pet", "awc_in", "lat", "lon"]
 
 
-def grid_current(grid: DataFrame) -> DataFrame:
-    """One current value per cell and month: highest version, then latest load."""
-    cur = latest_by(grid, ["cell_id", "month"], ["version", "loaded_at"],
-                    ["lat", "lon", "precip", "temp", "pet", "awc_in"])
-    return cur.select(
-        "cell_id", "month", "lat", "lon",
-        codes.null_sentinel(F.col("precip")).alias("precip"),
-        codes.null_sentinel(F.col("temp")).alias("temp"),
-        codes.null_sentinel(F.col("pet")).alias("pet"),
-        F.when(F.isnan("awc_in"), None).otherwise(F.col("awc_in")).alias("awc_in"),
-        "version", "loaded_at")
+def grid_current(grid: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """One current value per cell and month: highest version, then latest load.
+
+    ``payload`` limits the carried columns (default: all), so a job reads from Parquet
+    only the columns it uses.
+    """
+    keep = [c for c in GRID_PAYLOAD if c in (payload or GRID_PAYLOAD)]
+    cur = latest_by(grid, ["cell_id", "month"], ["version", "loaded_at"], keep)
+    clean_cols = {
+        "lat": F.col("lat"), "lon": F.col("lon"),
+        "precip": codes.null_sentinel(F.col("precip")),
+        "temp": codes.null_sentinel(F.col("temp")),
+        "pet": codes.null_sentinel(F.col("pet")),
+        "awc_in": F.when(F.isnan("awc_in"), None).otherwise(F.col("awc_in")),
+    }
+    out = [c for c in GRID_CURRENT_COLUMNS if c in keep or c in ("cell_id", "month", "version",
+                                                                   "loaded_at")]
+    return cur.select(*[clean_cols[c].alias(c) if c in clean_cols else F.col(c) for c in out])
 
 
 def merge_grid_current(current: DataFrame, batch: DataFrame) -> DataFrame:

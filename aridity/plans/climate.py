@@ -33,35 +33,35 @@ def write_grid_current(current: DataFrame, path: str) -> None:
 
 def densify(spark: SparkSession, root: str) -> DataFrame:
     """Every month of each cell's whole years, NULL where the record has no row."""
-    return monthly_series(spark, root).select(
+    return monthly_series(spark, root, ("precip", "temp", "pet"), ()).select(
         "cell_id", "month", "year", "period", "step", "precip", "temp", "pet")
 
 
 def sum_to_scale(spark: SparkSession, root: str, scale: int = SCALE) -> DataFrame:
     """Trailing ``scale``-month precipitation total, NULL unless every month exists."""
-    s = monthly_series(spark, root)
+    s = monthly_series(spark, root, ("precip",), ())
     return s.select("cell_id", "month",
                     trailing_sum(F.col("precip"), KEYS, "month", scale).alias("total"))
 
 
 def series_profile(spark: SparkSession, root: str) -> DataFrame:
     """Zero and valid counts of monthly precipitation per cell and calendar month."""
-    return _series_profile(monthly_series(spark, root), KEYS, "precip")
+    return _series_profile(monthly_series(spark, root, ("precip",), ()), KEYS, "precip")
 
 
 def month_axis(spark: SparkSession, root: str) -> DataFrame:
     """Month starts of each cell's record as days since 1800-01-01."""
-    return _month_axis(monthly_series(spark, root), KEYS)
+    return _month_axis(monthly_series(spark, root, ("precip",), ()), KEYS)
 
 
 def precip_sums(spark: SparkSession, root: str, scale: int = SCALE) -> DataFrame:
     """Dense series with ``x`` = trailing sum of precipitation clipped at 0."""
-    s = monthly_series(spark, root)
+    s = monthly_series(spark, root, ("precip",), ())
     return s.withColumn("x", trailing_sum(I.clip_negative(F.col("precip")), KEYS, "month", scale))
 
 
 def spei_sums(spark: SparkSession, root: str, scale: int = SCALE) -> DataFrame:
-    s = monthly_series(spark, root)
+    s = monthly_series(spark, root, ("precip", "pet"), ())
     return s.withColumn("x", trailing_sum(I.spei_input(F.col("precip"), F.col("pet")),
                                           KEYS, "month", scale))
 
@@ -73,7 +73,8 @@ def gamma_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def lmoments(spark: SparkSession, root: str) -> DataFrame:
     """L-moments of monthly precipitation (negatives as 0) per cell and calendar month."""
-    s = monthly_series(spark, root).withColumn("v", I.clip_negative(F.col("precip")))
+    s = monthly_series(spark, root, ("precip",), ()).withColumn(
+        "v", I.clip_negative(F.col("precip")))
     return I.lmoments(s, ["cell_id", "period"], "v")
 
 
@@ -106,7 +107,7 @@ def spei_pearson(spark: SparkSession, root: str, scale: int = SCALE) -> DataFram
 
 def percent_of_normal(spark: SparkSession, root: str, scale: int = SCALE) -> DataFrame:
     """3-month precipitation as a ratio to its calibration mean."""
-    s = monthly_series(spark, root).withColumn(
+    s = monthly_series(spark, root, ("precip",), ()).withColumn(
         "x", trailing_sum(F.col("precip"), KEYS, "month", scale))
     return I.percent_of_normal(s, KEYS).select("cell_id", "month", "pnp")
 
@@ -118,13 +119,13 @@ def daylight_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def pet_thornthwaite(spark: SparkSession, root: str) -> DataFrame:
     """Thornthwaite PET from grid temperature and latitude."""
-    return P.pet_thornthwaite(monthly_series(spark, root), KEYS).select(
+    return P.pet_thornthwaite(monthly_series(spark, root, ("temp",), ("lat",)), KEYS).select(
         "cell_id", "month", "pet_mm")
 
 
 def climatology(spark: SparkSession, root: str, q: float = 0.33) -> DataFrame:
     """Mean and linearly interpolated ``q`` quantile of monthly rain per cell and month."""
-    g = grid(spark, root).filter(F.col("precip").isNotNull())
+    g = grid(spark, root, ["precip"]).filter(F.col("precip").isNotNull())
     return (g.groupBy("cell_id", F.month("month").alias("period"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("precip").alias("mean"),
                  F.percentile(F.col("precip"), q).alias("q33")))
@@ -161,7 +162,7 @@ def index_suite(spark: SparkSession, root: str, scales: list[int] | None = None)
     ``inline`` unpivot keeps that partitioning, so every fit runs without a new shuffle.
     """
     scales = scales or SUITE_SCALES
-    base = with_effective_pet(monthly_series(spark, root))
+    base = with_effective_pet(monthly_series(spark, root, ("precip", "temp", "pet"), ("lat",)))
     spi_in = I.clip_negative(F.col("precip"))
     spei_in = I.spei_input(F.col("precip"), F.col("pet_eff"))
     sums = base.select(
@@ -199,6 +200,7 @@ def apply_series(spark: SparkSession, root: str) -> DataFrame:
         cum = np.cumsum(d)
         return {"cum_surplus": cum, "running_min": np.minimum.accumulate(cum)}
 
-    s = monthly_series(spark, root).select("cell_id", "month", "precip", "pet")
+    s = monthly_series(spark, root, ("precip", "pet"), ()).select("cell_id", "month", "precip",
+                                                                  "pet")
     return run_series(s, KEYS, "month", surplus, ["precip", "pet"],
                         "cum_surplus double, running_min double")

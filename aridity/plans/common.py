@@ -15,22 +15,30 @@ def table(spark: SparkSession, root: str, name: str, columns: list[str] | None =
     return read_table(spark, root, name, columns)
 
 
-def grid(spark: SparkSession, root: str) -> DataFrame:
-    """Current monthly grid: one row per cell and month."""
-    return clean.grid_current(table(spark, root, "grid_monthly"))
+GRID_KEYS = ["cell_id", "month", "version", "loaded_at"]
 
 
-def monthly_series(spark: SparkSession, root: str) -> DataFrame:
+def grid(spark: SparkSession, root: str, payload: list[str] | None = None) -> DataFrame:
+    """Current monthly grid: one row per cell and month (only ``payload`` columns)."""
+    cols = None if payload is None else GRID_KEYS + list(payload)
+    return clean.grid_current(table(spark, root, "grid_monthly", cols), payload)
+
+
+def monthly_series(spark: SparkSession, root: str,
+                   values: tuple[str, ...] = ("precip", "temp", "pet"),
+                   carry: tuple[str, ...] = ("lat", "lon", "awc_in")) -> DataFrame:
     """Dense monthly grid series from each cell's first January to its last December.
 
-    The raw rows are hash-partitioned by cell once: the revision merge (keyed by cell
-    and month), the calendar fill and every later window on the cell reuse that
-    partitioning, so the whole index chain runs on a single shuffle. Cells are uniform
-    in size (one row per month), so the cell key carries no skew.
+    Only ``values`` (NULL on filled months) and ``carry`` (per-cell attributes) are read
+    from Parquet. The raw rows are hash-partitioned by cell once: the revision merge
+    (keyed by cell and month), the calendar fill and every later window on the cell reuse
+    that partitioning, so the whole index chain runs on a single shuffle. Cells are
+    uniform in size (one row per month), so the cell key carries no skew.
     """
-    raw = table(spark, root, "grid_monthly").repartition("cell_id")
-    return densify(clean.grid_current(raw), ["cell_id"], "month", ["precip", "temp", "pet"],
-                   carry=["lat", "lon", "awc_in"])
+    payload = list(values) + list(carry)
+    raw = table(spark, root, "grid_monthly", GRID_KEYS + payload).repartition("cell_id")
+    return densify(clean.grid_current(raw, payload), ["cell_id"], "month", list(values),
+                   carry=list(carry))
 
 
 def forecasts(spark: SparkSession, root: str) -> DataFrame:

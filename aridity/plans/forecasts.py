@@ -155,7 +155,7 @@ def forecast_bias(spark: SparkSession, root: str) -> DataFrame:
     pairs = cells.join(fc.select("issue", "ix", "iy", "prec"), ["ix", "iy"])
     months = pairs.select("cell_id", "issue", F.explode(F.array(*[
         F.add_months("issue", k) for k in (1, 2, 3)])).alias("month"))
-    obs = (months.join(grid(spark, root).select("cell_id", "month", "precip"),
+    obs = (months.join(grid(spark, root, ["precip"]).select("cell_id", "month", "precip"),
                        ["cell_id", "month"], "left")
            .groupBy("cell_id", "issue")
            .agg(F.when(F.count("precip") == 3, F.sum("precip")).alias("obs")))
@@ -179,7 +179,7 @@ def splice_forecast(spark: SparkSession, root: str) -> DataFrame:
     fmonths = cells.join(fc_last.select("issue", "ix", "iy", "prec"), ["ix", "iy"]).select(
         "cell_id", F.explode(F.array(*[F.add_months("issue", k) for k in (1, 2, 3)]))
         .alias("month"), (F.col("prec") / 3).alias("fprec"), F.lit(True).alias("_fc"))
-    obs = grid(spark, root).select("cell_id", "month", "precip", F.lit(True).alias("_obs"))
+    obs = grid(spark, root, ["precip"]).select("cell_id", "month", "precip", F.lit(True).alias("_obs"))
     both = obs.join(fmonths, ["cell_id", "month"], "full_outer")
     use_obs = F.col("precip").isNotNull() | F.col("_fc").isNull()
     return both.select("cell_id", "month",

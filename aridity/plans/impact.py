@@ -71,7 +71,7 @@ def grid_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def zonal_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean and exact median of monthly grid rain per level-2 zone and month."""
-    values = grid(spark, root).select("cell_id", "month", "precip")
+    values = grid(spark, root, ["precip"]).select("cell_id", "month", "precip")
     return spatial.zonal_stats(values, grid_labels(spark, root), "cell_id", "month", "precip")
 
 

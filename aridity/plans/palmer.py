@@ -20,7 +20,7 @@ KEYS = ["cell_id"]
 
 def palmer_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Dense monthly P and PET in inches with the cell's capacity (inches)."""
-    s = monthly_series(spark, root)
+    s = monthly_series(spark, root, ("precip", "pet"), ("awc_in",))
     awc = F.max("awc_in").over(Window.partitionBy(*KEYS))
     return s.select("cell_id", "month", "year", "period",
                     (F.col("precip") / P.MM_PER_INCH).alias("p_in"),

@@ -2,8 +2,8 @@
 WITH cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY cell_id, month ORDER BY version DESC, loaded_at DESC,
-      lat DESC, lon DESC, precip DESC NULLS LAST, temp DESC NULLS LAST, pet DESC NULLS LAST,
-      awc_in DESC NULLS LAST) AS rn
+      precip DESC NULLS LAST, temp DESC NULLS LAST, pet DESC NULLS LAST, awc_in DESC NULLS LAST,
+      lat DESC, lon DESC) AS rn
     FROM grid_monthly) WHERE rn = 1
 ), g AS (
   SELECT cell_id, month, lat, lon,
