@@ -127,20 +127,54 @@ def _gamma_p_large(a: np.ndarray, x: np.ndarray, eps: float = 1e-15) -> np.ndarr
     return out
 
 
+# Shapes from here on use Temme's uniform asymptotic expansion.
+ASYMPTOTIC_SHAPE = 1000.0
+_erfc = np.vectorize(math.erfc, otypes=[float])
+
+
+def _gamma_p_asymptotic(a: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """P(a, x) for very large shapes by Temme's uniform asymptotic expansion.
+
+    With λ = x/a and η = sign(λ − 1)·√(2(λ − 1 − ln λ)):
+    Q = ½·erfc(η·√(a/2)) + e^(−aη²/2)/√(2πa)·(c0(η) + c1(η)/a), and P = 1 − Q, where
+    c0 = 1/(λ − 1) − 1/η and c1 = 1/η³ − 1/(λ − 1)³ − 1/(λ − 1)² − 1/(12(λ − 1)); near
+    η = 0 their Taylor series avoid the cancellation. The truncation error is of order
+    a^(-5/2), below 1e-10 from a = 1000.
+    """
+    d = x / a - 1.0
+    with np.errstate(divide="ignore", invalid="ignore"):
+        eta = np.sign(d) * np.sqrt(2.0 * (d - np.log1p(d)))
+        c0 = 1.0 / d - 1.0 / eta
+        c1 = 1.0 / eta ** 3 - 1.0 / d ** 3 - 1.0 / d ** 2 - 1.0 / (12.0 * d)
+    near = np.abs(eta) < 0.1
+    # Taylor coefficients of c0 and c1 around η = 0.
+    c0_near = -1 / 3 + eta / 12 - 2 * eta ** 2 / 135 + eta ** 3 / 864 + eta ** 4 / 2835
+    c1_near = -1 / 540 - eta / 288 + eta ** 2 / 378
+    c0 = np.where(near, c0_near, c0)
+    c1 = np.where(near, c1_near, c1)
+    tail = np.exp(-0.5 * a * eta ** 2) / np.sqrt(2.0 * np.pi * a) * (c0 + c1 / a)
+    q = 0.5 * _erfc(eta * np.sqrt(a / 2.0)) + tail
+    return np.clip(1.0 - q, 0.0, 1.0)
+
+
 def gamma_p_np(a: np.ndarray, x: np.ndarray, eps: float = 1e-15,
                max_iter: int = 200000) -> np.ndarray:
     """Regularized lower incomplete gamma P(a, x), elementwise, NaN for invalid input.
 
     Small shapes: a power series below x = a + 1 and a Lentz continued fraction above.
-    Large shapes (the SPEI offset pushes them into the tens of thousands): the block
-    series of :func:`_gamma_p_large`.
+    Large shapes: the block series of :func:`_gamma_p_large`; from 1000 on (the SPEI
+    offset pushes shapes into the tens of thousands) the asymptotic expansion of
+    :func:`_gamma_p_asymptotic`.
     """
     a = np.asarray(a, dtype=float)
     x = np.asarray(x, dtype=float)
     out = np.full(a.shape, np.nan)
     valid = np.isfinite(a) & np.isfinite(x) & (a > 0)
     out[valid & (x <= 0)] = 0.0
-    big = valid & (x > 0) & (a > LARGE_SHAPE)
+    huge = valid & (x > 0) & (a >= ASYMPTOTIC_SHAPE)
+    if huge.any():
+        out[huge] = _gamma_p_asymptotic(a[huge], x[huge])
+    big = valid & (x > 0) & (a > LARGE_SHAPE) & ~huge
     if big.any():
         out[big] = _gamma_p_large(a[big], x[big])
     work = valid & (x > 0) & ~big

@@ -119,6 +119,17 @@ def test_special_functions():
     assert 0.49 < big < 0.51
 
 
+def test_incomplete_gamma_branches_agree():
+    """The asymptotic expansion used for very large shapes agrees with the exact series."""
+    from aridity.functions import special
+    rng = np.random.default_rng(5)
+    for shape in (1000.0, 1e4, 1e5):
+        a = np.full(4000, shape)
+        x = a * (1 + rng.uniform(-12, 12, 4000) / np.sqrt(shape))
+        exact = special._gamma_p_large(a, x)
+        assert np.max(np.abs(special._gamma_p_asymptotic(a, x) - exact)) < 1e-8
+
+
 def test_solar_geometry(spark):
     df = spark.createDataFrame([(-20.0, 246.0)], "lat double, j double")
     r = df.select(solar.day_length(F.radians("lat"), F.col("j")).alias("h"),
