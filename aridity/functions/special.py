@@ -177,7 +177,7 @@ def gamma_p_np(a: np.ndarray, x: np.ndarray, eps: float = 1e-15,
     big = valid & (x > 0) & (a > LARGE_SHAPE) & ~huge
     if big.any():
         out[big] = _gamma_p_large(a[big], x[big])
-    work = valid & (x > 0) & ~big
+    work = valid & (x > 0) & ~big & ~huge
     idx = np.nonzero(work)[0]
     if idx.size == 0:
         return out
