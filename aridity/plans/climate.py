@@ -175,13 +175,17 @@ def index_suite(spark: SparkSession, root: str, scales: list[int] | None = None)
                      for ix in ("spi", "spei", "pnp") for s in scales])
     long = sums.select("cell_id", "month", "year", "period", F.inline(rows))
     keys = ["cell_id", "index", "scale"]
+    # Both fits run on the same frame: their windows share one partitioning and the
+    # series is computed once for the two distributions.
     std = long.filter(F.col("index") != "pnp")
-    gamma = I.gamma_index(std, keys, out="value").withColumn("distribution", F.lit("gamma"))
-    pearson = I.pearson_index(std, keys, out="value").withColumn("distribution", F.lit("pearson"))
+    both = I.pearson_index(I.gamma_index(std, keys, out="_g"), keys, out="_p")
+    fitted = both.select("cell_id", "month", "index", "scale", F.inline(F.array(
+        F.struct(F.lit("gamma").alias("distribution"), F.col("_g").alias("value")),
+        F.struct(F.lit("pearson").alias("distribution"), F.col("_p").alias("value")))))
     pnp = I.percent_of_normal(long.filter(F.col("index") == "pnp"), keys, out="value") \
         .withColumn("distribution", F.lit(None).cast("string"))
     cols = ["cell_id", "month", "index", "distribution", "scale", "value"]
-    return gamma.select(*cols).unionByName(pearson.select(*cols)).unionByName(pnp.select(*cols))
+    return fitted.select(*cols).unionByName(pnp.select(*cols))
 
 
 def apply_series(spark: SparkSession, root: str) -> DataFrame:
