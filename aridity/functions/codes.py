@@ -68,3 +68,39 @@ def normalize_place_code(code: Column, width: int = 6) -> Column:
 def score_or_default(text: Column, default: float = 0.1) -> Column:
     """A typed-in score read as a number; blank, n/a and other text give ``default``."""
     return F.coalesce(F.trim(text).try_cast("double"), F.lit(default))
+
+
+def mask_values(col: Column, op: str | None = None, threshold: float | None = None,
+                sentinels: tuple[float, ...] = (MISSING_SENTINEL,)) -> Column:
+    """NULL for sentinels, NaN and values failing ``col <op> threshold``; the row stays.
+
+    ``op`` is one of ``<``, ``<=``, ``>``, ``>=`` (the comparison a value must pass) or
+    None for sentinels only. True zeros are values, not missing.
+    """
+    bad = F.isnan(col) | col.isin(*[F.lit(float(s)) for s in sentinels])
+    if op is not None:
+        passes = {"<": col < threshold, "<=": col <= threshold, ">": col > threshold,
+                  ">=": col >= threshold}[op]
+        bad = bad | ~passes
+    return F.when(bad, F.lit(None).cast("double")).otherwise(col)
+
+
+def normalize_units(col: Column, kind: str, unit: Column) -> Column:
+    """Precipitation to mm (from mm, in, inch) or temperature to °C (from C, degC, F, K).
+
+    Unit names are compared trimmed and case-insensitively; an unknown or missing unit
+    stops the query with an error naming it (use the quarantine path of the gauge ingest
+    to keep such rows out instead).
+    """
+    key = unit_key(unit)
+    if kind == "precip":
+        known = key.isin(*(PRECIP_UNITS_MM + PRECIP_UNITS_INCH))
+        value = F.when(key.isin(*PRECIP_UNITS_INCH), col * F.lit(25.4)).otherwise(col)
+    elif kind == "temp":
+        known = key.isin(*(TEMP_UNITS_C + TEMP_UNITS_F + TEMP_UNITS_K))
+        value = (F.when(key.isin(*TEMP_UNITS_F), (col - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0))
+                 .when(key.isin(*TEMP_UNITS_K), col - F.lit(273.15)).otherwise(col))
+    else:
+        raise ValueError(f"unknown quantity {kind!r}")
+    return F.when(F.coalesce(known, F.lit(False)), value).otherwise(
+        F.raise_error(F.concat(F.lit(f"unknown {kind} unit: "), F.coalesce(unit, F.lit("NULL")))))

@@ -100,3 +100,22 @@ def read_table(spark: SparkSession, root: str, name: str,
     """Read one raw table under ``root``, pruned to ``columns`` and schema-checked."""
     df = spark.read.parquet(table_path(root, name))
     return check_schema(df, name, columns)
+
+
+def table_scan(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "csv",
+               sep: str = ",", header: bool = True,
+               rename: dict[str, str] | None = None) -> DataFrame:
+    """Attribute tables delivered as CSV (comma or semicolon) or JSON records, read with
+    an explicit schema (no inference pass over the data) and renamed to our names."""
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        df = reader.option("header", str(header).lower()).option("sep", sep).csv(path)
+    elif fmt == "json":
+        df = reader.json(path)
+    elif fmt == "parquet":
+        df = reader.parquet(path)
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
+    for old, new in (rename or {}).items():
+        df = df.withColumnRenamed(old, new)
+    return df
