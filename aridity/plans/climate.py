@@ -11,6 +11,7 @@ from aridity.operators.timeaxis import month_axis as _month_axis
 from aridity.operators.timeaxis import series_profile as _series_profile
 from aridity.operators.timeaxis import trailing_sum
 from aridity.plans.common import grid, monthly_series, table
+from aridity.session import cut_lineage
 
 KEYS = ["cell_id"]
 SCALE = 3
@@ -173,7 +174,8 @@ def index_suite(spark: SparkSession, root: str, scales: list[int] | None = None)
     rows = F.array(*[F.struct(F.lit(ix).alias("index"), F.lit(s).alias("scale"),
                               F.col(f"{ix}_{s}").alias("x"))
                      for ix in ("spi", "spei", "pnp") for s in scales])
-    long = sums.select("cell_id", "month", "year", "period", F.inline(rows))
+    # Checkpointed (when the cluster names a shared folder): every fit below re-reads it.
+    long = cut_lineage(sums.select("cell_id", "month", "year", "period", F.inline(rows)))
     keys = ["cell_id", "index", "scale"]
     # Both fits run on the same frame: their windows share one partitioning and the
     # series is computed once for the two distributions.
