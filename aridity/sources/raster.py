@@ -26,7 +26,7 @@ class GridSpec:
     ny: int
 
 
-def grid_scan(rows: DataFrame, spec: GridSpec, variables: list[str] | None = None,
+def grid_scan(rows: DataFrame, spec: GridSpec, variables: list[str],
               keys: list[str] | None = None, north_up: bool = True,
               band: str = "band", row: str = "row", values: str = "values",
               x_offset: str | None = None) -> DataFrame:
@@ -35,19 +35,19 @@ def grid_scan(rows: DataFrame, spec: GridSpec, variables: list[str] | None = Non
 
     ``row`` 0 is the northern edge when ``north_up`` (else the southern); ``values`` runs
     west to east. ``x_offset`` names an optional column with the first ix of each row.
-    Only ``variables`` (band names) are kept when given.
+    ``variables`` are the band names to keep; naming them keeps the pivot free of a
+    pass over the data to discover them.
     """
     keys = keys or []
-    src = rows if variables is None else rows.filter(F.col(band).isin(*variables))
+    src = rows.filter(F.col(band).isin(*variables))
     iy = (F.lit(spec.ny - 1) - F.col(row)) if north_up else F.col(row)
     first = F.col(x_offset) if x_offset else F.lit(0)
     cells = src.select(*keys, F.col(band).alias("_band"), iy.cast("int").alias("iy"),
                        first.alias("_x0"), F.posexplode(values).alias("_k", "_v"))
     cells = cells.select(*keys, (F.col("_x0") + F.col("_k")).cast("int").alias("ix"), "iy",
                          "_band", "_v")
-    names = variables or [r[0] for r in src.select(band).distinct().collect()]
-    wide = cells.groupBy(*keys, "ix", "iy").pivot("_band", names).agg(F.first("_v"))
+    wide = cells.groupBy(*keys, "ix", "iy").pivot("_band", variables).agg(F.first("_v"))
     return wide.select(*keys, "ix", "iy",
                        (F.lit(spec.x0) + F.col("ix") * F.lit(spec.dx)).alias("lon"),
                        (F.lit(spec.y0) + F.col("iy") * F.lit(spec.dy)).alias("lat"),
-                       *names)
+                       *variables)
