@@ -31,21 +31,59 @@ def zone_tiles(zones: DataFrame, key: str, tile: float = DEFAULT_TILE_DEG) -> Da
                                        _tile(F.col("ymax"), tile))).alias("ty"))
 
 
+def zone_edges(zones: DataFrame, tile: float = DEFAULT_TILE_DEG) -> DataFrame:
+    """(place_code, part, ty, x1, y1, x2, y2): every polygon edge, once per tile row its
+    y-range spans. A horizontal ray from a point meets only edges of its own tile row."""
+    parts = zones.select("place_code", F.posexplode("geom").alias("part", "rings"))
+    rings = parts.select("place_code", "part", F.explode("rings").alias("ring"))
+    edges = rings.select("place_code", "part", F.inline(F.expr(G.ring_edges_sql("ring"))))
+    lo = _tile(F.least("y1", "y2"), tile)
+    hi = _tile(F.greatest("y1", "y2"), tile)
+    return edges.select("place_code", "part", F.explode(F.sequence(lo, hi)).alias("ty"),
+                        "x1", "y1", "x2", "y2")
+
+
 def points_in_zones(points: DataFrame, zones: DataFrame, px: str = "lon", py: str = "lat",
                     mode: str = "strict", tile: float = DEFAULT_TILE_DEG) -> DataFrame:
-    """Every (point row, place_code) with the point inside the zone under ``mode``
-    (``strict``, ``closed`` or ``halfopen``; see :mod:`aridity.functions.geometry`)."""
+    """Every (point, place_code) with the point inside the zone under ``mode``
+    (``strict``, ``closed`` or ``halfopen``; see :mod:`aridity.functions.geometry`).
+    ``points`` should be distinct rows; its columns identify a point.
+
+    Relational even-odd test: candidate (point, zone) pairs come from the tile join on
+    bounding boxes; each candidate meets only the zone's edges in its tile row (equi-join
+    on zone and row), and ray crossings are counted per polygon part by a grouped
+    aggregate. Work per point is bounded by the edges of one tile row, not the whole
+    outline, and every step is code-generated.
+    """
     tiles = zone_tiles(zones, "place_code", tile)
+    cols = points.columns
     cand = (points.withColumn("_tx", _tile(F.col(px), tile))
             .withColumn("_ty", _tile(F.col(py), tile))
             .join(tiles.withColumnRenamed("tx", "_tx").withColumnRenamed("ty", "_ty"),
                   ["_tx", "_ty"])
             .filter(F.col(px).between(F.col("xmin"), F.col("xmax"))
                     & F.col(py).between(F.col("ymin"), F.col("ymax")))
-            .drop("_tx", "_ty", "xmin", "ymin", "xmax", "ymax"))
-    hit = cand.join(zones.select("place_code", F.col("geom").alias("_geom")), "place_code")
-    return hit.filter(G.contains_point("_geom", px, py, mode)).drop("_geom")
-
+            .select(*cols, "place_code", "_ty"))
+    edges = zone_edges(zones, tile).withColumnRenamed("ty", "_ty")
+    pairs = cand.join(edges, ["place_code", "_ty"])
+    x, y = F.col(px), F.col(py)
+    cross = (F.col("x2") - F.col("x1")) * (y - F.col("y1")) \
+        - (F.col("y2") - F.col("y1")) * (x - F.col("x1"))
+    straddles = (F.col("y1") > y) != (F.col("y2") > y)
+    west = F.when(F.col("y2") > F.col("y1"), cross > 0).otherwise(cross < 0)
+    on_edge = ((cross == 0) & x.between(F.least("x1", "x2"), F.greatest("x1", "x2"))
+               & y.between(F.least("y1", "y2"), F.greatest("y1", "y2")))
+    per_part = pairs.groupBy(*cols, "place_code", "part").agg(
+        F.sum((straddles & west).cast("int")).alias("_n"),
+        F.max(on_edge.cast("int")).alias("_on"))
+    per_zone = per_part.groupBy(*cols, "place_code").agg(
+        F.max((F.col("_n") % 2 == 1).cast("int")).alias("_in"), F.max("_on").alias("_on"))
+    inside = F.col("_in") == 1
+    border = F.col("_on") == 1
+    keep = {"halfopen": inside, "strict": inside & ~border, "closed": inside | border}
+    if mode not in keep:
+        raise ValueError(f"unknown containment mode {mode!r}")
+    return per_zone.filter(keep[mode]).select(*cols, "place_code")
 
 def point_in_zone(points: DataFrame, zones: DataFrame, key: str, px: str = "lon",
                   py: str = "lat") -> DataFrame:
