@@ -1,9 +1,10 @@
 """Planar geometry on polygon columns, without a geometry library.
 
 A polygon column has type ``array<array<array<struct<x:double,y:double>>>>``: parts →
-rings → vertices, first ring of a part outer, later rings holes, rings closed. All
-predicates are Spark higher-order-function expressions, evaluated row by row on the
-candidate pairs that a tile equi-join and a bounding-box filter leave.
+rings → vertices, first ring of a part outer, later rings holes, rings closed. The
+predicates here are Spark higher-order-function expressions, evaluated row by row on the
+candidate polygon pairs that a tile equi-join and a bounding-box filter leave (points are
+tested relationally in :func:`aridity.operators.spatial.points_in_zones`).
 
 Conventions:
 

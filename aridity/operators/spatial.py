@@ -2,10 +2,11 @@
 
 Points and polygons meet through a tile equi-join: each polygon lists the tiles its
 bounding box covers (a small table, broadcast by the planner when its size allows),
-each point computes its own tile, and only candidates inside the box run the exact
-higher-order-function test. Polygon pairs keep a candidate only in the tile holding the
-lower-left corner of the two boxes' intersection, so no pair is emitted twice and no
-distinct is needed. Geometry travels once per zone, joined by key after the tile match.
+each point computes its own tile, and only candidates inside the box are tested – by
+joining the zone's edges in the point's tile row and counting ray crossings. Polygon
+pairs keep a candidate only in the tile holding the lower-left corner of the two boxes'
+intersection, so no pair is emitted twice and no distinct is needed; their exact tests
+are higher-order-function predicates on both edge lists.
 """
 
 from __future__ import annotations
