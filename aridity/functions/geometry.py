@@ -127,44 +127,3 @@ def area(oriented_geom: str) -> Column:
     return F.expr(
         f"aggregate({oriented_geom}, 0D, (aacc, ap) -> aacc + aggregate(ap, 0D, "
         f"(racc, ar) -> racc + {_ring_signed_area_sql('ar')}))")
-
-
-def overlap_area(a_edges: str, b_edges: str, y0: str) -> Column:
-    """Intersection area of two polygons from their oriented edge lists.
-
-    With w(e) = +1 for an edge running west and −1 for one running east, the indicator
-    of a polygon is the w-weighted count of its edges above a point, so the area of the
-    intersection is Σ_e Σ_f w(e)·w(f)·∫ min(y_e(x), y_f(x)) dx over the shared x-range
-    of each edge pair. The integral is exact for straight edges: split at the crossing
-    point when the two edges cross. Heights are taken relative to ``y0`` to limit
-    cancellation.
-    """
-    def y_at(e: str, x: str) -> str:
-        return f"({e}.y1 - {y0} + ({x} - {e}.x1) * ({e}.y2 - {e}.y1) / ({e}.x2 - {e}.x1))"
-
-    lo = "greatest(least(oe.x1, oe.x2), least(of.x1, of.x2))"
-    hi = "least(greatest(oe.x1, oe.x2), greatest(of.x1, of.x2))"
-    # Bind the four heights and the interval with a struct so each is computed once.
-    bound = (
-        f"named_struct('x_lo', {lo}, 'x_hi', {hi}, "
-        f"'e_lo', {y_at('oe', lo)}, 'e_hi', {y_at('oe', hi)}, "
-        f"'f_lo', {y_at('of', lo)}, 'f_hi', {y_at('of', hi)}, "
-        f"'w', (CASE WHEN oe.x2 < oe.x1 THEN 1D ELSE -1D END) * "
-        f"(CASE WHEN of.x2 < of.x1 THEN 1D ELSE -1D END))"
-    )
-    pair_value = (
-        "pv.w * (CASE WHEN (pv.e_lo - pv.f_lo) * (pv.e_hi - pv.f_hi) >= 0 "
-        " THEN (pv.x_hi - pv.x_lo) * (least(pv.e_lo, pv.f_lo) + least(pv.e_hi, pv.f_hi)) / 2 "
-        " ELSE (pv.x_hi - pv.x_lo) * ("
-        "   (pv.e_lo - pv.f_lo) / ((pv.e_lo - pv.f_lo) - (pv.e_hi - pv.f_hi)) "
-        "     * (least(pv.e_lo, pv.f_lo) + pv.e_lo + (pv.e_hi - pv.e_lo) * (pv.e_lo - pv.f_lo) "
-        "        / ((pv.e_lo - pv.f_lo) - (pv.e_hi - pv.f_hi))) "
-        "   + (1 - (pv.e_lo - pv.f_lo) / ((pv.e_lo - pv.f_lo) - (pv.e_hi - pv.f_hi))) "
-        "     * (pv.e_lo + (pv.e_hi - pv.e_lo) * (pv.e_lo - pv.f_lo) "
-        "        / ((pv.e_lo - pv.f_lo) - (pv.e_hi - pv.f_hi)) + least(pv.e_hi, pv.f_hi))"
-        " ) / 2 END)"
-    )
-    inner = (f"aggregate(transform(filter({b_edges}, of -> of.x1 != of.x2 AND "
-             f"{hi} > {lo}), of -> {bound}), 0D, (iacc, pv) -> iacc + {pair_value})")
-    return F.expr(
-        f"aggregate(filter({a_edges}, oe -> oe.x1 != oe.x2), 0D, (oacc, oe) -> oacc + {inner})")

@@ -153,16 +153,66 @@ def with_oriented_edges(df: DataFrame, key: list[str], prefix: str) -> DataFrame
 MIN_OVERLAP = 1e-12
 
 
-def zone_overlay(a: DataFrame, a_key: list[str], b: DataFrame, b_key: list[str]) -> DataFrame:
+# Width (degrees) of the x-bands that split polygon edges for the overlap integral.
+OVERLAY_BAND_DEG = 0.25
+
+
+def _banded_edges(df: DataFrame, key: list[str], prefix: str, band: float) -> DataFrame:
+    """Non-vertical oriented edges of each polygon, once per x-band they span."""
+    o = with_oriented_edges(df, key, prefix)
+    e = o.select(*key, F.inline(f"{prefix}_edges")).filter(F.col("x1") != F.col("x2"))
+    lo = F.floor(F.least("x1", "x2") / F.lit(band)).cast("long")
+    hi = F.floor(F.greatest("x1", "x2") / F.lit(band)).cast("long")
+    return e.select(*key, F.explode(F.sequence(lo, hi)).alias("_xb"),
+                    *[F.col(c).alias(f"{prefix}{c}") for c in ("x1", "y1", "x2", "y2")])
+
+
+def zone_overlay(a: DataFrame, a_key: list[str], b: DataFrame, b_key: list[str],
+                 band: float = OVERLAY_BAND_DEG) -> DataFrame:
     """Planar overlap area of every polygon pair with a positive-area intersection,
-    with both polygons' own areas (``a_area``, ``b_area``)."""
+    with both polygons' own areas (``a_area``, ``b_area``).
+
+    With w(e) = +1 for an edge running west and −1 for one running east, a polygon's
+    indicator is the w-weighted count of its edges above a point, so the intersection
+    area is Σ_e Σ_f w(e)·w(f)·∫ min(y_e(x), y_f(x)) dx over the x-range two edges share
+    (exact for straight edges: split where they cross). Edges are cut into x-bands and
+    each band integrates only its own interval, so the sum is unchanged while an edge
+    meets only the other polygon's edges in the same band: an equi-join on
+    (pair, band) and a grouped sum, not every edge pair of the two outlines.
+    """
     pairs = polygon_pairs(a, a_key, b, b_key)
-    ea = with_oriented_edges(a, a_key, "a")
-    eb = with_oriented_edges(b, b_key, "b")
-    joined = pairs.join(ea, a_key).join(eb, b_key)
-    overlap = G.overlap_area("a_edges", "b_edges", "_y0")
-    return (joined.select(*a_key, *b_key, overlap.alias("overlap"), "a_area", "b_area")
-            .filter(F.col("overlap") > MIN_OVERLAP))
+    ea = _banded_edges(a, a_key, "a", band)
+    eb = _banded_edges(b, b_key, "b", band)
+    j = pairs.join(ea, a_key).join(eb, [*b_key, "_xb"])
+    x_lo = F.greatest(F.least("ax1", "ax2"), F.least("bx1", "bx2"), F.col("_xb") * F.lit(band))
+    x_hi = F.least(F.greatest("ax1", "ax2"), F.greatest("bx1", "bx2"),
+                   (F.col("_xb") + 1) * F.lit(band))
+    j = j.select(*a_key, *b_key, "_y0", "ax1", "ay1", "ax2", "ay2", "bx1", "by1", "bx2", "by2",
+                 x_lo.alias("_lo"), x_hi.alias("_hi")).filter(F.col("_hi") > F.col("_lo"))
+
+    def y_at(p: str, x: str) -> F.Column:
+        return (F.col(f"{p}y1") - F.col("_y0") + (F.col(x) - F.col(f"{p}x1"))
+                * (F.col(f"{p}y2") - F.col(f"{p}y1")) / (F.col(f"{p}x2") - F.col(f"{p}x1")))
+
+    w = (F.when(F.col("ax2") < F.col("ax1"), 1.0).otherwise(-1.0)
+         * F.when(F.col("bx2") < F.col("bx1"), 1.0).otherwise(-1.0))
+    j = j.select(*a_key, *b_key, (F.col("_hi") - F.col("_lo")).alias("_dx"),
+                 y_at("a", "_lo").alias("_el"), y_at("a", "_hi").alias("_eh"),
+                 y_at("b", "_lo").alias("_fl"), y_at("b", "_hi").alias("_fh"), w.alias("_w"))
+    dl, dh = F.col("_el") - F.col("_fl"), F.col("_eh") - F.col("_fh")
+    # Where the edges cross inside the interval, t is the crossing as a fraction of it.
+    t = dl / (dl - dh)
+    y_cross = F.col("_el") + (F.col("_eh") - F.col("_el")) * t
+    no_cross = F.col("_dx") * (F.least("_el", "_fl") + F.least("_eh", "_fh")) / 2
+    crossing = F.col("_dx") * (t * (F.least("_el", "_fl") + y_cross)
+                               + (F.lit(1.0) - t) * (y_cross + F.least("_eh", "_fh"))) / 2
+    piece = F.col("_w") * F.when(dl * dh >= 0, no_cross).otherwise(crossing)
+    overlap = j.groupBy(*a_key, *b_key).agg(F.sum(piece).alias("overlap"))
+    areas_a = polygon_area(a, a_key).withColumnRenamed("area", "a_area")
+    areas_b = polygon_area(b, b_key).withColumnRenamed("area", "b_area")
+    return (overlap.filter(F.col("overlap") > MIN_OVERLAP)
+            .join(areas_a, a_key).join(areas_b, b_key)
+            .select(*a_key, *b_key, "overlap", "a_area", "b_area"))
 
 
 def polygon_area(df: DataFrame, key: list[str]) -> DataFrame:
