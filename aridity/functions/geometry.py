@@ -81,6 +81,18 @@ def contains_point(geom: str, px: str, py: str, mode: str = "strict") -> Column:
     raise ValueError(f"unknown containment mode {mode!r}")
 
 
+def segments_meet_sql(e: str, f: str) -> str:
+    """SQL: the closed segments in struct columns ``e`` and ``f`` share a point."""
+    return _segments_meet(e, f)
+
+
+def holds_a_vertex(a: str, b: str) -> Column:
+    """One polygon holds the first vertex of some part of the other (half-open rule)."""
+    a_in_b = f"exists({a}, ap -> {_halfopen_sql(b, 'ap[0][0].x', 'ap[0][0].y')})"
+    b_in_a = f"exists({b}, bp2 -> {_halfopen_sql(a, 'bp2[0][0].x', 'bp2[0][0].y')})"
+    return F.expr(f"({a_in_b}) OR ({b_in_a})")
+
+
 def _segments_meet(e: str, f: str) -> str:
     def orient(ax, ay, bx, by, cx, cy):
         return f"signum(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
@@ -97,18 +109,6 @@ def _segments_meet(e: str, f: str) -> str:
             f"(NOT ({o1} = 0 AND {o2} = 0 AND {o3} = 0 AND {o4} = 0) OR {boxes}))")
 
 
-def polygons_intersect(a: str, a_edges: str, b: str, b_edges: str) -> Column:
-    """Closed polygons share at least one point (touching counts).
-
-    Either two edges meet, or, when no edge meets, one polygon holds a vertex of the
-    other; a polygon inside a hole of the other touches nothing.
-    """
-    edges_meet = f"exists({a_edges}, ie -> exists({b_edges}, jf -> {_segments_meet('ie', 'jf')}))"
-    a_in_b = (f"exists({a}, ap -> {_halfopen_sql(b, 'ap[0][0].x', 'ap[0][0].y')})")
-    b_in_a = (f"exists({b}, bp2 -> {_halfopen_sql(a, 'bp2[0][0].x', 'bp2[0][0].y')})")
-    return F.expr(f"({edges_meet}) OR ({a_in_b}) OR ({b_in_a})")
-
-
 def _ring_signed_area_sql(ring: str) -> str:
     return (f"aggregate({ring_edges_sql(ring)}, 0D, (sacc, se) -> "
             f"sacc + (se.x1 * se.y2 - se.x2 * se.y1) / 2)")

@@ -132,15 +132,46 @@ def polygon_pairs(a: DataFrame, a_key: list[str], b: DataFrame, b_key: list[str]
                         F.least("a_ymin", "b_ymin").alias("_y0"))
 
 
-def zone_intersects(a: DataFrame, a_key: list[str], b: DataFrame, b_key: list[str]) -> DataFrame:
-    """Pairs of polygons whose closed regions share a point (touching counts)."""
+# Width (degrees) of the x-bands that split polygon edges for the overlap integral.
+OVERLAY_BAND_DEG = 0.25
+
+
+def _banded_edges(df: DataFrame, key: list[str], prefix: str, band: float,
+                  keep_vertical: bool = False) -> DataFrame:
+    """Oriented edges of each polygon (vertical ones only with ``keep_vertical``), once
+    per x-band they span."""
+    o = with_oriented_edges(df, key, prefix)
+    e = o.select(*key, F.inline(f"{prefix}_edges"))
+    if not keep_vertical:
+        e = e.filter(F.col("x1") != F.col("x2"))
+    lo = F.floor(F.least("x1", "x2") / F.lit(band)).cast("long")
+    hi = F.floor(F.greatest("x1", "x2") / F.lit(band)).cast("long")
+    return e.select(*key, F.explode(F.sequence(lo, hi)).alias("_xb"),
+                    *[F.col(c).alias(f"{prefix}{c}") for c in ("x1", "y1", "x2", "y2")])
+
+
+def zone_intersects(a: DataFrame, a_key: list[str], b: DataFrame, b_key: list[str],
+                    band: float = OVERLAY_BAND_DEG) -> DataFrame:
+    """Pairs of polygons whose closed regions share a point (touching counts).
+
+    Either two edges meet – found by joining both polygons' edges on (pair, x-band), so an
+    edge meets only the other outline's edges in its band – or, when no edges meet, one
+    polygon holds a vertex of the other (tested on one vertex per part); a polygon inside
+    a hole of the other touches nothing.
+    """
     pairs = polygon_pairs(a, a_key, b, b_key)
-    ga = a.select(*a_key, F.col("geom").alias("_ga")).withColumn(
-        "_ea", F.expr(G.geom_edges_sql("_ga")))
-    gb = b.select(*b_key, F.col("geom").alias("_gb")).withColumn(
-        "_eb", F.expr(G.geom_edges_sql("_gb")))
-    joined = pairs.join(ga, a_key).join(gb, b_key)
-    return joined.filter(G.polygons_intersect("_ga", "_ea", "_gb", "_eb")).select(*a_key, *b_key)
+    ea = _banded_edges(a, a_key, "a", band, keep_vertical=True)
+    eb = _banded_edges(b, b_key, "b", band, keep_vertical=True)
+    j = pairs.join(ea, a_key).join(eb, [*b_key, "_xb"])
+    j = j.select(*a_key, *b_key,
+                 F.struct(*[F.col(f"a{c}").alias(c) for c in ("x1", "y1", "x2", "y2")]).alias("ie"),
+                 F.struct(*[F.col(f"b{c}").alias(c) for c in ("x1", "y1", "x2", "y2")]).alias("jf"))
+    crossing = j.filter(F.expr(G.segments_meet_sql("ie", "jf"))).select(*a_key, *b_key)
+    ga = a.select(*a_key, F.col("geom").alias("_ga"))
+    gb = b.select(*b_key, F.col("geom").alias("_gb"))
+    nested = (pairs.join(ga, a_key).join(gb, b_key)
+              .filter(G.holds_a_vertex("_ga", "_gb")).select(*a_key, *b_key))
+    return crossing.unionByName(nested).distinct()
 
 
 def with_oriented_edges(df: DataFrame, key: list[str], prefix: str) -> DataFrame:
@@ -153,20 +184,6 @@ def with_oriented_edges(df: DataFrame, key: list[str], prefix: str) -> DataFrame
 MIN_OVERLAP = 1e-12
 
 
-# Width (degrees) of the x-bands that split polygon edges for the overlap integral.
-OVERLAY_BAND_DEG = 0.25
-
-
-def _banded_edges(df: DataFrame, key: list[str], prefix: str, band: float) -> DataFrame:
-    """Non-vertical oriented edges of each polygon, once per x-band they span."""
-    o = with_oriented_edges(df, key, prefix)
-    e = o.select(*key, F.inline(f"{prefix}_edges")).filter(F.col("x1") != F.col("x2"))
-    lo = F.floor(F.least("x1", "x2") / F.lit(band)).cast("long")
-    hi = F.floor(F.greatest("x1", "x2") / F.lit(band)).cast("long")
-    return e.select(*key, F.explode(F.sequence(lo, hi)).alias("_xb"),
-                    *[F.col(c).alias(f"{prefix}{c}") for c in ("x1", "y1", "x2", "y2")])
-
-
 def zone_overlay(a: DataFrame, a_key: list[str], b: DataFrame, b_key: list[str],
                  band: float = OVERLAY_BAND_DEG) -> DataFrame:
     """Planar overlap area of every polygon pair with a positive-area intersection,
