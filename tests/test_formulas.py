@@ -10,7 +10,6 @@ import datetime as dt
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from aridity.functions import palmer_kernels as K
