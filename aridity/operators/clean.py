@@ -40,19 +40,15 @@ def _reject_reason(has_station: Column) -> Column:
             .when(~codes.valid_temp_unit(F.col("temp_unit")), F.lit("bad_temp_unit")))
 
 
-def _flag_readings(obs: DataFrame, stations: DataFrame) -> DataFrame:
+def flag_readings(obs: DataFrame, stations: DataFrame) -> DataFrame:
+    """Current readings with ``reason`` set for those to quarantine (NULL to keep)."""
     known = stations.select("station_id").distinct().withColumn("_known", F.lit(True))
     return (gauge_readings(obs).join(known, "station_id", "left")
             .withColumn("reason", _reject_reason(F.col("_known").isNotNull())))
 
 
-def gauge_ingest(obs: DataFrame, stations: DataFrame) -> DataFrame:
-    """Cleaned readings: mm and °C, sentinels and negative rain as NULL.
-
-    A reading is quarantined when its station is unknown or a unit is missing or not
-    recognised; see :func:`gauge_quarantine`.
-    """
-    flagged = _flag_readings(obs, stations)
+def clean_readings(flagged: DataFrame) -> DataFrame:
+    """The kept readings of :func:`flag_readings`, in mm and °C."""
     return flagged.filter(F.col("reason").isNull()).select(
         "station_id", "obs_time", "received_at",
         codes.precip_to_mm(F.col("precip"), F.col("precip_unit")).alias("precip_mm"),
@@ -63,13 +59,26 @@ def gauge_ingest(obs: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def gauge_quarantine(obs: DataFrame, stations: DataFrame) -> DataFrame:
-    """The readings :func:`gauge_ingest` rejects, with the reason."""
-    flagged = _flag_readings(obs, stations)
+def rejected_readings(flagged: DataFrame) -> DataFrame:
+    """The quarantined readings of :func:`flag_readings`, with the reason."""
     return flagged.filter(F.col("reason").isNotNull()).select(
         "station_id", "obs_time", "received_at", *_GAUGE_PAYLOAD, "reason")
 
 
+def gauge_ingest(obs: DataFrame, stations: DataFrame) -> DataFrame:
+    """Cleaned readings: mm and °C, sentinels and negative rain as NULL.
+
+    A reading is quarantined when its station is unknown or a unit is missing or not
+    recognised; see :func:`gauge_quarantine`.
+    """
+    return clean_readings(flag_readings(obs, stations))
+
+
+def gauge_quarantine(obs: DataFrame, stations: DataFrame) -> DataFrame:
+    """The readings :func:`gauge_ingest` rejects, with the reason."""
+    return rejected_readings(flag_readings(obs, stations))
+
+
 def gauge_daily(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Daily station series from cleaned readings (UTC calendar days)."""
     daily = (readings.withColumn("day", utc_date(F.col("obs_time")))

@@ -9,6 +9,7 @@ from aridity.functions.calendar import date_of_slot
 from aridity.operators import clean, indices, pet, spatial
 from aridity.operators import timeaxis as ta
 from aridity.plans.common import daily, level2_zones, readings, table
+from aridity.session import cut_lineage
 
 KEYS = ["station_id"]
 # Calibration years of the daily station index.
@@ -27,9 +28,16 @@ def gauge_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_gauge_ingest(spark: SparkSession, root: str, out_dir: str) -> None:
-    """Write the cleaned readings and the quarantine table under ``out_dir``."""
-    gauge_ingest(spark, root).write.mode("overwrite").parquet(f"{out_dir}/gauge_readings")
-    gauge_quarantine(spark, root).write.mode("overwrite").parquet(f"{out_dir}/gauge_quarantine")
+    """Write the cleaned readings and the quarantine table under ``out_dir``.
+
+    The merged and flagged readings are computed once (checkpointed to the shared folder
+    when one is configured) and split into the two tables.
+    """
+    flagged = cut_lineage(clean.flag_readings(table(spark, root, "gauge_obs"),
+                                              table(spark, root, "stations")))
+    clean.clean_readings(flagged).write.mode("overwrite").parquet(f"{out_dir}/gauge_readings")
+    clean.rejected_readings(flagged).write.mode("overwrite").parquet(
+        f"{out_dir}/gauge_quarantine")
 
 
 def gauge_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aridity.functions.special import INDEX_BOUND, gamma_index_udf
 from aridity.operators import indices as I
-from aridity.plans.climate import KEYS, SCALE, precip_sums, spi_gamma
+from aridity.plans.climate import KEYS, SCALE, index_suite, precip_sums, spi_gamma
 from aridity.sources import sinks
 
 # Time scales whose fits are stored, and the first month scored with stored fits.
@@ -106,3 +106,27 @@ def index_sink(spark: SparkSession, root: str) -> DataFrame:
 def write_index(spark: SparkSession, root: str, path: str) -> None:
     """Write the 3-month gamma SPI table partitioned by variable."""
     sinks.index_sink(index_sink(spark, root), path, INDEX_LONG_NAME)
+
+
+def suite_rows(suite: DataFrame) -> DataFrame:
+    """Index-suite rows as written: a variable name per index, distribution and scale
+    (e.g. ``spei_pearson_06``, ``pnp_03``), single-precision values, and the valid range
+    (±3.09 for the standardized indices, open for percent of normal)."""
+    name = F.concat_ws("_", F.col("index"), F.col("distribution"),
+                       F.lpad(F.col("scale").cast("string"), 2, "0"))
+    bounded = F.col("index") != "pnp"
+    return suite.select(
+        "cell_id", "month", "index", name.alias("variable"),
+        F.col("value").cast("float").alias("value"),
+        F.when(bounded, F.lit(-INDEX_BOUND)).alias("valid_min"),
+        F.when(bounded, F.lit(INDEX_BOUND)).alias("valid_max"))
+
+
+def write_suite(spark: SparkSession, root: str, path: str) -> None:
+    """Write the index suite partitioned by index, as float32 with a long name and the
+    valid range of the standardized indices in the column metadata."""
+    meta = {"long_name": "drought index (see variable)", "valid_min": -INDEX_BOUND,
+            "valid_max": INDEX_BOUND}
+    rows = suite_rows(index_suite(spark, root))
+    (rows.withColumn("value", F.col("value").alias("value", metadata=meta))
+     .write.mode("overwrite").partitionBy("index").parquet(path))

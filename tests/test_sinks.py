@@ -54,3 +54,24 @@ def test_grid_current_written_by_year(spark, scratch):
     back = spark.read.parquet(f"{scratch}/grid")
     assert back.count() == climate.grid_current(spark, ROOT).count()
     assert back.filter(F.col("year") != F.year("month")).count() == 0
+
+
+def test_suite_written_by_index_as_float(spark, scratch):
+    store.write_suite(spark, table_dir("sf0.01"), f"{scratch}/suite")
+    assert sorted(p.split("=")[-1] for p in glob.glob(f"{scratch}/suite/index=*")) == [
+        "pnp", "spei", "spi"]
+    back = spark.read.parquet(f"{scratch}/suite")
+    assert [f.dataType.simpleString() for f in back.schema.fields if f.name == "value"] == ["float"]
+    names = {r.variable for r in back.select("variable").distinct().collect()}
+    assert {"spi_gamma_03", "spei_pearson_24", "pnp_06"} <= names
+
+
+def test_gauge_ingest_written_once_into_two_tables(spark, scratch):
+    from aridity.plans import gauges
+    gauges.write_gauge_ingest(spark, ROOT, f"{scratch}/gauges")
+    kept = spark.read.parquet(f"{scratch}/gauges/gauge_readings")
+    rejected = spark.read.parquet(f"{scratch}/gauges/gauge_quarantine")
+    readings = spark.read.parquet(f"{ROOT}/gauge_obs.parquet").select("station_id", "obs_time").distinct()
+    assert kept.count() + rejected.count() == readings.count()
+    assert kept.count() == gauges.gauge_ingest(spark, ROOT).count()
+    assert rejected.filter(F.col("reason").isNull()).count() == 0
