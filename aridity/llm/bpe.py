@@ -121,7 +121,8 @@ def token_ids(text: Column, source: str) -> Column:
         offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
-    return encode(text)
+    # Spark repeats a deterministic function wherever its result is used.
+    return encode.asNondeterministic()(text)
 
 
 def token_text(ids: Column, source: str) -> Column:
