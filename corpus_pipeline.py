@@ -15,6 +15,11 @@ from aridity.llm import bpe, common, exact_dedup, language, mixing, near_duplica
 LEAST_SCORE = 0.4
 
 
+def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A join on ``doc_id`` that never broadcasts the ids, as they grow with the corpus."""
+    return docs.join(ids.hint("merge"), "doc_id", how)
+
+
 def in_a_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a recognised language: not those without letters, nor those that look
     like none of the languages."""
@@ -25,19 +30,19 @@ def in_a_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts: that with the largest id."""
     copies = exact_dedup.exact_duplicates(docs).where("not kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    return _by_id(docs, copies.select("doc_id"), "left_anti")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each class of near duplicates: that with the smallest id."""
     copies = near_duplicates.near_duplicates(docs).where("class_id <> doc_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    return _by_id(docs, copies.select("doc_id"), "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents repeated or left out so that the sources reach their shares."""
     copies = mixing.mixed_copies(docs).groupBy("doc_id").agg(F.min("copies").alias("_copies"))
-    return (docs.join(copies, "doc_id", "left")
+    return (_by_id(docs, copies, "left")
             .withColumn("_copies", F.explode(F.array_repeat(F.lit(1), F.coalesce("_copies", F.lit(1)))))
             .select(docs.columns))
 
