@@ -167,7 +167,9 @@ def links(docs: DataFrame, key: str, text: str, texts: DataFrame, threshold: flo
         return pa.array([np.unique(codes[a:b]).tobytes() for codes, first in _shingle_sets(texts)
                          for a, b in zip(first, first[1:])], pa.binary())
 
-    sets = (docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(candidates, "doc")
+    # The candidates grow with the corpus, so they are not broadcast.
+    sets = (docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+            .join(candidates.hint("merge"), "doc")
             .select("doc", "prefixes", shingle_set("text").alias("shingles")))
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     part = F.pmod(F.xxhash64("doc", F.lit(7)), parts).cast("int")
