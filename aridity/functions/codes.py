@@ -66,8 +66,11 @@ def normalize_place_code(code: Column, width: int = 6) -> Column:
 
 
 def score_or_default(text: Column, default: float = 0.1) -> Column:
-    """A typed-in score read as a number; blank, n/a and other text give ``default``."""
-    return F.coalesce(F.trim(text).try_cast("double"), F.lit(default))
+    """A typed-in score read as a number; blank, n/a and all text but plain decimals give
+    ``default``."""
+    number = F.trim(text)
+    plain = number.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
+    return F.coalesce(F.when(plain, number.try_cast("double")), F.lit(default))
 
 
 def mask_values(col: Column, op: str | None = None, threshold: float | None = None,

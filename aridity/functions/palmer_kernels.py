@@ -63,14 +63,15 @@ def water_balance(p: np.ndarray, pet: np.ndarray, awc: float) -> dict[str, np.nd
 
 
 def spells(z: np.ndarray, m_wet: float = PALMER_M, b_wet: float = PALMER_B,
-           m_dry: float = PALMER_M, b_dry: float = PALMER_B, u: float = PALMER_U,
-           start: float = PALMER_START) -> dict[str, np.ndarray]:
+           m_dry: float = PALMER_M, b_dry: float = PALMER_B, u_wet: float = PALMER_U,
+           u_dry: float = PALMER_U, start: float = PALMER_START) -> dict[str, np.ndarray]:
     """Palmer wet/dry spell tracking with backtracking over the moisture anomaly Z.
 
     Returns pdsi, phdi, pmdi and the state x1, x2, x3, pe per month. With the default
     factors this is the PDSI recursion X = 0.897·X + Z/3; passing a series' own duration
-    factors (and u = m/2, start = 0.5) gives the self-calibrated recursion. A missing
-    Z gives NaN and keeps the state.
+    factors (and half of each m as u, start = 0.5) gives the self-calibrated recursion. Once a
+    spell has ended, its months of abatement get the index of the new side. A missing Z
+    gives NaN and keeps the state.
     """
     n = len(z)
     pdsi = np.full(n, np.nan)
@@ -101,11 +102,12 @@ def spells(z: np.ndarray, m_wet: float = PALMER_M, b_wet: float = PALMER_B,
             if abs(x3) <= SPELL_FLOOR:
                 v = pe = x3 = 0.0
                 mode = "choose"
-            elif (x3 > 0 and zt >= u) or (x3 < 0 and zt <= -u):
+            elif (x3 > 0 and zt >= u_wet) or (x3 < 0 and zt <= -u_dry):
                 mode = "intensify"
         if mode == "abate":
             s = 1.0 if x3 > 0 else -1.0
             m, b = (m_wet, b_wet) if s > 0 else (m_dry, b_dry)
+            u = u_wet if s > 0 else u_dry
             v_new = zt - s * u + s * min(s * v, 0.0)
             if s * v_new >= 0:
                 mode = "intensify"
@@ -125,14 +127,14 @@ def spells(z: np.ndarray, m_wet: float = PALMER_M, b_wet: float = PALMER_B,
             x3 = step(x3, zt, x3 > 0)
             x1s[t], x2s[t], x3s[t], pes[t] = x1, x2, x3, pe
             pdsi[t] = x3
-            settle(x3 > 0)
+            pending.clear()  # the spell goes on, so its months keep X3
             continue
         x1 = max(0.0, step(x1, zt, True))
         x2 = min(0.0, step(x2, zt, False))
         decided = True
         if x3 != 0:
-            pdsi[t] = x3
-            wet = x3 > 0
+            pdsi[t] = x3  # for now: the spell may turn out to have ended
+            decided = False
         elif x1 >= start:
             x3, x1, wet = x1, 0.0, True
             pdsi[t] = x3
@@ -151,7 +153,7 @@ def spells(z: np.ndarray, m_wet: float = PALMER_M, b_wet: float = PALMER_B,
         else:
             pending.append(t)
     for k in pending:
-        pdsi[k] = x1s[k] if abs(x1s[k]) >= abs(x2s[k]) else x2s[k]
+        pdsi[k] = x3s[k] if x3s[k] != 0 else x1s[k] if abs(x1s[k]) >= abs(x2s[k]) else x2s[k]
 
     phdi = np.where(x3s == 0, pdsi, x3s)
     prob = pes / 100.0

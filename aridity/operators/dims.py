@@ -1,12 +1,8 @@
-"""Small dimensions attached to every row without a join.
+"""Every row of one table with every row of a calendar, as a bucketed join.
 
 Some outputs are, by definition, "every zone for every forecast issue and lead". The
-issue/lead list is a calendar: it grows with the months of the archive, never with the
-number of cells or readings. Instead of a cartesian join, the list is computed once as an
-uncorrelated scalar subquery (one array value, evaluated once per query and shipped to
-every task like a literal) and exploded on the large side. Its size is checked at run
-time: a list above ``max_rows`` stops the query with an error instead of silently
-turning into a huge broadcast.
+calendar is repeated once per bucket and the rows are dealt over the buckets, so the join
+has a key, neither side is gathered in one place, and the calendar may be of any length.
 """
 
 from __future__ import annotations
@@ -14,20 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on a calendar dimension: 200 years of monthly issues at 10 leads.
-MAX_CALENDAR_ROWS = 24_000
+BUCKETS = 32
 
 
-def dimension_array(dim: DataFrame, columns: list[str],
-                    max_rows: int = MAX_CALENDAR_ROWS) -> Column:
-    """The distinct rows of ``dim[columns]`` as one sorted array of structs.
-
-    The value is a scalar subquery; it fails when the dimension exceeds ``max_rows``.
-    """
-    values = F.array_sort(F.collect_set(F.struct(*[F.col(c) for c in columns])))
-    checked = F.when(F.size(values) <= max_rows, values).otherwise(
-        F.raise_error(F.lit(f"dimension larger than {max_rows} rows")))
-    return dim.select(*columns).agg(checked.alias("_dim")).scalar()
+def with_calendar(rows: DataFrame, calendar: DataFrame, columns: list[str],
+                  buckets: int = BUCKETS) -> DataFrame:
+    """``rows``, each repeated for every distinct ``calendar[columns]``."""
+    dates = calendar.select(*columns).distinct().withColumn(
+        "_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    dealt = rows.withColumn("_bucket", F.pmod(F.hash(*rows.columns), F.lit(buckets)))
+    return dealt.join(dates, "_bucket").drop("_bucket")
 
 
 def scalar(df: DataFrame, expr: Column) -> Column:

@@ -40,6 +40,14 @@ def ipc_outlook(pairs: DataFrame, ipc: DataFrame) -> DataFrame:
         F.coalesce(F.col("ml2"), F.lit(0)).cast("int").alias("ml2"))
 
 
+def _largest(overlaps: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows with the largest ``overlap`` per key. Overlaps are sums of many pieces, so
+    those that differ by rounding alone are equal."""
+    best = F.max("overlap").over(Window.partitionBy(*keys))
+    return (overlaps.withColumn("_best", best)
+            .filter(F.col("overlap") >= F.col("_best") * (1 - OVERLAP_TOLERANCE)).drop("_best"))
+
+
 def ipc_history(pairs: DataFrame, overlay: DataFrame, ipc: DataFrame) -> DataFrame:
     """Current (CS) phase per zone and issue: worst touching phase, and the phase of the
     largest overlap (higher phase on equal overlap)."""
@@ -48,9 +56,9 @@ def ipc_history(pairs: DataFrame, overlay: DataFrame, ipc: DataFrame) -> DataFra
         .filter(F.col("phase").isNotNull())
     worst = (pairs.join(cs, "area_id").groupBy("issue", "place_code")
              .agg(F.max("phase").alias("worst_phase")))
-    largest = (overlay.select("area_id", "place_code", "overlap").join(cs, "area_id")
-               .groupBy("issue", "place_code")
-               .agg(F.max(F.struct("overlap", "phase")).getField("phase").alias("largest_phase")))
+    largest = (_largest(overlay.select("area_id", "place_code", "overlap").join(cs, "area_id"),
+                        ["issue", "place_code"])
+               .groupBy("issue", "place_code").agg(F.max("phase").alias("largest_phase")))
     return worst.join(largest, ["issue", "place_code"], "left").select(
         "issue", "place_code", F.col("worst_phase").cast("int"),
         F.col("largest_phase").cast("int"))
@@ -117,6 +125,8 @@ VEGETATION_CODES = {
 LIVESTOCK_CODES = {"Poor": 1, "Fair": 2, "Good": 3}
 # Drought phases of the status table and their codes.
 DROUGHT_STATUS_CODES = {"Normal": 1, "Alert": 2, "Alarm": 3, "Emergency": 4, "Recovery": 5}
+# Relative difference up to which two overlap areas count as equal.
+OVERLAP_TOLERANCE = 1e-9
 # County names this short are abbreviations or noise.
 MIN_NAME_LENGTH = 4
 
@@ -147,7 +157,9 @@ def bulletin_status(cells: DataFrame) -> DataFrame:
     by_row = ["doc_id", "table_no", "row_no"]
     rows = body.groupBy(*by_row, "indicator").agg(
         F.map_from_entries(F.collect_list(F.struct("col_no", "text"))).alias("cols"),
-        F.map_from_entries(F.collect_list(F.struct(F.trim("header"), "text"))).alias("named"))
+        # A header may be blank or stand over several columns, whose lists then join.
+        *[F.concat_ws(",", F.collect_list(F.when(F.trim("header") == k, F.col("text")))).alias(k)
+          for k in LIVESTOCK_CODES])
     fill = Window.partitionBy(*table).orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
     label = F.nullif(F.trim(F.col("cols")[0]), F.lit(""))
     rows = rows.withColumn("label", F.last(label, ignorenulls=True).over(fill))
@@ -159,7 +171,7 @@ def bulletin_status(cells: DataFrame) -> DataFrame:
         F.array(F.col("cols")[4]).alias("names"))
     stock = rows.filter(F.col("indicator") == "livestock").select(
         *by_row, "indicator", F.inline(F.array(*[
-            F.struct(F.lit(v).alias("code"), F.split(F.col("named")[k], ",").alias("names"))
+            F.struct(F.lit(v).alias("code"), F.split(F.col(k), ",").alias("names"))
             for k, v in LIVESTOCK_CODES.items()])))
     allrows = veg.unionByName(status).unionByName(stock)
     names = allrows.select("doc_id", "indicator", "code",
@@ -185,7 +197,5 @@ def dominant_zone(overlay: DataFrame, ipc: DataFrame) -> DataFrame:
     """Per zone, issue and product: the polygon(s) with the largest overlap, ties kept."""
     j = overlay.select("area_id", "place_code", "overlap").join(
         ipc.select("area_id", "issue", "product", "phase"), "area_id")
-    w = Window.partitionBy("place_code", "issue", "product")
-    return (j.withColumn("_best", F.max("overlap").over(w))
-            .filter(F.col("overlap") == F.col("_best"))
+    return (_largest(j, ["place_code", "issue", "product"])
             .select("place_code", "issue", "product", "area_id", "overlap", "phase"))

@@ -116,7 +116,7 @@ def spell_pass(zs: DataFrame, keys: list[str], order: str = "month", z: str = "z
             return {k: np.full(len(zv), np.nan) for k in
                     ("pdsi", "phdi", "pmdi", "x1", "x2", "x3", "pe")}
         return K.spells(zv, float(f.m_wet), float(f.b_wet), float(f.m_dry), float(f.b_dry),
-                        u=(float(f.m_wet) + float(f.m_dry)) / 4.0, start=K.SPELL_FLOOR)
+                        u_wet=float(f.m_wet) / 2, u_dry=float(f.m_dry) / 2, start=K.SPELL_FLOOR)
     return apply_series(src, keys, order, fn, inputs, SPELL_OUTPUTS, buckets)
 
 

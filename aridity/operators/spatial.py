@@ -181,7 +181,9 @@ def with_oriented_edges(df: DataFrame, key: list[str], prefix: str) -> DataFrame
 
 
 # Intersections smaller than this (square degrees) are touching, not overlapping.
-MIN_OVERLAP = 1e-12
+# Rounding error of an overlap relative to the summed sizes of its pieces, which is how much
+# two polygons that only touch may seem to share.
+OVERLAP_ERROR = 1e-14
 
 
 def zone_overlay(a: DataFrame, a_key: list[str], b: DataFrame, b_key: list[str],
@@ -224,10 +226,11 @@ def zone_overlay(a: DataFrame, a_key: list[str], b: DataFrame, b_key: list[str],
     crossing = F.col("_dx") * (t * (F.least("_el", "_fl") + y_cross)
                                + (F.lit(1.0) - t) * (y_cross + F.least("_eh", "_fh"))) / 2
     piece = F.col("_w") * F.when(dl * dh >= 0, no_cross).otherwise(crossing)
-    overlap = j.groupBy(*a_key, *b_key).agg(F.sum(piece).alias("overlap"))
+    overlap = j.groupBy(*a_key, *b_key).agg(
+        F.sum(piece).alias("overlap"), F.sum(F.abs(piece)).alias("_moved"))
     areas_a = polygon_area(a, a_key).withColumnRenamed("area", "a_area")
     areas_b = polygon_area(b, b_key).withColumnRenamed("area", "b_area")
-    return (overlap.filter(F.col("overlap") > MIN_OVERLAP)
+    return (overlap.filter(F.col("overlap") > OVERLAP_ERROR * F.col("_moved"))
             .join(areas_a, a_key).join(areas_b, b_key)
             .select(*a_key, *b_key, "overlap", "a_area", "b_area"))
 
@@ -244,8 +247,10 @@ def lattice_spec(cells: DataFrame) -> Column:
     One aggregate over the lattice rows, returned as a scalar-subquery struct with
     fields ``x0, dx, y0, dy`` (evaluated once, attached to rows without a join).
     """
-    dx = (F.max("lon") - F.min("lon")) / (F.max("ix") - F.min("ix"))
-    dy = (F.max("lat") - F.min("lat")) / (F.max("iy") - F.min("iy"))
+    # A lattice of one row or column has no spacing of its own; one degree serves.
+    one = F.lit(1.0)
+    dx = F.coalesce(F.try_divide(F.max("lon") - F.min("lon"), F.max("ix") - F.min("ix")), one)
+    dy = F.coalesce(F.try_divide(F.max("lat") - F.min("lat"), F.max("iy") - F.min("iy")), one)
     spec = cells.agg(dx.alias("dx"), dy.alias("dy"), F.min("lon").alias("lon0"),
                      F.min("ix").alias("ix0"), F.min("lat").alias("lat0"),
                      F.min("iy").alias("iy0"))

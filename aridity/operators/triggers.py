@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aridity.operators import spatial
-from aridity.operators.dims import dimension_array
+from aridity.operators.dims import with_calendar
 from aridity.operators.timeaxis import ZERO_OUTLOOK_LEAD
 
 # Country trigger settings: cell probability (percent) a forecast cell must exceed, and
@@ -75,12 +75,10 @@ def population_affected(population: DataFrame, triggers: DataFrame,
                         issue_leads: DataFrame) -> DataFrame:
     """Population × trigger for every issue, lead and zone with population.
 
-    Every (issue, lead) × zone is an output row. The issue/lead list is a calendar
-    (one row per forecast month and lead), attached to each zone as a checked scalar
-    subquery rather than joined.
+    Every (issue, lead) × zone is an output row.
     """
-    grid = population.select("place_code", "population",
-                             F.inline(dimension_array(issue_leads, ["issue", "lead"])))
+    grid = with_calendar(population.select("place_code", "population"), issue_leads,
+                         ["issue", "lead"])
     t = triggers.select("issue", "lead", "place_code", "triggered")
     joined = grid.join(t, ["issue", "lead", "place_code"], "left")
     return joined.select("issue", "lead", "place_code", "population",
@@ -182,8 +180,6 @@ def raster_exposure(cells: DataFrame, labels: DataFrame, keys: list[str], group:
     hit = cells.join(labels, keys).filter(F.col(hazard) >= hazard_min)
     sums = hit.groupBy(*group, "place_code").agg(
         F.sum(F.col(population) * F.lit(weight)).alias("exposed"))
-    # Every group × zone is an output row; the group list (issues and leads) is a
-    # calendar dimension, attached as a checked scalar subquery.
-    frame = zones.select("place_code", F.inline(dimension_array(cells, group)))
+    frame = with_calendar(zones.select("place_code"), cells, group)
     return frame.join(sums, [*group, "place_code"], "left").select(
         *group, "place_code", F.coalesce("exposed", F.lit(0.0)).alias("exposed"))

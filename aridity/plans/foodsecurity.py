@@ -16,20 +16,24 @@ from aridity.sources.zones import polygon_scan
 IPC_KEEP = ["area_id", "issue", "product", "phase", "country"]
 
 
-def ipc_polygons(spark: SparkSession, root: str) -> DataFrame:
-    """Food-security polygons with typed geometry and bounding boxes."""
-    return polygon_scan(table(spark, root, "ipc_areas"), IPC_KEEP)
+def ipc_polygons(spark: SparkSession, root: str, products: list[str] | None = None) -> DataFrame:
+    """Food-security polygons with typed geometry and bounding boxes; with ``products``, only
+    theirs that have a valid phase."""
+    areas = table(spark, root, "ipc_areas")
+    if products:
+        areas = areas.filter(F.col("product").isin(products) & fs.valid_phase(F.col("phase")).isNotNull())
+    return polygon_scan(areas, IPC_KEEP)
 
 
-def zone_intersects(spark: SparkSession, root: str) -> DataFrame:
+def zone_intersects(spark: SparkSession, root: str, products: list[str] | None = None) -> DataFrame:
     """(area_id, place_code) for every IPC polygon and level-2 zone sharing a point."""
-    return spatial.zone_intersects(ipc_polygons(spark, root), ["area_id"],
+    return spatial.zone_intersects(ipc_polygons(spark, root, products), ["area_id"],
                                    level2_zones(spark, root), ["place_code"])
 
 
-def zone_overlay(spark: SparkSession, root: str) -> DataFrame:
+def zone_overlay(spark: SparkSession, root: str, products: list[str] | None = None) -> DataFrame:
     """Planar overlap of each IPC polygon with each level-2 zone, and the zone's area."""
-    ov = spatial.zone_overlay(ipc_polygons(spark, root), ["area_id"],
+    ov = spatial.zone_overlay(ipc_polygons(spark, root, products), ["area_id"],
                               level2_zones(spark, root), ["place_code"])
     return ov.select("area_id", "place_code", "overlap", F.col("b_area").alias("zone_area"),
                      F.try_divide(F.col("overlap"), F.col("b_area")).alias("area_share"))
@@ -42,12 +46,12 @@ def dominant_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def ipc_outlook(spark: SparkSession, root: str) -> DataFrame:
     """Worst valid near (ML1) and far (ML2) projected phase touching each zone."""
-    return fs.ipc_outlook(zone_intersects(spark, root), table(spark, root, "ipc_areas"))
+    return fs.ipc_outlook(zone_intersects(spark, root, ["ML1", "ML2"]), table(spark, root, "ipc_areas"))
 
 
 def ipc_history(spark: SparkSession, root: str) -> DataFrame:
     """Current phase per zone and issue, by worst touching and by largest overlap."""
-    return fs.ipc_history(zone_intersects(spark, root), zone_overlay(spark, root),
+    return fs.ipc_history(zone_intersects(spark, root, ["CS"]), zone_overlay(spark, root, ["CS"]),
                           table(spark, root, "ipc_areas"))
 
 
@@ -76,12 +80,12 @@ def bulletin_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 def indicator_payload(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard documents for indicators without a lead time: the near and far IPC
-    outlook of each country's last issue, and the hotspot scores per level."""
+    outlook of the last issue, and the hotspot scores per level."""
     zones = table(spark, root, "zones")
     country = zones.select("place_code", "country")
     ipc = ipc_outlook(spark, root).join(country, "place_code")
-    last = ipc.groupBy("country").agg(F.max("issue").alias("issue"))
-    ipc = ipc.join(last, ["country", "issue"])
+    last = table(spark, root, "ipc_areas").filter(F.col("product").isin("ML1", "ML2")).agg(F.max("issue"))
+    ipc = ipc.filter(F.col("issue") == last.scalar())
     ipc_rows = ipc.select("country", F.lit(2).alias("admin_level"), "place_code", F.inline(
         F.array(F.struct(F.lit("ipc_ml1").alias("indicator"),
                          F.col("ml1").cast("double").alias("amount")),

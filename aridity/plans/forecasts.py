@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aridity.operators import spatial
 from aridity.operators import timeaxis as ta
-from aridity.operators.dims import dimension_array
+from aridity.operators.dims import with_calendar
 from aridity.plans.common import forecasts, grid, table
 from aridity.sources import catalog, cpt
 from aridity.sources.zones import zone_scan
@@ -102,6 +102,13 @@ def _grid_cells(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "grid_monthly", ["cell_id", "lat", "lon"]).distinct()
 
 
+def _cell_centres(spark: SparkSession, root: str) -> DataFrame:
+    """One centre per grid cell: that of its newest row."""
+    rows = table(spark, root, "grid_monthly", ["cell_id", "lat", "lon", "version", "loaded_at"])
+    return (rows.groupBy("cell_id").agg(F.max(F.struct("loaded_at", "version", "lat", "lon")).alias("_r"))
+            .select("cell_id", "_r.lat", "_r.lon"))
+
+
 def _cells_on_lattice(cells: DataFrame, fc: DataFrame) -> DataFrame:
     """Each grid cell with the forecast lattice cell holding its centre."""
     on = spatial.with_lattice(cells, fc)
@@ -112,25 +119,24 @@ def _cells_on_lattice(cells: DataFrame, fc: DataFrame) -> DataFrame:
 def regrid_bilinear(spark: SparkSession, root: str) -> DataFrame:
     """Bilinear resampling of lead-1 seasonal rain onto the grid cell centres.
 
-    Each target yields its four lattice corners; each (issue, target) is an output row,
-    so the issue list with its extent (a calendar dimension) is attached as a checked
-    scalar subquery, and the corner values arrive by an equi-join on (issue, ix, iy).
+    Each target yields its four lattice corners; each (issue, target) is an output row, and
+    the corner values arrive by an equi-join on (issue, ix, iy). A cell that the record
+    places at several centres is a target at each of them.
     """
     fc = _lead1(spark, root)
     targets = spatial.with_lattice(_grid_cells(spark, root), fc)
-    corners = targets.select("cell_id", F.inline(spatial.bilinear_corners(
+    corners = targets.select("cell_id", "lat", "lon", F.inline(spatial.bilinear_corners(
         F.col("lon"), F.col("lat"))))
     issues = fc.groupBy("issue").agg(
         F.min("ix").alias("ix_min"), F.max("ix").alias("ix_max"),
         F.min("iy").alias("iy_min"), F.max("iy").alias("iy_max"))
     values = fc.select("issue", F.col("ix").alias("cix"), F.col("iy").alias("ciy"),
                        F.col("prec").alias("v"))
-    per_issue = corners.select("*", F.inline(dimension_array(
-        issues, ["issue", "ix_min", "ix_max", "iy_min", "iy_max"])))
+    per_issue = with_calendar(corners, issues, ["issue", "ix_min", "ix_max", "iy_min", "iy_max"])
     joined = per_issue.join(values, ["issue", "cix", "ciy"], "left")
     inside = (F.col("cix").between(F.col("ix_min"), F.col("ix_max"))
               & F.col("ciy").between(F.col("iy_min"), F.col("iy_max")))
-    agg = joined.groupBy("issue", "cell_id").agg(
+    agg = joined.groupBy("issue", "cell_id", "lat", "lon").agg(
         F.sum(F.col("w") * F.col("v")).alias("_s"),
         F.count_if(inside & F.col("v").isNotNull()).alias("_n"))
     return agg.select("issue", "cell_id", F.when(F.col("_n") == 4, F.col("_s")).alias("value"))
@@ -151,7 +157,7 @@ def forecast_deficit(spark: SparkSession, root: str) -> DataFrame:
 def forecast_bias(spark: SparkSession, root: str) -> DataFrame:
     """Observed mean seasonal rain minus the mean of positive lead-1 forecasts per cell."""
     fc = _lead1(spark, root)
-    cells = _cells_on_lattice(_grid_cells(spark, root), fc)
+    cells = _cells_on_lattice(_cell_centres(spark, root), fc)
     pairs = cells.join(fc.select("issue", "ix", "iy", "prec"), ["ix", "iy"])
     months = pairs.select("cell_id", "issue", F.explode(F.array(*[
         F.add_months("issue", k) for k in (1, 2, 3)])).alias("month"))
@@ -175,7 +181,7 @@ def splice_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Observed monthly rain with the last issue's lead-1 seasonal forecast appended,
     split evenly over its three months; an observed value wins where one exists."""
     fc_last = _lead1(spark, root).filter(F.col("issue") == last_issue(spark, root))
-    cells = _cells_on_lattice(_grid_cells(spark, root), fc_last)
+    cells = _cells_on_lattice(_cell_centres(spark, root), fc_last)
     fmonths = cells.join(fc_last.select("issue", "ix", "iy", "prec"), ["ix", "iy"]).select(
         "cell_id", F.explode(F.array(*[F.add_months("issue", k) for k in (1, 2, 3)]))
         .alias("month"), (F.col("prec") / 3).alias("fprec"), F.lit(True).alias("_fc"))

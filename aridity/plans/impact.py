@@ -19,7 +19,6 @@ from aridity.operators import timeaxis as ta
 from aridity.operators import triggers as tr
 from aridity.plans.common import forecasts, grid, level2_zones, population, table
 from aridity.plans.forecasts import last_issue, splice_forecast
-from aridity.plans.gauges import point_in_zone
 from aridity.sources import sinks
 from aridity.sources.zones import zone_scan as _zone_scan
 from aridity.sources.zones import zone_scan_rejects
@@ -223,22 +222,16 @@ def lead_time_payload(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- other triggers
 
 def raster_exposure(spark: SparkSession, root: str, weight: float = 1.0) -> DataFrame:
-    """People on forecast cells whose hazard reaches 0.9, per zone, issue and lead.
+    """People on cells whose drought hazard reaches 0.9, per zone, issue and lead.
 
-    The hazard of a cell is its below-normal probability as a fraction; a zone's
-    population is spread evenly over its labelled cells, so a zone wholly under hazard
-    counts all its people. Zones without such a cell get 0.
+    Cells belong to the zone that holds their centre. Zones without such a cell get 0.
     """
-    labels = forecast_labels(spark, root)
-    pop = population(spark, root)
-    per_cell = (labels.join(pop.select("place_code", "population"), "place_code")
-                .withColumn("cell_pop", F.col("population")
-                            / F.count(F.lit(1)).over(Window.partitionBy("place_code"))))
-    fc = forecasts(spark, root).select("issue", "lead", "ix", "iy",
-                                       (F.col("below") / 100.0).alias("hazard"))
-    cells = fc.join(per_cell.select("ix", "iy", "cell_pop"), ["ix", "iy"])
-    return tr.raster_exposure(cells, labels, ["ix", "iy"], ["issue", "lead"],
-                              pop.select("place_code"), weight=weight)
+    people = table(spark, root, "population_raster").filter(F.col("population") >= 0)
+    zones = level2_zones(spark, root)
+    labels = spatial.rasterize_zones(people.select("cell_id", "lon", "lat"), zones, ["cell_id"])
+    cells = table(spark, root, "hazard_raster").join(
+        people.select("cell_id", F.col("population").alias("cell_pop")), "cell_id")
+    return tr.raster_exposure(cells, labels, ["cell_id"], ["issue", "lead"], zones, weight=weight)
 
 
 # --------------------------------------------------------------------------- SPI trigger
@@ -279,40 +272,13 @@ def combine_triggers(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- station gate
 
-NO_STATION = "no_station"
-
-
-def station_zone_map(spark: SparkSession, root: str) -> DataFrame:
-    """Each level-2 zone mapped to the lowest-numbered station strictly inside it, or to
-    ``no_station`` when none is."""
-    inside = point_in_zone(spark, root).groupBy("place_code").agg(
-        F.min("station_id").alias("station_id"))
-    return (level2_zones(spark, root).select("place_code")
-            .join(inside, "place_code", "left")
-            .select("place_code", F.coalesce(F.col("station_id").cast("string"),
-                                              F.lit(NO_STATION)).alias("station")))
-
-
-def station_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Per issue, lead and station: 1 when the forecast cell holding the station has a
-    below-normal probability above its country's cell probability."""
-    fc = forecasts(spark, root)
-    st = spatial.with_lattice(
-        table(spark, root, "stations", ["station_id", "lon", "lat", "country"]), fc)
-    ix, iy = spatial.lattice_cell(F.col("lon"), F.col("lat"))
-    cells = st.select("station_id", "country", ix.alias("ix"), iy.alias("iy"))
-    j = (cells.join(F.broadcast(tr.country_settings(spark)), "country")
-         .join(fc.select("issue", "lead", "ix", "iy", "below"), ["ix", "iy"]))
-    return j.select("issue", "lead", F.col("station_id").cast("string").alias("station"),
-                    F.when(F.coalesce(F.col("below") > F.col("cell_prob"), F.lit(False)), 1)
-                    .otherwise(0).alias("trigger"))
-
-
 def gate_by_station(spark: SparkSession, root: str) -> DataFrame:
-    """People affected kept only in zones whose mapped station is present and triggered;
+    """People affected kept only in zones whose assigned station is present and triggered;
     unmapped zones, zones without a station and absent or quiet stations give 0."""
-    return tr.gate_by_station(population_affected(spark, root), station_zone_map(spark, root),
-                              station_flags(spark, root))
+    assigned = table(spark, root, "zone_stations").withColumnRenamed("station_code", "station")
+    flags = (assigned.select("station", F.inline("triggers")).groupBy("issue", "lead", "station")
+             .agg(F.max("fc_trigger").alias("trigger")))
+    return tr.gate_by_station(population_affected(spark, root), assigned, flags)
 
 
 # --------------------------------------------------------------------------- ensemble

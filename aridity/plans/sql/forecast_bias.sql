@@ -34,7 +34,9 @@ spec AS (
   SELECT c.cell_id,
     CAST(floor((c.lon - (s.lon0 - s.ix0 * s.dx)) / s.dx + 0.5) AS INTEGER) AS ix,
     CAST(floor((c.lat - (s.lat0 - s.iy0 * s.dy)) / s.dy + 0.5) AS INTEGER) AS iy
-  FROM (SELECT DISTINCT cell_id, lat, lon FROM grid_monthly) c, spec s
+  FROM (SELECT cell_id, lat, lon FROM (
+    SELECT *, row_number() OVER (PARTITION BY cell_id ORDER BY loaded_at DESC, version DESC, lat DESC,
+      lon DESC) AS rn FROM grid_monthly) WHERE rn = 1) c, spec s
 ), pairs AS (
   SELECT c.cell_id, l1.issue, l1.prec FROM cells c JOIN l1 USING (ix, iy)
 ), obs AS (

@@ -56,6 +56,13 @@ SCHEMAS: dict[str, dict[str, T.DataType]] = {
     "season_calendar": {
         "country": _S, "season": _I, "run_month": _I, "leads": T.ArrayType(_S),
     },
+    "population_raster": {"cell_id": _L, "lon": _D, "lat": _D, "population": _D},
+    "hazard_raster": {"cell_id": _L, "issue": _DT, "lead": _I, "hazard": _D},
+    "zone_stations": {
+        "place_code": _S, "station_code": _S,
+        "triggers": T.ArrayType(T.StructType([
+            T.StructField("issue", _DT), T.StructField("lead", _I), T.StructField("fc_trigger", _I)])),
+    },
     "pages": {"page_id": _L, "url": _S, "html": _S},
 }
 

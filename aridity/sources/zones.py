@@ -20,7 +20,7 @@ def parse_geometry(text: Column) -> Column:
     multi = F.from_json(text, _MULTI_SCHEMA).getField("coordinates")
     raw = F.when(kind == "Polygon", F.array(poly)).when(kind == "MultiPolygon", multi)
     typed = F.transform(raw, lambda part: F.transform(part, lambda ring: F.transform(
-        ring, lambda v: F.struct(v[0].alias("x"), v[1].alias("y")))))
+        ring, lambda v: F.struct(F.get(v, 0).alias("x"), F.get(v, 1).alias("y")))))
     ok = F.forall(typed, lambda part: (F.size(part) > 0) & F.forall(
         part, lambda ring: (F.size(ring) >= 4) & F.forall(
             ring, lambda v: v["x"].isNotNull() & v["y"].isNotNull())))
