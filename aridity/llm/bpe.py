@@ -14,6 +14,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,8 +130,9 @@ def token_text(ids: Column, source: str) -> Column:
     """Text that token ids stand for; empty for null or no ids."""
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        pairs = vocabulary(source)
-        return pa.array([pairs.decode(ids.as_py() or []) for ids in arrays], pa.string())
+        pairs, flat = vocabulary(source), arrays.flatten().to_numpy()
+        ends = np.cumsum(pc.list_value_length(arrays).fill_null(0).to_numpy())
+        return pa.array([pairs.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
 
     return decode(ids)
 
