@@ -54,55 +54,73 @@ TEMPLATES = {
 }
 
 
-def bigrams(text: str) -> frozenset[tuple[str, str]]:
-    """Pairs of neighbouring words, without case and punctuation."""
-    words = re.findall(r"\w+", text.lower())
-    return frozenset(zip(words, words[1:]))
-
-
-def passages(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of the text's lines, of its paragraphs of several lines, and of itself."""
-    lines = [(m.start(), m.end()) for m in re.finditer(r"[^\n]+", text)]
-    yield from lines
-    blocks = [(m.start(), m.end()) for m in re.finditer(r"[^\n]+(?:\n[^\n]+)+", text)]
-    yield from blocks
-    if len(lines) > 1 and [(lines[0][0], lines[-1][1])] != blocks:
-        yield lines[0][0], lines[-1][1]
+def bigrams(words: list[str]) -> set[tuple[str, str]]:
+    """Pairs of neighbouring words."""
+    return set(zip(words, words[1:]))
 
 
 class Matcher:
     """Templates in order of their number of bigrams."""
 
     def __init__(self, templates: dict[str, tuple[str, ...]], least: float) -> None:
-        made = sorted(((len(b := bigrams(t)), name, b) for name, texts in templates.items() for t in texts),
-                      key=lambda t: t[:2])
+        self.find_words, self.find_lines = re.compile(r"\w+").findall, re.compile(r"[^\n]+").finditer
+        made = sorted(((len(b := bigrams(self.find_words(t.lower()))), name, b)
+                       for name, texts in templates.items() for t in texts), key=lambda t: t[:2])
         self.sizes, self.templates, self.least = [t[0] for t in made], made, least
         self.known = frozenset().union(*(t[2] for t in made))
-
-    def best(self, passage: str) -> tuple[float, str] | None:
-        """Score and name of the most similar template within reach; of equals the first name."""
-        found = bigrams(passage)
-        n, ratio = len(found), self.least / (2 - self.least)
-        if not n or found.isdisjoint(self.known):
+        #: The smaller of two similar sets has at least this share of the larger one's size.
+        self.ratio = least / (2 - least)
+        self.most = self.sizes[-1] / self.ratio + 1e-9
+
+    def best(self, found: set[tuple[str, str]]) -> tuple[float, str] | None:
+        """Score and name of the template most like these bigrams; of equals the first name."""
+        n = len(found)
+        if not 0 < n <= self.most or len(found & self.known) < n * self.ratio - 1e-9:
             return None
-        near = self.templates[bisect_left(self.sizes, n * ratio - 1e-9):
-                              bisect_right(self.sizes, n / ratio + 1e-9)]
+        near = self.templates[bisect_left(self.sizes, n * self.ratio - 1e-9):
+                              bisect_right(self.sizes, n / self.ratio + 1e-9)]
         score, name = min(((-2 * len(found & b) / (n + size), name) for size, name, b in near),
                           default=(0.0, ""))
         return (-score, name) if -score >= self.least else None
 
+    def together(self, lines: list[tuple]) -> set[tuple[str, str]]:
+        """Bigrams of lines read as one passage, up to the first line by which they are too
+        many for any template."""
+        found, last = set(), None
+        for _, _, words, own in lines:
+            if words:
+                if last is not None:
+                    found.add((last, words[0]))
+                found |= own
+                last = words[-1]
+            if len(found) > self.most:
+                break
+        return found
+
+    def passages(self, text: str) -> Iterator[tuple[int, int, set[tuple[str, str]]]]:
+        """Start, end and bigrams of the text's lines, of its paragraphs of several lines, and
+        of itself. Every line is split into words once."""
+        lines = [(m.start(), m.end(), words := self.find_words(m.group().lower()), bigrams(words))
+                 for m in self.find_lines(text)]
+        cuts = [i for i in range(1, len(lines)) if lines[i][0] > lines[i - 1][1] + 1]
+        groups = [lines[a:b] for a, b in zip([0, *cuts], [*cuts, len(lines)]) if b - a > 1]
+        if cuts:
+            groups.append(lines)
+        yield from ((start, end, own) for start, end, _, own in lines)
+        yield from ((group[0][0], group[-1][1], self.together(group)) for group in groups)
+
     def spans(self, text: str) -> list[dict]:
         """Matches in order of their place. Of overlapping passages the best counts, of
         equally good ones the longest."""
-        if bigrams(text).isdisjoint(self.known):
-            return []
-        found = [(*match, start, end) for start, end in passages(text) if (match := self.best(text[start:end]))]
-        chosen: list[tuple] = []
-        for match in sorted(found, key=lambda m: (-m[0], m[2] - m[3], m[2])):
-            if all(match[3] <= other[2] or match[2] >= other[3] for other in chosen):
-                chosen.append(match)
+        found = [(*match, start, end) for start, end, pairs in self.passages(text)
+                 if (match := self.best(pairs))]
+        chosen: list[tuple] = []  # in order of place, none overlapping
+        for score, name, start, end in sorted(found, key=lambda m: (-m[0], m[2] - m[3], m[2])):
+            at = bisect_left(chosen, (start,))
+            if (not at or chosen[at - 1][1] <= start) and (at == len(chosen) or chosen[at][0] >= end):
+                chosen.insert(at, (start, end, score, name))
         return [{"license": name, "score": score, "start": start, "end": end}
-                for score, name, start, end in sorted(chosen, key=lambda m: m[2])]
+                for start, end, score, name in chosen]
 
 
 def license_spans(text: Column, templates: dict[str, tuple[str, ...]] | None = None,
