@@ -170,6 +170,17 @@ def forecast_current(forecast: DataFrame) -> DataFrame:
         "issued_at")
 
 
+def members_current(members: DataFrame) -> DataFrame:
+    """Latest received seasonal total per issue, lead, cell and ensemble member; negative
+    totals as NULL."""
+    cur = latest_by(members, ["cell_id", "issue", "lead", "member"], ["received_at"],
+                    ["hindcast", "prec"])
+    prec = F.col("prec")
+    return cur.select("cell_id", "issue", "lead", "member", "hindcast",
+                      F.when(F.isnan(prec) | (prec < 0), F.lit(None).cast("double"))
+                      .otherwise(prec).alias("prec"))
+
+
 # --------------------------------------------------------------------------- population
 
 def population_current(population: DataFrame, zones: DataFrame) -> DataFrame:

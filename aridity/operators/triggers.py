@@ -6,7 +6,7 @@ Thresholds are compared in integers where a share "at the limit" must fire
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,12 +40,28 @@ def share_at_least(n_pass: str, n_cells: str, pct) -> F.Column:
     return F.col(n_pass) * 100 >= pct_col * F.col(n_cells)
 
 
+def dry_members(members: DataFrame, quantile: float) -> DataFrame:
+    """Percent of forecast members drier than the hindcast, per issue, lead and cell, as ``below``.
+
+    The limit is the ``quantile`` of the hindcast totals of the same cell, lead and calendar
+    month of issue. Members without a total do not count; ``below`` is NULL without a hindcast.
+    """
+    run = Window.partitionBy("cell_id", "lead", F.month("issue"))
+    past = F.when(F.col("hindcast"), F.col("prec"))
+    return (members.filter(F.col("prec").isNotNull())
+            .withColumn("_limit", F.percentile(past, quantile).over(run))
+            .filter(~F.col("hindcast"))
+            .groupBy("cell_id", "lead", "issue")
+            .agg((F.lit(100.0) * F.avg((F.col("prec") < F.col("_limit")).cast("int"))).alias("below")))
+
+
 def area_trigger(fc: DataFrame, labels: DataFrame, zone_country: DataFrame,
-                 settings: DataFrame) -> DataFrame:
+                 settings: DataFrame, cell: tuple[str, ...] = ("ix", "iy")) -> DataFrame:
     """Per issue, lead and zone: percent of labelled cells whose ``below`` exceeds the
-    country's cell probability; fires when that share reaches the country's area ratio."""
+    country's cell probability; fires when that share reaches the country's area ratio.
+    ``cell`` names the columns that identify a cell."""
     lab = labels.join(zone_country, "place_code").join(F.broadcast(settings), "country")
-    joined = fc.select("issue", "lead", "ix", "iy", "below").join(lab, ["ix", "iy"])
+    joined = fc.select("issue", "lead", *cell, "below").join(lab, list(cell))
     # Keyed by (issue, lead, zone) only, so joins on that key downstream reuse this
     # aggregate's partitioning; country and area ratio are constant per zone.
     agg = joined.groupBy("issue", "lead", "place_code").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aridity.operators import clean
 from aridity.operators import indices as I
 from aridity.operators import pet as P
 from aridity.operators.timeaxis import month_axis as _month_axis
@@ -26,12 +27,25 @@ def grid_current(spark: SparkSession, root: str) -> DataFrame:
 
 def write_grid_current(current: DataFrame, path: str) -> None:
     """Write the current grid partitioned by year; re-running overwrites only the years
-    present (dynamic partition overwrite). Write to a new path, then switch readers: a
-    table cannot be overwritten while the same job reads it."""
+    present (dynamic partition overwrite), each as a whole."""
     (current.withColumn("year", F.year("month")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path))
 
 
+def upsert_grid_current(batch: DataFrame, path: str) -> None:
+    """Merge raw grid rows by cell and month into the table that :func:`write_grid_current`
+    made at ``path``.
+
+    Only the years of the batch are read and rewritten, with all their other cells; new files
+    replace the old ones when all are complete. Merging a batch again changes nothing. Rows
+    without a month are left out.
+    """
+    batch = batch.filter(F.col("month").isNotNull())
+    years = [row[0] for row in batch.select(F.year("month")).distinct().collect()]
+    stored = batch.sparkSession.read.parquet(path).filter(F.col("year").isin(years))
+    write_grid_current(clean.merge_grid_current(stored, batch), path)
+
+
 def densify(spark: SparkSession, root: str) -> DataFrame:
     """Every month of each cell's whole years, NULL where the record has no row."""
     return monthly_series(spark, root, ("precip", "temp", "pet"), ()).select(

@@ -9,10 +9,11 @@ labelled cells. Nothing loops on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aridity.functions.codes import normalize_place_code
+from aridity.operators import clean
 from aridity.operators import indices as I
 from aridity.operators import spatial
 from aridity.operators import timeaxis as ta
@@ -221,15 +222,23 @@ def lead_time_payload(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- other triggers
 
+def _raster_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Each population cell once; of rows that disagree, the one with most people."""
+    return clean.latest_by(table(spark, root, "population_raster"), ["cell_id"], ["population"],
+                           ["lon", "lat"])
+
+
 def raster_exposure(spark: SparkSession, root: str, weight: float = 1.0) -> DataFrame:
     """People on cells whose drought hazard reaches 0.9, per zone, issue and lead.
 
     Cells belong to the zone that holds their centre. Zones without such a cell get 0.
     """
-    people = table(spark, root, "population_raster").filter(F.col("population") >= 0)
+    people = _raster_cells(spark, root).filter(F.col("population") >= 0)
     zones = level2_zones(spark, root)
     labels = spatial.rasterize_zones(people.select("cell_id", "lon", "lat"), zones, ["cell_id"])
-    cells = table(spark, root, "hazard_raster").join(
+    hazard = (table(spark, root, "hazard_raster").groupBy("cell_id", "issue", "lead")
+              .agg(F.max("hazard").alias("hazard")))
+    cells = hazard.join(
         people.select("cell_id", F.col("population").alias("cell_pop")), "cell_id")
     return tr.raster_exposure(cells, labels, ["cell_id"], ["issue", "lead"], zones, weight=weight)
 
@@ -288,30 +297,15 @@ ENSEMBLE_QUANTILE = 0.33
 
 
 def ensemble_trigger(spark: SparkSession, root: str) -> DataFrame:
-    """Lagged-ensemble drought trigger per target season and zone.
+    """Drought trigger of the ensemble forecast per issue, lead and zone.
 
-    Members are all issues and leads whose target season starts in the same month (a
-    lagged ensemble of the forecast archive). Per cell, a member is dry when its
-    seasonal total is below the 0.33 quantile of all members for that cell and target
-    calendar month (the hindcast). The cell probability is the percent of dry members;
-    the country's cell probability and area ratio then decide each zone.
+    A cell's probability is the share of forecast members below the 0.33 quantile of its
+    hindcast; the country's cell probability and area ratio then decide each zone. One shuffle
+    by cell and lead serves the revision merge, the hindcast quantile and the member count.
     """
-    fc = forecasts(spark, root).filter(F.col("prec").isNotNull())
-    first, _ = ta.target_months(F.col("issue"), F.col("lead"))
-    members = fc.select("ix", "iy", first.alias("target"), "prec")
-    hind = Window.partitionBy("ix", "iy", F.month("target"))
-    members = members.withColumn("_q", F.percentile("prec", ENSEMBLE_QUANTILE).over(hind))
-    prob = members.groupBy("ix", "iy", "target").agg(
-        (F.lit(100.0) * F.avg((F.col("prec") < F.col("_q")).cast("double"))).alias("dry_pct"),
-        F.count(F.lit(1)).alias("members"))
-    lab = (forecast_labels(spark, root).join(_zone_country(spark, root), "place_code")
-           .join(F.broadcast(tr.country_settings(spark)), "country"))
-    j = prob.join(lab, ["ix", "iy"])
-    agg = j.groupBy("target", "place_code", "country", "area_pct").agg(
-        F.count(F.lit(1)).alias("n_cells"),
-        F.count_if(F.col("dry_pct") > F.col("cell_prob")).alias("n_pass"),
-        F.avg("dry_pct").alias("mean_dry_pct"))
-    return agg.select("target", "place_code", "country", "n_cells", "mean_dry_pct",
-                      (F.lit(100.0) * F.col("n_pass") / F.col("n_cells")).alias("pct"),
-                      F.when(tr.share_at_least("n_pass", "n_cells", F.col("area_pct")), 1)
-                      .otherwise(0).alias("triggered"))
+    raw = table(spark, root, "forecast_members").repartition("cell_id", "lead")
+    cells = _raster_cells(spark, root)
+    labels = spatial.rasterize_zones(cells.select("cell_id", "lon", "lat"),
+                                     level2_zones(spark, root), ["cell_id"])
+    return tr.area_trigger(tr.dry_members(clean.members_current(raw), ENSEMBLE_QUANTILE), labels,
+                           _zone_country(spark, root), tr.country_settings(spark), ("cell_id",))

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aridity.functions.special import INDEX_BOUND, gamma_index_udf
+from aridity.functions.special import INDEX_BOUND, gamma_index_udf, pearson_index_udf
 from aridity.operators import indices as I
 from aridity.plans.climate import KEYS, SCALE, index_suite, precip_sums, spi_gamma
+from aridity.session import shared_folder
 from aridity.sources import sinks
 
 # Time scales whose fits are stored, and the first month scored with stored fits.
@@ -64,9 +65,17 @@ def load_fit_params(spark: SparkSession, path: str, scales: list[int]) -> DataFr
 
 
 def score_with_params(series: DataFrame, params: DataFrame, scale: int,
-                      x: str = "x", out: str = "spi") -> DataFrame:
-    """Gamma index of ``x`` with stored shape and scale; the zero probability still
-    comes from the scored series (zero sums over the years of the record)."""
+                      x: str = "x", out: str = "spi", distribution: str = "gamma") -> DataFrame:
+    """Index of ``x`` with the stored fit of a ``distribution``, ``gamma`` or ``pearson``.
+
+    A gamma index still takes the zero probability from the scored series (zero sums over
+    the years of the record); a Pearson III index takes the stored one.
+    """
+    if distribution == "pearson":
+        fit = ["prob_zero", "loc", "scale", "skew"]
+        p = params.filter(F.col("timescale") == scale).select("cell_id", "period", *fit)
+        value = pearson_index_udf(F.col(x), *[F.col(c) for c in fit])
+        return series.join(p, ["cell_id", "period"], "left").withColumn(out, value).drop(*fit)
     w = Window.partitionBy(*KEYS, "period")
     q = F.count(F.when(F.col(x) == 0, F.lit(1))).over(w) / F.count(F.lit(1)).over(w)
     p = params.filter(F.col("timescale") == scale).select("cell_id", "period", "alpha", "beta")
@@ -77,15 +86,14 @@ def score_with_params(series: DataFrame, params: DataFrame, scale: int,
 
 def fit_params_store(spark: SparkSession, root: str, store_path: str | None = None,
                      overwrite: bool = False) -> DataFrame:
-    """Fit, (optionally) save and reload, then score months from 2017 on at scale 3.
+    """Fit, save and reload, then score months from 2017 on at scale 3.
 
-    With ``store_path`` the fits are written there (refusing to overwrite unless asked)
-    and read back, so scoring uses exactly what is stored.
+    The fits are written to ``store_path`` (refusing to overwrite unless asked), or to a new
+    folder below the session's shared one, and read back: scoring uses what is stored.
     """
-    params = fit_params(spark, root)
-    if store_path is not None:
-        save_fit_params(params, store_path, overwrite)
-        params = load_fit_params(spark, store_path, [SCALE])
+    store_path = store_path or shared_folder(spark)
+    save_fit_params(fit_params(spark, root), store_path, overwrite)
+    params = load_fit_params(spark, store_path, [SCALE])
     scored = score_with_params(precip_sums(spark, root, SCALE), params, SCALE)
     return scored.filter(F.col("month") >= F.lit(SCORE_FROM).cast("date")).select(
         "cell_id", "month", "spi")

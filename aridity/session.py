@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,6 +36,18 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder name below the folder all executors share (``spark.checkpoint.dir``).
+
+    Only a session that names none, as on a single machine, gets a temporary folder.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        root = tempfile.mkdtemp(prefix="aridity-")
+        spark.sparkContext.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Persist ``df`` as a reliable checkpoint when the cluster names a shared
     checkpoint folder, so a lost executor recomputes from there, not from the raw scan.

@@ -58,6 +58,10 @@ SCHEMAS: dict[str, dict[str, T.DataType]] = {
     },
     "population_raster": {"cell_id": _L, "lon": _D, "lat": _D, "population": _D},
     "hazard_raster": {"cell_id": _L, "issue": _DT, "lead": _I, "hazard": _D},
+    "forecast_members": {
+        "cell_id": _L, "issue": _DT, "lead": _I, "member": _I, "hindcast": _B, "prec": _D,
+        "received_at": _TS,
+    },
     "zone_stations": {
         "place_code": _S, "station_code": _S,
         "triggers": T.ArrayType(T.StructType([
