@@ -32,7 +32,7 @@ SC_LOW, SC_HIGH = 0.02, 0.98
 
 
 def water_balance(series: DataFrame, keys: list[str], order: str = "month",
-                  buckets: int | None = None, passthrough: list[str] | None = None) -> DataFrame:
+                  passthrough: list[str] | None = None) -> DataFrame:
     """ET, PR, R, RO, PRO, L and PL per month from ``p_in``, ``pet_in`` and ``awc``;
     ``passthrough`` input columns are returned alongside."""
     def fn(pdf: pd.DataFrame):
@@ -41,7 +41,7 @@ def water_balance(series: DataFrame, keys: list[str], order: str = "month",
                                pdf["pet_in"].to_numpy(dtype=float, na_value=np.nan),
                                float(awc.iloc[0]) if len(awc) else float("nan"))
     ddl = ", ".join(f"{t} double" for t in BALANCE_TERMS)
-    return apply_series(series, keys, order, fn, ["p_in", "pet_in", "awc"], ddl, buckets,
+    return apply_series(series, keys, order, fn, ["p_in", "pet_in", "awc"], ddl,
                         passthrough=passthrough)
 
 
@@ -97,7 +97,7 @@ def z_index(dep: DataFrame, kf: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def spell_pass(zs: DataFrame, keys: list[str], order: str = "month", z: str = "z",
-               factors: DataFrame | None = None, buckets: int | None = None) -> DataFrame:
+               factors: DataFrame | None = None) -> DataFrame:
     """Spell tracking over ``z``: PDSI with Palmer's factors, or the calibrated
     recursion with each series' own ``m_wet, b_wet, m_dry, b_dry`` from ``factors``."""
     inputs = [z]
@@ -117,7 +117,7 @@ def spell_pass(zs: DataFrame, keys: list[str], order: str = "month", z: str = "z
                     ("pdsi", "phdi", "pmdi", "x1", "x2", "x3", "pe")}
         return K.spells(zv, float(f.m_wet), float(f.b_wet), float(f.m_dry), float(f.b_dry),
                         u_wet=float(f.m_wet) / 2, u_dry=float(f.m_dry) / 2, start=K.SPELL_FLOOR)
-    return apply_series(src, keys, order, fn, inputs, SPELL_OUTPUTS, buckets)
+    return apply_series(src, keys, order, fn, inputs, SPELL_OUTPUTS)
 
 
 def rescale_z(zs: DataFrame, pdsi: DataFrame, keys: list[str], order: str = "month") -> DataFrame:
@@ -143,8 +143,8 @@ def duration_factors(zs: DataFrame, keys: list[str], order: str = "month") -> Da
     """Wet and dry duration factors (m, b) per series from extreme Z sums.
 
     For each spell length L the wet extreme is the largest positive trailing L-month Z
-    sum below 1.25 × the 98th percentile of those sums, and the dry extreme the smallest. A line is fitted to extreme against L, dropping the
-    longest lengths until the correlation (negated for dry) reaches 0.85 or four points
+    sum below 1.25 × the 98th percentile of those sums, and the dry extreme the smallest.
+    A line is fitted to extreme against L, dropping the longest lengths until the correlation (negated for dry) reaches 0.85 or four points
     remain; the line is moved through the most extreme residual and divided by ±4.
     All sums, extremes and regressions are window and grouped aggregates.
     """

@@ -1,10 +1,9 @@
 """Run a per-series NumPy function over ordered series, distributed by series key.
 
 Recursions such as the soil water account or the Palmer spell tracker are sequential in
-time but independent across series. Rows are hashed into buckets of series; each bucket
-is one Arrow-fed pandas call that sorts its rows and runs the function once per series.
-A bucket holds many series, which spreads the per-call cost, and memory per call is
-bounded by the bucket, never by the table: with more data, raise ``buckets``.
+time but independent across series. Each call holds one series, so its memory grows with the
+length of the record and never with the number of series; input that is already partitioned by
+the series keys is not shuffled again.
 """
 
 from __future__ import annotations
@@ -14,49 +13,27 @@ from collections.abc import Callable, Mapping
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Series buckets per shuffle partition when the caller gives no bucket count: with the
-# cluster's shuffle partitions sized for the data, a bucket stays a small slice of one.
-BUCKETS_PER_PARTITION = 4
 
 
 def apply_series(df: DataFrame, keys: list[str], order: str,
                  fn: Callable[[pd.DataFrame], Mapping[str, np.ndarray]],
-                 inputs: list[str], output_ddl: str, buckets: int | None = None,
-                 carry: list[str] | None = None,
+                 inputs: list[str], output_ddl: str,
                  passthrough: list[str] | None = None) -> DataFrame:
     """Apply ``fn`` to each series (rows of one key, sorted by ``order``).
 
-    ``fn`` receives the series' ``inputs`` (plus ``carry`` columns) as a pandas frame and
-    returns a mapping of output name → array of the same length; ``output_ddl``
-    declares the outputs (e.g. ``"z double, flag int"``). Output rows are the input
-    keys and ``order``, the ``passthrough`` input columns unchanged, and the outputs.
+    ``fn`` receives the series' ``inputs`` as a pandas frame and returns a mapping of
+    output name → array of the same length; ``output_ddl`` declares the outputs (e.g.
+    ``"z double, flag int"``). Output rows are the input keys and ``order``, the
+    ``passthrough`` input columns unchanged, and the outputs.
     """
-    passthrough = passthrough or []
-    carry = carry or []
-    if buckets is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        buckets = max(1, partitions * BUCKETS_PER_PARTITION)
+    kept = [*keys, order, *(passthrough or [])]
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    head = ", ".join(f"{c} {types[c]}" for c in [*keys, order, *passthrough])
-    schema = f"{head}, {output_ddl}"
+    schema = ", ".join([*(f"{c} {types[c]}" for c in kept), output_ddl])
     out_names = [part.strip().split()[0] for part in output_ddl.split(",")]
-    cols = [*keys, order, *dict.fromkeys(inputs + carry + passthrough)]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([*keys, order], kind="stable").reset_index(drop=True)
-        parts = []
-        for _, one in pdf.groupby(keys, sort=False, dropna=False):
-            result = fn(one[list(dict.fromkeys(inputs + carry))].reset_index(drop=True))
-            out = one[[*keys, order, *passthrough]].copy()
-            for name in out_names:
-                out[name] = np.asarray(result[name])
-            parts.append(out)
-        if not parts:
-            return pd.DataFrame({c: [] for c in [*keys, order, *passthrough, *out_names]})
-        return pd.concat(parts, ignore_index=True)
-
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
-    return (df.select(*cols).withColumn("_bucket", bucket)
-            .groupBy("_bucket").applyInPandas(lambda p: run(p.drop(columns="_bucket")), schema))
+
+    def run(one: pd.DataFrame) -> pd.DataFrame:
+        one = one.sort_values(order, kind="stable").reset_index(drop=True)
+        result = fn(one[inputs])
+        return one[kept].assign(**{name: np.asarray(result[name]) for name in out_names})
+
+    return df.select(*dict.fromkeys(kept + inputs)).groupBy(*keys).applyInPandas(run, schema)

@@ -13,6 +13,7 @@ from aridity.operators import foodsec as fs
 from aridity.operators import triggers as tr
 from aridity.plans import climate, gauges, impact, store
 from aridity.sources import cpt
+from aridity.streaming import outlook as streaming
 from aridity.streaming.outlook import incremental_outlook, read_outlook
 from tests.conftest import table_dir
 
@@ -111,6 +112,25 @@ def test_streaming_outlook_restart_and_reissue(spark, scratch, outlook):
     assert final.exceptAll(outlook).count() == 0 and outlook.exceptAll(final).count() == 0
 
 
+def test_streaming_outlook_publishes_nothing_before_all_files_are_archived(
+        spark, scratch, outlook, monkeypatch):
+    fc = spark.read.parquet(os.path.join(ROOT, "forecast_grid.parquet"))
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    fc.repartition(3).write.parquet(landing)              # every issue split over three batches
+
+    def stopped(*_):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as m:
+        m.setattr(streaming, "publish", stopped)
+        with pytest.raises(RuntimeError):
+            incremental_outlook(spark, landing, ROOT, work, max_files_per_trigger=1)
+    assert not os.path.exists(f"{work}/outlook")
+    incremental_outlook(spark, landing, ROOT, work, max_files_per_trigger=1)
+    final = read_outlook(spark, work)
+    assert final.exceptAll(outlook).count() == 0 and outlook.exceptAll(final).count() == 0
+
+
 def test_fit_store_refuses_overwrite_and_missing_scale(spark, scratch):
     path = f"{scratch}/fits"
     params = store.fit_params(spark, ROOT, [3])
