@@ -11,6 +11,7 @@ clipped normal quantile – leaves the JVM, as one Arrow-batched kernel per dist
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -251,3 +252,43 @@ def scaled_sums(series: DataFrame, keys: list[str], order: str, value: Column,
                 scales: list[int], prefix: str) -> list[Column]:
     """Trailing sums of ``value`` at several scales; one window operator evaluates all."""
     return [trailing_sum(value, keys, order, s).alias(f"{prefix}{s}") for s in scales]
+
+
+# --------------------------------------------------------------------------- arrays of years
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
+
+
+def indices_of_years(groups: DataFrame, keys: list[str], standardized: Column) -> DataFrame:
+    """Every month's ``normal`` (see :func:`percent_of_normal`) and, where ``standardized``
+    holds, its ``gamma`` and ``pearson`` index (:func:`gamma_index`, :func:`pearson_index`).
+
+    Each row of ``groups`` holds one calendar month of a series as the array ``years`` of
+    (month, in_cal, x). The fits are sums over that array, made once per row.
+    """
+    cal = F.transform(F.filter("years", lambda y: y["in_cal"] & y["x"].isNotNull()),
+                      lambda y: y["x"])
+    g = groups.select("*", F.array_sort(cal).alias("_cal"), F.size("years").alias("_years"),
+                      F.size(F.filter("years", lambda y: y["x"] == 0)).alias("_zeros"))
+    g = g.select("*", F.filter("_cal", lambda v: v > 0).alias("_pos"), F.size("_cal").alias("_n"))
+
+    def ranked(weight: Callable[[Column], Column]) -> Column:
+        return _total(F.transform("_cal", lambda v, i: weight(i.cast("double")) * v))
+
+    g = g.select(
+        "*", F.size("_pos").alias("_n_pos"), F.size("_pos").alias("_nz"),
+        F.try_divide(_total(F.col("_pos")), F.size("_pos")).alias("_mean"),
+        F.try_divide(_total(F.transform("_pos", lambda v: F.log(v))), F.size("_pos"))
+        .alias("_meanlog"),
+        F.size(F.filter("_cal", lambda v: v == 0)).alias("_z"),
+        F.try_divide(_total(F.col("_cal")), F.col("_n")).alias("_b0"),
+        ranked(lambda i: i).alias("_s1"), ranked(lambda i: i * (i - 1)).alias("_s2"))
+    g = _with_pearson_params(g.select("*", *[c.alias(k) for k, c in _gamma_params().items()]))
+    fit = ["_alpha", "_beta", "_q", "_p0", "_loc", "_scale", "_skew", "_b0"]
+    rows = g.select(*keys, *fit, F.inline("years"))
+    x = F.when(standardized, F.col("x"))
+    return rows.select(
+        *keys, "month", F.when(F.col("_b0") > 0, F.col("x") / F.col("_b0")).alias("normal"),
+        gamma_index_udf(x, "_alpha", "_beta", "_q").alias("gamma"),
+        pearson_index_udf(x, "_p0", "_loc", "_scale", "_skew").alias("pearson"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aridity.operators import clean
@@ -12,7 +12,6 @@ from aridity.operators.timeaxis import month_axis as _month_axis
 from aridity.operators.timeaxis import series_profile as _series_profile
 from aridity.operators.timeaxis import trailing_sum
 from aridity.plans.common import grid, monthly_series, table
-from aridity.session import cut_lineage
 
 KEYS = ["cell_id"]
 SCALE = 3
@@ -134,7 +133,8 @@ def daylight_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def pet_thornthwaite(spark: SparkSession, root: str) -> DataFrame:
     """Thornthwaite PET from grid temperature and latitude."""
-    return P.pet_thornthwaite(monthly_series(spark, root, ("temp",), ("lat",)), KEYS).select(
+    return P.pet_thornthwaite(monthly_series(spark, root, ("temp",), ("lat",)), KEYS,
+                              latitudes=table(spark, root, "grid_monthly", ["lat"])).select(
         "cell_id", "month", "pet_mm")
 
 
@@ -161,11 +161,10 @@ def series_error(spark: SparkSession, root: str, first: str = "2017-01-01",
         F.count_if(changed).alias("sign_changes"))
 
 
-def with_effective_pet(series: DataFrame) -> DataFrame:
+def with_effective_pet(series: DataFrame, latitudes: DataFrame) -> DataFrame:
     """PET from the table, or Thornthwaite from temperature for cells with none at all."""
-    from pyspark.sql import Window
     has_pet = F.max(F.col("pet").isNotNull().cast("int")).over(Window.partitionBy(*KEYS)) == 1
-    s = P.pet_thornthwaite(series, KEYS, out="_thw")
+    s = P.pet_thornthwaite(series, KEYS, out="_thw", latitudes=latitudes)
     return s.withColumn("pet_eff", F.when(has_pet, F.col("pet")).otherwise(F.col("_thw"))) \
         .drop("_thw")
 
@@ -173,35 +172,40 @@ def with_effective_pet(series: DataFrame) -> DataFrame:
 def index_suite(spark: SparkSession, root: str, scales: list[int] | None = None) -> DataFrame:
     """SPI and SPEI (gamma, Pearson) and percent of normal at every scale, one long table.
 
-    All scales come from one window operator over the series partitioning; an
-    ``inline`` unpivot keeps that partitioning, so every fit runs without a new shuffle.
+    The sums of all scales are columns of one pass over the series. Each cell and calendar
+    month then gathers its years (one value a year), and every fit is made on such an array: no
+    scale sorts or shuffles rows of its own.
     """
     scales = scales or SUITE_SCALES
-    base = with_effective_pet(monthly_series(spark, root, ("precip", "temp", "pet"), ("lat",)))
+    base = with_effective_pet(monthly_series(spark, root, ("precip", "temp", "pet"), ("lat",)),
+                              table(spark, root, "grid_monthly", ["lat"]))
     spi_in = I.clip_negative(F.col("precip"))
     spei_in = I.spei_input(F.col("precip"), F.col("pet_eff"))
-    sums = base.select(
-        "cell_id", "month", "year", "period",
+    sums = I.with_calibration(base, KEYS, *I.CALIBRATION).select(
+        "cell_id", "period", "month", "_in_cal",
+        F.col("year").between(*I.CALIBRATION).alias("_in_years"),
         *I.scaled_sums(base, KEYS, "month", spi_in, scales, "spi_"),
         *I.scaled_sums(base, KEYS, "month", spei_in, scales, "spei_"),
         *I.scaled_sums(base, KEYS, "month", F.col("precip"), scales, "pnp_"))
-    rows = F.array(*[F.struct(F.lit(ix).alias("index"), F.lit(s).alias("scale"),
-                              F.col(f"{ix}_{s}").alias("x"))
-                     for ix in ("spi", "spei", "pnp") for s in scales])
-    # Checkpointed (when the cluster names a shared folder): every fit below re-reads it.
-    long = cut_lineage(sums.select("cell_id", "month", "year", "period", F.inline(rows)))
-    keys = ["cell_id", "index", "scale"]
-    # Both fits run on the same frame: their windows share one partitioning and the
-    # series is computed once for the two distributions.
-    std = long.filter(F.col("index") != "pnp")
-    both = I.pearson_index(I.gamma_index(std, keys, out="_g"), keys, out="_p")
-    fitted = both.select("cell_id", "month", "index", "scale", F.inline(F.array(
-        F.struct(F.lit("gamma").alias("distribution"), F.col("_g").alias("value")),
-        F.struct(F.lit("pearson").alias("distribution"), F.col("_p").alias("value")))))
-    pnp = I.percent_of_normal(long.filter(F.col("index") == "pnp"), keys, out="value") \
-        .withColumn("distribution", F.lit(None).cast("string"))
-    cols = ["cell_id", "month", "index", "distribution", "scale", "value"]
-    return fitted.select(*cols).unionByName(pnp.select(*cols))
+    names = [(index, s) for index in ("spi", "spei", "pnp") for s in scales]
+    years = sums.groupBy("cell_id", "period").agg(*[
+        F.collect_list(F.struct("month", F.col("_in_years" if index == "pnp" else "_in_cal")
+                                .alias("in_cal"), F.col(f"{index}_{s}").alias("x")))
+        .alias(f"{index}_{s}") for index, s in names])
+    long = years.select("cell_id", F.inline(F.array(*[
+        F.struct(F.lit(index).alias("index"), F.lit(s).alias("scale"),
+                 F.col(f"{index}_{s}").alias("years")) for index, s in names])))
+    relative = F.col("index") == "pnp"
+    values = I.indices_of_years(long, ["cell_id", "index", "scale"], ~relative)
+
+    def value(distribution: str | None, column: str) -> Column:
+        return F.struct(F.lit(distribution).cast("string").alias("distribution"),
+                        F.col(column).alias("value"))
+
+    return values.select("cell_id", "month", "index", "scale", F.inline(
+        F.when(relative, F.array(value(None, "normal")))
+        .otherwise(F.array(value("gamma", "gamma"), value("pearson", "pearson"))))) \
+        .select("cell_id", "month", "index", "distribution", "scale", "value")
 
 
 def apply_series(spark: SparkSession, root: str) -> DataFrame:
