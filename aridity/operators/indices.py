@@ -254,6 +254,32 @@ def scaled_sums(series: DataFrame, keys: list[str], order: str, value: Column,
     return [trailing_sum(value, keys, order, s).alias(f"{prefix}{s}") for s in scales]
 
 
+# Index below which a run of dry months counts as a drought.
+DROUGHT_INDEX = -1.0
+
+
+def drought_events(index: DataFrame, key: str, value: str = "spi") -> DataFrame:
+    """Runs of consecutive months below 0 that fall below ``DROUGHT_INDEX`` at least once.
+
+    A missing month or value ends a run. ``severity`` is the sum of the index with its sign
+    turned; ``ongoing`` marks a run after which the series has no value.
+    """
+    series = Window.partitionBy(key)
+    known = index.filter(F.col(value).isNotNull()).select(
+        key, "month", value, F.max("month").over(series).alias("_last"))
+    number = F.year("month") * 12 + F.month("month")
+    runs = known.filter(F.col(value) < 0).withColumn(
+        "_run", number - F.row_number().over(series.orderBy("month")))
+    return (runs.groupBy(key, "_run").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.count(F.lit(1)).cast("int").alias("months"), F.sum(-F.col(value)).alias("severity"),
+        F.min(F.struct(value, "month")).alias("_peak"), F.max("_last").alias("_last"))
+        .filter(F.col(f"_peak.{value}") < DROUGHT_INDEX)
+        .select(key, "first_month", "last_month", "months", "severity",
+                F.col(f"_peak.{value}").alias("peak"), F.col("_peak.month").alias("peak_month"),
+                (F.col("last_month") == F.col("_last")).alias("ongoing")))
+
+
 # --------------------------------------------------------------------------- arrays of years
 
 def _total(values: Column) -> Column:

@@ -74,6 +74,16 @@ def precip_sums(spark: SparkSession, root: str, scale: int = SCALE) -> DataFrame
     return s.withColumn("x", trailing_sum(I.clip_negative(F.col("precip")), KEYS, "month", scale))
 
 
+def precip_sums_by_scale(spark: SparkSession, root: str, scales: list[int],
+                         loaded_before: str | None = None) -> DataFrame:
+    """The sums ``x`` of :func:`precip_sums` at several scales, one row per ``timescale``."""
+    s = monthly_series(spark, root, ("precip",), (), loaded_before)
+    sums = s.select("cell_id", "month", "year", "period",
+                    *I.scaled_sums(s, KEYS, "month", I.clip_negative(F.col("precip")), scales, "x"))
+    return sums.select("cell_id", "month", "year", "period", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("timescale"), F.col(f"x{n}").alias("x")) for n in scales])))
+
+
 def spei_sums(spark: SparkSession, root: str, scale: int = SCALE) -> DataFrame:
     s = monthly_series(spark, root, ("precip", "pet"), ())
     return s.withColumn("x", trailing_sum(I.spei_input(F.col("precip"), F.col("pet")),
@@ -107,6 +117,11 @@ def spi_pearson(spark: SparkSession, root: str, scale: int = SCALE) -> DataFrame
     return I.pearson_index(precip_sums(spark, root, scale), KEYS).select("cell_id", "month", "spi")
 
 
+def drought_events(spark: SparkSession, root: str) -> DataFrame:
+    """Past droughts of every cell, with length, severity and peak, from the 3-month SPI."""
+    return I.drought_events(spi_pearson(spark, root), "cell_id")
+
+
 def spei_gamma(spark: SparkSession, root: str, scale: int = SCALE) -> DataFrame:
     """SPEI with a gamma fit on P − PET + 1000."""
     return I.gamma_index(spei_sums(spark, root, scale), KEYS, out="spei").select(

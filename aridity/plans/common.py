@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aridity.operators import clean
 from aridity.operators.timeaxis import densify
@@ -25,21 +26,32 @@ def grid(spark: SparkSession, root: str, payload: list[str] | None = None) -> Da
 
 def monthly_series(spark: SparkSession, root: str,
                    values: tuple[str, ...] = ("precip", "temp", "pet"),
-                   carry: tuple[str, ...] = ("lat", "lon", "awc_in")) -> DataFrame:
+                   carry: tuple[str, ...] = ("lat", "lon", "awc_in"),
+                   loaded_before: str | None = None) -> DataFrame:
     """Dense monthly grid series from each cell's first January to its last December.
 
     Only ``values`` (NULL on filled months) and ``carry`` (per-cell attributes) are read
     from Parquet. The raw rows are hash-partitioned by cell once: the revision merge
     (keyed by cell and month), the calendar fill and every later window on the cell reuse
     that partitioning, so the whole index chain runs on a single shuffle. Cells are
-    uniform in size (one row per month), so the cell key carries no skew.
+    uniform in size (one row per month), so the cell key carries no skew. With ``loaded_before``
+    (a time with its zone) the series is as it was known then.
     """
     payload = list(values) + list(carry)
-    raw = table(spark, root, "grid_monthly", GRID_KEYS + payload).repartition("cell_id")
-    return densify(clean.grid_current(raw, payload), ["cell_id"], "month", list(values),
+    raw = table(spark, root, "grid_monthly", GRID_KEYS + payload)
+    if loaded_before:
+        raw = raw.filter(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp"))
+    return densify(clean.grid_current(raw.repartition("cell_id"), payload), ["cell_id"], "month", list(values),
                    carry=list(carry))
 
 
+def cell_places(spark: SparkSession, root: str) -> DataFrame:
+    """The centre of each grid cell in its newest month, as cells may be recorded at several."""
+    newest = F.max(F.struct("month", "version", "loaded_at", "lat", "lon")).alias("_r")
+    return (table(spark, root, "grid_monthly", [*GRID_KEYS, "lat", "lon"])
+            .groupBy("cell_id").agg(newest).select("cell_id", "_r.lat", "_r.lon"))
+
+
 def forecasts(spark: SparkSession, root: str) -> DataFrame:
     return clean.forecast_current(table(spark, root, "forecast_grid"))
 

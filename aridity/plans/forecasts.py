@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from aridity.operators import spatial
 from aridity.operators import timeaxis as ta
+from aridity.operators import verify as vf
 from aridity.operators.dims import with_calendar
-from aridity.plans.common import forecasts, grid, table
+from aridity.plans.common import cell_places, forecasts, grid, monthly_series, table
 from aridity.sources import catalog, cpt
 from aridity.sources.zones import zone_scan
 
 BANDS = ["below", "normal", "above", "prec"]
+# Lengths in months of the seasons that forecasts target.
+SEASONS = [1, 3]
 # Monthly as-of dates of the issue lookup.
 AS_OF_RANGE = ("2017-01-01", "2025-01-01")
 
@@ -172,6 +175,32 @@ def forecast_bias(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("bias", F.col("obs_mean") - F.col("fc_mean"))
 
 
+def forecast_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """How often forecast dry seasons came true, per lead and class of probability.
+
+    A season was dry when its observed total lies below the 0.33 quantile of the cell's totals
+    over the same calendar months. Totals and quantiles are windows over each cell's series;
+    forecasts meet them on the lattice cell and the length and last month of the season.
+    """
+    fc = forecasts(spark, root).filter(F.col("below").isNotNull())
+    first, last = ta.target_months(F.col("issue"), F.col("lead"))
+    length = F.months_between(last, first).cast("int") + 1
+    fc = fc.select("lead", "ix", "iy", length.alias("months"), last.alias("month"), "below")
+    series = monthly_series(spark, root, ("precip",), ())
+    totals = series.select("cell_id", "month", "period", *[
+        ta.trailing_sum(F.col("precip"), ["cell_id"], "month", n).alias(f"t{n}") for n in SEASONS])
+    same_months = Window.partitionBy("cell_id", "period")
+    seasons = totals.select("cell_id", "month", F.array(*[
+        F.struct(F.lit(n).alias("months"), F.col(f"t{n}").alias("total"),
+                 F.percentile(f"t{n}", 0.33).over(same_months).alias("limit"))
+        for n in SEASONS]).alias("_seasons"))
+    seasons = seasons.select("cell_id", "month", F.inline("_seasons")).filter(F.col("total").isNotNull())
+    cells = _cells_on_lattice(cell_places(spark, root), forecasts(spark, root))
+    observed = seasons.join(cells, "cell_id").select(
+        "ix", "iy", "months", "month", (F.col("total") < F.col("limit")).alias("dry"))
+    return vf.reliability(fc.join(observed, ["ix", "iy", "months", "month"]), "lead", "below", "dry")
+
+
 def last_issue(spark: SparkSession, root: str):
     """The newest forecast issue, as a scalar subquery column."""
     return table(spark, root, "forecast_grid", ["issue"]).agg(F.max("issue")).scalar()

@@ -78,17 +78,32 @@ def to_gregorian(spark: SparkSession, root: str) -> DataFrame:
     return ta.to_gregorian(slots, KEYS, "precip_mm")
 
 
-def spi_daily(spark: SparkSession, root: str, scale: int = DAILY_SCALE) -> DataFrame:
-    """Daily SPI over ``scale``-day totals per station, gamma fit per day slot."""
+def _daily_totals(spark: SparkSession, root: str, scale: int) -> DataFrame:
+    """``scale``-day totals ``x`` per station on the 366-day year, with the slot as period."""
     slots = ta.to_366day(daily_series(spark, root), KEYS, "precip_mm") \
         .withColumn("_ord", F.col("year") * 400 + F.col("slot")) \
         .withColumn("period", F.col("slot"))
     x = ta.trailing_sum(indices.clip_negative(F.col("precip_mm")), KEYS, "_ord", scale)
-    spi = indices.gamma_index(slots.withColumn("x", x), KEYS, calibration=DAILY_CALIBRATION)
+    return slots.withColumn("x", x)
+
+
+def _on_real_dates(spi: DataFrame) -> DataFrame:
     return (spi.filter(~F.col("inserted"))
             .select("station_id", date_of_slot(F.col("year"), F.col("slot")).alias("day"), "spi"))
 
 
+def spi_daily(spark: SparkSession, root: str, scale: int = DAILY_SCALE) -> DataFrame:
+    """Daily SPI over ``scale``-day totals per station, gamma fit per day slot."""
+    return _on_real_dates(indices.gamma_index(_daily_totals(spark, root, scale), KEYS,
+                                              calibration=DAILY_CALIBRATION))
+
+
+def spi_daily_pearson(spark: SparkSession, root: str, scale: int = DAILY_SCALE) -> DataFrame:
+    """Daily SPI with a Pearson III fit per day slot, which also rates totals of zero."""
+    return _on_real_dates(indices.pearson_index(_daily_totals(spark, root, scale), KEYS,
+                                                calibration=DAILY_CALIBRATION))
+
+
 def validate_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Station-days with rain but no temperature or the reverse; stations without awc."""
     return ta.validate_alignment(daily(spark, root), table(spark, root, "stations"))

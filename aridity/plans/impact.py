@@ -9,7 +9,7 @@ labelled cells. Nothing loops on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aridity.functions.codes import normalize_place_code
@@ -18,7 +18,9 @@ from aridity.operators import indices as I
 from aridity.operators import spatial
 from aridity.operators import timeaxis as ta
 from aridity.operators import triggers as tr
-from aridity.plans.common import forecasts, grid, level2_zones, population, table
+from aridity.operators import verify as vf
+from aridity.plans.climate import precip_sums
+from aridity.plans.common import cell_places, forecasts, grid, level2_zones, population, table
 from aridity.plans.forecasts import last_issue, splice_forecast
 from aridity.sources import sinks
 from aridity.sources.zones import zone_scan as _zone_scan
@@ -271,6 +273,32 @@ def spi_trigger(spark: SparkSession, root: str) -> DataFrame:
                       .otherwise(0).alias("triggered"))
 
 
+def spi_trigger_history(spark: SparkSession, root: str) -> DataFrame:
+    """The SPI trigger in every month of the observed record, and how often it fires in each
+    calendar month."""
+    spi = I.gamma_index(precip_sums(spark, root), ["cell_id"]).filter(F.col("x").isNotNull())
+    labels = spatial.rasterize_zones(cell_places(spark, root), level2_zones(spark, root), ["cell_id"])
+    sizes = labels.groupBy("place_code").agg(F.count(F.lit(1)).alias("n_cells"))
+    dry = F.count_if(F.coalesce(F.col("spi") < SPI_CELL_THRESHOLD, F.lit(False)))
+    zones = (spi.select("cell_id", "month", "spi").join(labels, "cell_id")
+             .groupBy("place_code", "month").agg(dry.alias("n_pass")).join(sizes, "place_code"))
+    fired = F.when(tr.share_at_least("n_pass", "n_cells", SPI_AREA_PCT), 1).otherwise(0)
+    return zones.select(
+        "place_code", "month", (F.lit(100.0) * F.col("n_pass") / F.col("n_cells")).alias("pct"),
+        fired.alias("triggered"),
+        F.avg(fired).over(Window.partitionBy("place_code", F.month("month"))).alias("fired_share"))
+
+
+def trigger_skill(spark: SparkSession, root: str) -> DataFrame:
+    """How often the forecast trigger was followed by an observed drought, per country and lead."""
+    season_end = ta.target_months(F.col("issue"), F.col("lead"))[1]
+    forecast = area_trigger(spark, root).select(
+        "country", "lead", "place_code", season_end.alias("month"), F.col("triggered").alias("fired"))
+    observed = spi_trigger_history(spark, root).select(
+        "place_code", "month", F.col("triggered").alias("drought"))
+    return vf.trigger_skill(forecast.join(observed, ["place_code", "month"]), ["country", "lead"])
+
+
 def combine_triggers(spark: SparkSession, root: str) -> DataFrame:
     """The SPI trigger with the probability trigger of the last issue at lead 1, for the
     either (one) and both scenarios."""

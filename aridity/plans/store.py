@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from aridity.functions.special import INDEX_BOUND, gamma_index_udf, pearson_index_udf
 from aridity.operators import indices as I
-from aridity.plans.climate import KEYS, SCALE, index_suite, precip_sums, spi_gamma
+from aridity.plans.climate import (KEYS, SCALE, index_suite, precip_sums, precip_sums_by_scale,
+                                   spi_gamma)
 from aridity.session import shared_folder
 from aridity.sources import sinks
 
 # Time scales whose fits are stored, and the first month scored with stored fits.
 STORED_SCALES = [1, 3, 6, 12]
 SCORE_FROM = "2017-01-01"
+# First month of the regular update, whose fits are made from what was loaded before it.
+UPDATE_FROM = "2018-01-01"
 PARAM_COLUMNS = ["cell_id", "timescale", "period", "alpha", "beta", "prob_zero", "loc",
                  "scale", "skew"]
 
@@ -29,16 +32,14 @@ class FitStoreError(RuntimeError):
     """The parameter store already exists, or lacks a requested time scale."""
 
 
-def fit_params(spark: SparkSession, root: str, scales: list[int] | None = None) -> DataFrame:
-    """Gamma and Pearson III fits per cell, time scale and calendar month."""
-    out = None
-    for s in scales or STORED_SCALES:
-        sums = precip_sums(spark, root, s)
-        g = I.gamma_fit(sums, KEYS).select("cell_id", "period", "alpha", "beta")
-        p = I.pearson_fit(sums, KEYS)
-        one = g.join(p, ["cell_id", "period"]).withColumn("timescale", F.lit(s))
-        out = one if out is None else out.unionByName(one)
-    return out.select(*PARAM_COLUMNS)
+def fit_params(spark: SparkSession, root: str, scales: list[int] | None = None,
+               loaded_before: str | None = None) -> DataFrame:
+    """Gamma and Pearson III fits per cell, time scale and calendar month; with
+    ``loaded_before``, from the record as it was known at that time."""
+    sums = precip_sums_by_scale(spark, root, scales or STORED_SCALES, loaded_before)
+    keys = [*KEYS, "timescale"]
+    gamma = I.gamma_fit(sums, keys).drop("prob_zero")
+    return gamma.join(I.pearson_fit(sums, keys), [*keys, "period"]).select(*PARAM_COLUMNS)
 
 
 def save_fit_params(params: DataFrame, path: str, overwrite: bool = False) -> None:
@@ -71,17 +72,20 @@ def score_with_params(series: DataFrame, params: DataFrame, scale: int,
     A gamma index still takes the zero probability from the scored series (zero sums over
     the years of the record); a Pearson III index takes the stored one.
     """
-    if distribution == "pearson":
-        fit = ["prob_zero", "loc", "scale", "skew"]
-        p = params.filter(F.col("timescale") == scale).select("cell_id", "period", *fit)
-        value = pearson_index_udf(F.col(x), *[F.col(c) for c in fit])
-        return series.join(p, ["cell_id", "period"], "left").withColumn(out, value).drop(*fit)
-    w = Window.partitionBy(*KEYS, "period")
+    both = with_stored_fits(series.withColumn("timescale", F.lit(scale)), params, x)
+    return both.withColumn(out, F.col(f"_{distribution}")).drop("_gamma", "_pearson", "timescale")
+
+
+def with_stored_fits(series: DataFrame, params: DataFrame, x: str = "x") -> DataFrame:
+    """``series``, which has a ``timescale``, with the indices ``_gamma`` and ``_pearson`` of ``x``."""
+    keys = [*KEYS, "timescale", "period"]
+    w = Window.partitionBy(*keys)
     q = F.count(F.when(F.col(x) == 0, F.lit(1))).over(w) / F.count(F.lit(1)).over(w)
-    p = params.filter(F.col("timescale") == scale).select("cell_id", "period", "alpha", "beta")
-    j = series.withColumn("_q", q).join(p, ["cell_id", "period"], "left")
-    value = gamma_index_udf(F.col(x), F.col("alpha"), F.col("beta"), F.col("_q"))
-    return j.withColumn(out, value).drop("_q", "alpha", "beta")
+    fit = ["alpha", "beta", "prob_zero", "loc", "scale", "skew"]
+    j = series.withColumn("_q", q).join(params.select(*keys, *fit), keys, "left")
+    return (j.withColumn("_gamma", gamma_index_udf(x, "alpha", "beta", "_q"))
+            .withColumn("_pearson", pearson_index_udf(x, "prob_zero", "loc", "scale", "skew"))
+            .drop("_q", *fit))
 
 
 def fit_params_store(spark: SparkSession, root: str, store_path: str | None = None,
@@ -99,6 +103,24 @@ def fit_params_store(spark: SparkSession, root: str, store_path: str | None = No
         "cell_id", "month", "spi")
 
 
+def spi_update(spark: SparkSession, root: str, store_path: str | None = None,
+               overwrite: bool = False) -> DataFrame:
+    """SPI of the months since ``UPDATE_FROM`` with fits saved before them.
+
+    The fits come from the record as it was known then, so later revisions of the calibration
+    years do not shift values. They are stored and read back as in :func:`fit_params_store`.
+    """
+    store_path = store_path or shared_folder(spark)
+    save_fit_params(fit_params(spark, root, loaded_before=f"{UPDATE_FROM} 00:00:00+00:00"),
+                    store_path, overwrite)
+    params = load_fit_params(spark, store_path, STORED_SCALES)
+    scored = with_stored_fits(precip_sums_by_scale(spark, root, STORED_SCALES), params)
+    return (scored.filter(F.col("month") >= F.lit(UPDATE_FROM).cast("date"))
+            .select("cell_id", "month", F.col("timescale").alias("scale"), F.inline(F.array(*[
+                F.struct(F.lit(d).alias("distribution"), F.col(f"_{d}").alias("spi"))
+                for d in ("gamma", "pearson")]))))
+
+
 # --------------------------------------------------------------------------- index tables
 
 INDEX_VARIABLE = "spi_gamma_03"
