@@ -11,7 +11,7 @@ are higher-order-function predicates on both edge lists.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aridity.functions import geometry as G
@@ -180,7 +180,6 @@ def with_oriented_edges(df: DataFrame, key: list[str], prefix: str) -> DataFrame
                     G.area(f"{prefix}_geom").alias(f"{prefix}_area"))
 
 
-# Intersections smaller than this (square degrees) are touching, not overlapping.
 # Rounding error of an overlap relative to the summed sizes of its pieces, which is how much
 # two polygons that only touch may seem to share.
 OVERLAP_ERROR = 1e-14
@@ -296,10 +295,33 @@ def bilinear_corners(lon: Column, lat: Column) -> Column:
 def zonal_stats(values: DataFrame, labels: DataFrame, key: str, t: str, value: str) -> DataFrame:
     """Per zone and time: labelled cell rows, mean and exact median of non-null values."""
     joined = values.join(labels, key)
-    return joined.groupBy("place_code", t).agg(
-        F.count(F.lit(1)).alias("n_cells"),
-        F.avg(value).alias("mean"),
-        F.percentile(F.col(value), 0.5).alias("median"))
+    group = ["place_code", t]
+    stats = joined.groupBy(*group).agg(F.count(F.lit(1)).alias("n_cells"), F.avg(value).alias("mean"))
+    return stats.join(exact_median(joined, group, value), group, "left")
+
+
+def exact_median(rows: DataFrame, group: list[str], value: str, width: float = 1.0) -> DataFrame:
+    """Exact ``median`` of the non-null values of each group, however large it is.
+
+    Values are first counted per range of ``width``; only the one or two ranges that hold the
+    middle are then looked at value by value, so no task holds the values of a whole group.
+    """
+    counts = (rows.filter(F.col(value).isNotNull()).groupBy(*group, F.col(value).alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_range", F.floor(F.col("_v") / width)))
+    ranges = counts.groupBy(*group, "_range").agg(F.sum("_n").alias("_in"))
+    whole = Window.partitionBy(*group)
+    total, upto = F.sum("_in").over(whole), F.sum("_in").over(whole.orderBy("_range"))
+    # The two middle ranks, counted from 1; they are the same in groups of odd size.
+    middle = (ranges.select(*group, "_range", (upto - F.col("_in")).alias("_before"), upto.alias("_upto"),
+                            F.ceil(total / 2).alias("_low"), (F.floor(total / 2) + 1).alias("_high"))
+              .filter((F.col("_before") < F.col("_high")) & (F.col("_upto") >= F.col("_low")))
+              .drop("_upto"))
+    rank = F.col("_before") + F.sum("_n").over(Window.partitionBy(*group, "_range").orderBy("_v"))
+    near = counts.join(middle, [*group, "_range"]).withColumn("_rank", rank)
+    lower = F.min(F.when(F.col("_rank") >= F.col("_low"), F.col("_v")))
+    upper = F.min(F.when(F.col("_rank") >= F.col("_high"), F.col("_v")))
+    return near.groupBy(*group).agg(((lower + upper) / 2).alias("median"))
 
 
 def zonal_fraction(values: DataFrame, labels: DataFrame, keys: list[str], group: list[str],

@@ -157,15 +157,10 @@ def lead_time_plan(calendar: DataFrame) -> DataFrame:
 
 def validate_alignment(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """Station-days with rain but no temperature or the reverse, and stations without awc."""
-    p = daily.filter(F.col("precip_mm").isNotNull()).select("station_id", "day") \
-        .withColumn("_p", F.lit(True))
-    t = daily.filter(F.col("tmean_c").isNotNull()).select("station_id", "day") \
-        .withColumn("_t", F.lit(True))
-    one_sided = (p.join(t, ["station_id", "day"], "full_outer")
-                 .filter(F.col("_p").isNull() | F.col("_t").isNull())
-                 .select("station_id", "day",
-                         F.when(F.col("_t").isNull(), F.lit("temp")).otherwise(F.lit("precip"))
-                         .alias("missing")))
+    no_rain, no_temperature = F.col("precip_mm").isNull(), F.col("tmean_c").isNull()
+    one_sided = daily.filter(no_rain != no_temperature).select(
+        "station_id", "day",
+        F.when(no_rain, F.lit("precip")).otherwise(F.lit("temp")).alias("missing"))
     awc = stations.filter(F.col("awc_in").isNull() | F.isnan("awc_in")).select(
         "station_id", F.lit(None).cast("date").alias("day"), F.lit("awc").alias("missing"))
     return one_sided.unionByName(awc)

@@ -162,13 +162,10 @@ def forecast_bias(spark: SparkSession, root: str) -> DataFrame:
     fc = _lead1(spark, root)
     cells = _cells_on_lattice(_cell_centres(spark, root), fc)
     pairs = cells.join(fc.select("issue", "ix", "iy", "prec"), ["ix", "iy"])
-    months = pairs.select("cell_id", "issue", F.explode(F.array(*[
-        F.add_months("issue", k) for k in (1, 2, 3)])).alias("month"))
-    obs = (months.join(grid(spark, root, ["precip"]).select("cell_id", "month", "precip"),
-                       ["cell_id", "month"], "left")
-           .groupBy("cell_id", "issue")
-           .agg(F.when(F.count("precip") == 3, F.sum("precip")).alias("obs")))
-    per = pairs.join(obs, ["cell_id", "issue"], "left")
+    series = monthly_series(spark, root, ("precip",), ())
+    obs = series.select("cell_id", "month", ta.trailing_sum(
+        F.col("precip"), ["cell_id"], "month", 3).alias("obs"))
+    per = pairs.withColumn("month", F.add_months("issue", 3)).join(obs, ["cell_id", "month"], "left")
     out = per.groupBy("cell_id").agg(
         F.avg("obs").alias("obs_mean"),
         F.avg(F.when(F.col("prec") > 0, F.col("prec"))).alias("fc_mean"))

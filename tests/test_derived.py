@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from aridity.operators import spatial
 from aridity.plans import climate, forecasts, foodsecurity, impact
 from aridity.plans.common import grid, table
 from tests.conftest import table_dir
@@ -96,6 +97,16 @@ def test_zonal_stats_and_fraction_brute_force(spark):
          ["n_cells", "n_pass", "pct"])
 
 
+def test_exact_median_of_even_odd_tied_and_single_groups(spark):
+    groups = {"even": [1.2, 1.9, 7.5, 40.0], "odd": [3.0, -2.5, 0.25], "tied": [5.0] * 6 + [6.5] * 5,
+              "split": [0.1, 0.2, 99.0, 99.5], "single": [8.0], "missing": [None, None, 4.0]}
+    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values],
+                                 "g string, v double")
+    got = {r.g: r.median for r in spatial.exact_median(rows, ["g"], "v").collect()}
+    assert got == pytest.approx({k: np.median([v for v in values if v is not None])
+                                 for k, values in groups.items()})
+
+
 def test_affected_share_and_combined_triggers(spark):
     pa = impact.population_affected(spark, ROOT).toPandas()
     zones = table(spark, ROOT, "zones").toPandas()
