@@ -1,16 +1,18 @@
 """Licence notices and texts in documents, by likeness to templates.
 
-A passage (a line, a paragraph or the whole text) is compared with licence templates by the
-Dice coefficient of their word bigrams, after both are reduced to lower-case words. The
-coefficient is at most twice the smaller number of bigrams over the sum of both, so most
-templates drop out by size before any bigram is compared.
+Every run of words, wherever it begins and ends, is compared with licence templates by the Dice
+coefficient of their word bigrams in lower case. Line breaks, comment marks and punctuation do not
+count. A run that is similar enough lacks only few of a template's bigrams, so it has one
+of any larger selection of them: runs are tried only around such a selection of rare ones.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,73 +56,77 @@ TEMPLATES = {
 }
 
 
-def bigrams(words: list[str]) -> set[tuple[str, str]]:
+def bigrams(words: list[str]) -> list[tuple[str, str]]:
     """Pairs of neighbouring words."""
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def apart(found: list[tuple[float, str, int, int]]) -> list[tuple[float, str, int, int]]:
+    """Matches (score, name, first and last place) that do not overlap, in order of their place.
+    Of overlapping ones the best counts, of equally good ones the longest."""
+    chosen: list[tuple] = []
+    for score, name, start, end in sorted(found, key=lambda m: (-m[0], m[2] - m[3], m[2], m[1])):
+        at = bisect_left(chosen, (start,))
+        if (not at or chosen[at - 1][1] < start) and (at == len(chosen) or chosen[at][0] > end):
+            chosen.insert(at, (start, end, score, name))
+    return [(score, name, start, end) for start, end, score, name in chosen]
 
 
 class Matcher:
-    """Templates in order of their number of bigrams."""
+    """Templates as (name, number of bigrams in the longest run compared, set of bigrams)."""
 
     def __init__(self, templates: dict[str, tuple[str, ...]], least: float) -> None:
-        self.find_words, self.find_lines = re.compile(r"\w+").findall, re.compile(r"[^\n]+").finditer
-        made = sorted(((len(b := bigrams(self.find_words(t.lower()))), name, b)
-                       for name, texts in templates.items() for t in texts), key=lambda t: t[:2])
-        self.sizes, self.templates, self.least = [t[0] for t in made], made, least
-        self.known = frozenset().union(*(t[2] for t in made))
-        #: The smaller of two similar sets has at least this share of the larger one's size.
-        self.ratio = least / (2 - least)
-        self.most = self.sizes[-1] / self.ratio + 1e-9
-
-    def best(self, found: set[tuple[str, str]]) -> tuple[float, str] | None:
-        """Score and name of the template most like these bigrams; of equals the first name."""
-        n = len(found)
-        if not 0 < n <= self.most or len(found & self.known) < n * self.ratio - 1e-9:
-            return None
-        near = self.templates[bisect_left(self.sizes, n * self.ratio - 1e-9):
-                              bisect_right(self.sizes, n / self.ratio + 1e-9)]
-        score, name = min(((-2 * len(found & b) / (n + size), name) for size, name, b in near),
-                          default=(0.0, ""))
-        return (-score, name) if -score >= self.least else None
-
-    def together(self, lines: list[tuple]) -> set[tuple[str, str]]:
-        """Bigrams of lines read as one passage, up to the first line by which they are too
-        many for any template."""
-        found, last = set(), None
-        for _, _, words, own in lines:
-            if words:
-                if last is not None:
-                    found.add((last, words[0]))
-                found |= own
-                last = words[-1]
-            if len(found) > self.most:
-                break
-        return found
-
-    def passages(self, text: str) -> Iterator[tuple[int, int, set[tuple[str, str]]]]:
-        """Start, end and bigrams of the text's lines, of its paragraphs of several lines, and
-        of itself. Every line is split into words once."""
-        lines = [(m.start(), m.end(), words := self.find_words(m.group().lower()), bigrams(words))
-                 for m in self.find_lines(text)]
-        cuts = [i for i in range(1, len(lines)) if lines[i][0] > lines[i - 1][1] + 1]
-        groups = [lines[a:b] for a, b in zip([0, *cuts], [*cuts, len(lines)]) if b - a > 1]
-        if cuts:
-            groups.append(lines)
-        yield from ((start, end, own) for start, end, _, own in lines)
-        yield from ((group[0][0], group[-1][1], self.together(group)) for group in groups)
+        self.word, self.least, self.templates = re.compile(r"\w+"), least, []
+        #: For each rare bigram the templates that it may announce.
+        self.rare: dict[tuple[str, str], list[int]] = defaultdict(list)
+        # The smaller of two similar sets, and what they share, has at least this part of the larger.
+        ratio = least / (2 - least)
+        for name, texts in sorted(templates.items()):
+            for text in texts:
+                pairs = bigrams(self.word.findall(text.lower()))
+                own = set(pairs)
+                lacking = len(own) - ceil(len(own) * ratio - 1e-9)
+                for pair in sorted(own, key=lambda p: (-len(p[0] + p[1]), p))[:lacking + 1]:
+                    self.rare[pair].append(len(self.templates))
+                self.templates.append((name, int(len(pairs) / ratio + 1e-9), own))
+
+    def runs(self, pairs: list[tuple[str, str]], places: list[int], template: int) -> Iterator[tuple]:
+        """The best match from each place on, for runs that hold one of ``places``."""
+        name, longest, own = self.templates[template]
+        strange = 2 * len(own) * (1 / self.least - 1) + 1e-9  # more other bigrams always are too many
+        start = 0
+        for place in places:
+            start = max(start, place - longest + 1)
+            while start <= place:
+                best, end, seen, shared = 0.0, start, set(), 0
+                for i in range(start, min(start + longest, len(pairs)) if pairs[start] in own else start):
+                    if pairs[i] in seen:
+                        continue
+                    seen.add(pairs[i])
+                    if pairs[i] in own:
+                        shared += 1
+                        if (score := 2 * shared / (len(own) + len(seen))) > best:
+                            best, end = score, i
+                    elif len(seen) - shared > strange:
+                        break
+                if best >= self.least:
+                    yield best, name, start, end + 1
+                start = end + 1 if best == 1 else start + 1
 
     def spans(self, text: str) -> list[dict]:
-        """Matches in order of their place. Of overlapping passages the best counts, of
-        equally good ones the longest."""
-        found = [(*match, start, end) for start, end, pairs in self.passages(text)
-                 if (match := self.best(pairs))]
-        chosen: list[tuple] = []  # in order of place, none overlapping
-        for score, name, start, end in sorted(found, key=lambda m: (-m[0], m[2] - m[3], m[2])):
-            at = bisect_left(chosen, (start,))
-            if (not at or chosen[at - 1][1] <= start) and (at == len(chosen) or chosen[at][0] >= end):
-                chosen.insert(at, (start, end, score, name))
-        return [{"license": name, "score": score, "start": start, "end": end}
-                for start, end, score, name in chosen]
+        """Matches in order of their place, none overlapping."""
+        words = self.word.findall(text.lower())
+        if self.rare.keys().isdisjoint(zip(words, words[1:])):
+            return []
+        # Lower case can be longer, so places come from the text itself.
+        words = list(self.word.finditer(text))
+        pairs, places = bigrams([w.group().lower() for w in words]), defaultdict(list)
+        for i, pair in enumerate(pairs):
+            for template in self.rare.get(pair, ()):
+                places[template].append(i)
+        found = [m for template, at in places.items() for m in apart(list(self.runs(pairs, at, template)))]
+        return [{"license": name, "score": score, "start": words[start].start(), "end": words[end].end()}
+                for score, name, start, end in apart(found)]
 
 
 def license_spans(text: Column, templates: dict[str, tuple[str, ...]] | None = None,
