@@ -20,6 +20,29 @@ from pyspark.sql import functions as F
 
 from aridity.llm.common import documents
 
+def _gnu(kind: str, version: str, work: str = "program") -> tuple[str, ...]:
+    """Notices and standard headers of a GNU licence, for one version only or also later ones."""
+    name, by = f"GNU {kind} License", "as published by the Free Software Foundation"
+    terms = f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name}"
+    return (f"This work is licensed under the {name}, version {version}.",
+            f"This work is licensed under the {name} v{version}.",
+            f"{terms} {by}, either version {version} of the License, or (at your option) any later version.",
+            f"{terms} {by}, either version {version}, or (at your option) any later version.",
+            f"{terms} {by}, version {version} of the License.",
+            f"{terms} version {version} {by}.")
+
+
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met: 1. Redistributions of source code must retain the "
+        "above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in "
+        "binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution. ")
+_BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+              "endorse or promote products derived from this software without specific prior written permission. ")
+_BSD_END = ('THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR '
+            "IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND "
+            "FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.")
+
 #: Notices by which documents state their licence, and short licence texts.
 TEMPLATES = {
     "Apache-2.0": (
@@ -27,6 +50,9 @@ TEMPLATES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License. You may obtain a copy of the License at",
     ),
+    "AGPL-3.0": _gnu("Affero General Public", "3"),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.", _BSD + _BSD_END),
+    "BSD-3-Clause": ("Released under the BSD 3-Clause License.", _BSD + _BSD_NAMES + _BSD_END),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
@@ -35,16 +61,23 @@ TEMPLATES = {
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
                      "International License."),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation, either version 3 "
-        "of the License, or (at your option) any later version.",
-    ),
-    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+    "EPL-2.0": ("This program and the accompanying materials are made available under the terms of the "
+                "Eclipse Public License 2.0 which is available at",),
+    # Without a version, any one applies.
+    "GPL-1.0-or-later": ("This work is licensed under the GNU General Public License.", *_gnu("General Public", "1")),
+    "GPL-2.0": _gnu("General Public", "2"),
+    "GPL-3.0": _gnu("General Public", "3"),
+    "ISC": ("Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
             "without fee is hereby granted, provided that the above copyright notice and this permission "
-            "notice appear in all copies.",),
+            "notice appear in all copies."),
+    "LGPL-2.0": _gnu("Library General Public", "2", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public", "2.1", "library"),
+    "LGPL-3.0": (
+        *_gnu("Lesser General Public", "3", "library"),
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of "
+        "version 3 of the GNU General Public License, supplemented by the additional permissions listed below.",
+    ),
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
@@ -53,6 +86,20 @@ TEMPLATES = {
         "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
         "Software is furnished to do so, subject to the following conditions:",
     ),
+    "MPL-1.1": (
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may '
+        "not use this file except in compliance with the License. You may obtain a copy of the License at",
+    ),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+        "the MPL was not distributed with this file, You can obtain one at",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in "
+        "source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
 }
 
 

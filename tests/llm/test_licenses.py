@@ -6,7 +6,9 @@ import pytest
 
 from aridity.llm.licenses import TEMPLATES, Matcher
 
-GPL = TEMPLATES["GPL-3.0"][1]
+GPL = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+       "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+       "option) any later version.")
 
 
 def found(text: str) -> list[tuple[str, str]]:
@@ -33,3 +35,34 @@ def test_wrapped_headers_between_other_paragraphs(begin, end):
 
 def test_every_repetition_counts():
     assert len(found("Released under the MIT License.\n" * 2000)) == 2000
+
+
+@pytest.mark.parametrize("name", TEMPLATES)
+def test_every_template_is_closest_to_itself(name):
+    for text in TEMPLATES[name]:
+        assert [n for n, _ in found(f"Copyright 2021 Jane Doe. {text} See the file for details.")] == [name]
+
+
+GNU = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as "
+       "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+
+
+@pytest.mark.parametrize(("text", "name"), [
+    (GNU.format("program", "General Public", "2"), "GPL-2.0"),
+    (GNU.format("program", "General Public", "3"), "GPL-3.0"),
+    (GNU.format("program", "Affero General Public", "3"), "AGPL-3.0"),
+    (GNU.format("program", "Lesser General Public", "3"), "LGPL-3.0"),
+    (GNU.format("program", "Lesser General Public", "2.1"), "LGPL-2.1"),
+    (GNU.format("library", "Lesser General Public", "2.1"), "LGPL-2.1"),
+    (GNU.format("library", "Library General Public", "2"), "LGPL-2.0"),
+    (GNU.format("library", "General Public", "2"), "GPL-2.0"),
+    (GNU.format("program", "General Public", "2").replace("2 of the License", "2"), "GPL-2.0"),
+    (GNU.format("program", "General Public", "1").replace("1 of the License", "1"), "GPL-1.0-or-later"),
+    ("This software is licensed under the GNU General Public License v3.", "GPL-3.0"),
+    ("This software is licensed under the GNU General Public License.", "GPL-1.0-or-later"),
+    (TEMPLATES["BSD-3-Clause"][1].replace("copyright holder nor", "Jane Doe Institute nor"), "BSD-3-Clause"),
+    (TEMPLATES["BSD-2-Clause"][1].replace("1.", "*").replace("2.", "*"), "BSD-2-Clause"),
+    (TEMPLATES["BSD-3-Clause"][1].replace("1.", "*").replace("2.", "*").replace("3.", "*"), "BSD-3-Clause"),
+])
+def test_similar_licences_are_told_apart(text, name):
+    assert [n for n, _ in found(text)] == [name]
