@@ -158,6 +158,22 @@ def language_of(text: Column, model: ByteConvNet | None) -> Column:
     return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(nothing)
 
 
+def certainty_of(text: Column, model: ByteConvNet | None) -> Column:
+    """Mean probability (0 to 1) of each window's own best language, high also for texts in
+    several languages. 0 for texts without a letter; without a model 1 for all others."""
+    @F.arrow_udf("double")
+    def certainty(texts: pa.Array) -> pa.Array:
+        tables, out = model.tables(), [np.zeros(0)]
+        for _, data, offsets in blocks(pc.utf8_lower(texts)):
+            windows, first = cut_windows(data, offsets, model.window)
+            length = np.maximum(1, (windows != 0).sum(axis=1))
+            best = model.probabilities(windows, tables).max(axis=1) * length
+            out.append(np.add.reduceat(best, first[:-1]) / np.add.reduceat(length, first[:-1]))
+        return pa.array(np.concatenate(out).astype(float).clip(0, 1))
+
+    return F.when(text.rlike(r"\p{L}"), certainty(text) if model else F.lit(1.0)).otherwise(0.0)
+
+
 def labelled_sample(docs: DataFrame, per_language: int = 600, longest: int = 4096) -> list:
     """About ``per_language`` labelled texts of each language, chosen by a hash of the id,
     each cut to ``longest`` characters from a place that the hash also chooses."""

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from aridity.llm import bpe, common, exact_dedup, language, mixing, near_duplicates
 
-#: Least mean probability of the best language. Texts in two languages come near a half.
-LEAST_SCORE = 0.4
+#: Least mean probability of the best language of each stretch of a text.
+LEAST_CERTAINTY = 0.4
 
 
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -21,10 +21,10 @@ def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a recognised language: not those without letters, nor those that look
-    like none of the languages."""
-    found = language.language_of(F.col("text"), language.fit_languages(docs))
-    return docs.where(found["score"] >= LEAST_SCORE)
+    """Documents in one or more recognised languages: not those without letters, nor those that
+    look like none of the languages. Where no document names its language, all with letters stay."""
+    certainty = language.certainty_of(F.col("text"), language.fit_languages(docs))
+    return docs.where(certainty >= LEAST_CERTAINTY)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
