@@ -7,7 +7,7 @@ too short is read off labelled documents.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -144,29 +144,39 @@ def grow_forest(normal: np.ndarray, all_rows: np.ndarray, trees: int = 100,
     return IsolationForest(column, value, depth)
 
 
-def calibrated(forest: IsolationForest, x: np.ndarray, good: np.ndarray,
-               lost: float = 0.002) -> IsolationForest:
-    """The forest with the lowest threshold that rejects at most the share ``lost`` of the
-    good labelled rows. Without good rows it rejects nothing."""
-    if not good.any():
-        return forest
-    limit = np.quantile(forest.scores(x[good]), 1 - lost, method="higher")
-    return IsolationForest(forest.column, forest.value, forest.depth, float(limit) + 1e-9)
+def anomaly(forest: IsolationForest) -> Column:
+    """The forest's score of each row of STATISTICS."""
+    @F.arrow_udf("double")
+    def score(*counts: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(features(np.column_stack([c.to_numpy() for c in counts]))))
+
+    return score(*STATISTICS)
+
+
+def calibrated(forest: IsolationForest, good: DataFrame, lost: float = 0.002) -> IsolationForest:
+    """The forest with the lowest threshold that rejects at most the share ``lost`` of all good
+    rows, to a hundred-thousandth of them. Without good rows it rejects nothing."""
+    limit = good.select(anomaly(forest).alias("score")).agg(F.percentile_approx("score", 1 - lost, 100_000)).first()[0]
+    return forest if limit is None else replace(forest, threshold=limit + 1e-9)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 8000) -> IsolationForest | None:
-    """Forest and threshold from about ``rows`` labelled documents, chosen by a hash of
-    their id; None without any. Documents that fail the hard limits take no part."""
+    """Forest grown on about ``rows`` labelled documents, chosen by a hash of their id, with a
+    threshold from all labelled ones; None without any. Documents that fail the hard limits
+    take no part."""
     known = labels.where("quality is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
     share = min(1.0, rows / max(1, known.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003
-    sample = (docs.where(chosen).select("doc_id", rule_statistics(F.col("text")).alias("s"))
-              .join(known.where(chosen), "doc_id").select("doc_id", "quality", "s.*")
-              .where(~fails_limits()).orderBy("doc_id").toPandas())
+
+    def labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
+        return (docs.select("doc_id", rule_statistics(F.col("text")).alias("s"))
+                .join(known, "doc_id").select("doc_id", "quality", "s.*").where(~fails_limits()))
+
+    sample = labelled(docs.where(chosen), known.where(chosen)).orderBy("doc_id").toPandas()
     if not len(sample):
         return None
     x, good = features(sample[list(STATISTICS)].to_numpy()), sample["quality"].to_numpy() == 1
-    return calibrated(grow_forest(x[good] if good.any() else x, x), x, good)
+    return calibrated(grow_forest(x[good] if good.any() else x, x), labelled(docs, known.where("quality = 1")))
 
 
 def fails_limits() -> Column:
@@ -177,12 +187,8 @@ def fails_limits() -> Column:
 def quality_verdicts(docs: DataFrame, forest: IsolationForest | None) -> DataFrame:
     """``doc_id``, statistics, ``base_failed`` (the hard limits), ``anomaly`` (the forest's
     score) and ``kept``: neither failed nor an anomaly."""
-    @F.arrow_udf("double")
-    def anomaly(*counts: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(features(np.column_stack([c.to_numpy() for c in counts]))))
-
     out = docs.select("doc_id", rule_statistics(F.col("text")).alias("s")).select("doc_id", "s.*")
-    score = anomaly(*STATISTICS) if forest else F.lit(0.0)
+    score = anomaly(forest) if forest else F.lit(0.0)
     limit = forest.threshold if forest else 1.0
     return (out.withColumn("base_failed", fails_limits()).withColumn("anomaly", score)
             .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit)))
