@@ -1,9 +1,9 @@
 """Near duplicates: all pairs of texts whose sets of five-word shingles are alike.
 
-An LSH forest finds candidates. Every tree orders the texts by a sequence of MinHash values, so
-texts with a common prefix lie together; the prefix is shortened from its full length until two
-texts at the threshold meet in some tree with the target probability. The texts of each
-prefix are then compared exactly, in blocks of bounded size, by their whole shingle sets.
+MinHash bands find candidates. Each band, here called a tree, has a hash of a few MinHash values,
+the prefix. All prefixes have one length: the longest at which two texts at the threshold
+share one in some tree with the target probability. The texts of each prefix are then
+compared exactly, in blocks of bounded size, by their whole shingle sets.
 
 Texts with equal shingle sets count as one text throughout, and links are counted where they
 are found instead of being written out, so large groups of copies stay cheap.
