@@ -1,8 +1,8 @@
 """Lines that many documents share, kept in one document only.
 
-Hashes of lines are range-partitioned together with their document and sorted by document
-and position, so a line found everywhere spreads over many partitions and each partition
-streams the first occurrence per document. What comes back per document is a compressed
+Hashes of lines are range-partitioned together with their document, so a line found everywhere
+spreads over many partitions, and each partition counts a line once per document. Which lines
+go follows from the number of documents and the largest key. What comes back per document is a compressed
 bitmap of the lines to keep, not its text.
 """
 
