@@ -95,7 +95,7 @@ class Aligner:
             self.learn_together(units[len(units) // 2:])
             return
         none = np.zeros(0, np.int64)
-        ids = (none, none) if wrong else (self.bytes.encode_to_numpy(text).astype(np.int64), pieces)
+        ids = (none, none) if wrong else (self.bytes.encode_to_numpy(text, disallowed_special=()).astype(np.int64), pieces)
         end = [np.cumsum(length[i]) for length, i in zip(self.lengths, ids, strict=True)]
         start = [e - length[i] for e, length, i in zip(end, self.lengths, ids, strict=True)]
         unit_ends = np.cumsum([len(u) if u.isascii() else len(u.encode()) for u in units])
