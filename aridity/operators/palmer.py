@@ -122,7 +122,10 @@ def spell_pass(zs: DataFrame, keys: list[str], order: str = "month", z: str = "z
 
 def rescale_z(zs: DataFrame, pdsi: DataFrame, keys: list[str], order: str = "month") -> DataFrame:
     """Z multiplied by −4/low for negative values and 4/high otherwise, where low and
-    high are the sorted PDSI at positions ⌊0.02n⌋ and ⌊0.98n⌋ of the whole record."""
+    high are the sorted PDSI at positions ⌊0.02n⌋ and ⌊0.98n⌋ of the whole record.
+
+    A side whose percentile does not lie on that side of zero keeps its Z: a record that is
+    never dry says nothing about the scale of dry months, and Z never changes its sign."""
     w = Window.partitionBy(*keys).orderBy("pdsi")
     ranked = (pdsi.filter(F.col("pdsi").isNotNull())
               .withColumn("_i", F.row_number().over(w) - 1)
@@ -131,10 +134,8 @@ def rescale_z(zs: DataFrame, pdsi: DataFrame, keys: list[str], order: str = "mon
         F.max(F.when(F.col("_i") == F.floor(F.col("_n") * SC_LOW), F.col("pdsi"))).alias("_low"),
         F.max(F.when(F.col("_i") == F.floor(F.col("_n") * SC_HIGH), F.col("pdsi"))).alias("_high"))
     j = zs.join(pct, keys, "left")
-    neg = F.when((F.col("_low").isNull()) | (F.col("_low") == 0), F.lit(1.0)) \
-        .otherwise(F.lit(-4.0) / F.col("_low"))
-    pos = F.when((F.col("_high").isNull()) | (F.col("_high") == 0), F.lit(1.0)) \
-        .otherwise(F.lit(4.0) / F.col("_high"))
+    neg = F.when(F.col("_low") < 0, F.lit(-4.0) / F.col("_low")).otherwise(F.lit(1.0))
+    pos = F.when(F.col("_high") > 0, F.lit(4.0) / F.col("_high")).otherwise(F.lit(1.0))
     return j.withColumn("z", F.when(F.col("z") < 0, F.col("z") * neg)
                         .otherwise(F.col("z") * pos)).drop("_low", "_high")
 

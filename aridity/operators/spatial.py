@@ -103,10 +103,10 @@ def rasterize_zones(cells: DataFrame, zones: DataFrame, keys: list[str], px: str
 
 def clip_to_zones(cells: DataFrame, zones: DataFrame, key: str, px: str = "lon",
                   py: str = "lat") -> DataFrame:
-    """Cells whose centre lies in some zone or on its border, once each."""
+    """Cells whose centre lies in some zone or on its border, once each. A cell recorded at several
+    centres is kept only at those inside."""
     pts = cells.select(key, py, px).distinct()
-    inside = points_in_zones(pts, zones, px, py, "closed")
-    return pts.join(inside.select(key).distinct(), key, "left_semi")
+    return points_in_zones(pts, zones, px, py, "closed").select(key, py, px).distinct()
 
 
 # --------------------------------------------------------------------------- polygons

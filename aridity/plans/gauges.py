@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aridity.functions.calendar import date_of_slot
-from aridity.operators import clean, indices, pet, spatial
+from aridity.functions.calendar import date_of_slot, utc_date
+from aridity.operators import clean, indices, network, pet, spatial, validity
 from aridity.operators import timeaxis as ta
 from aridity.plans.common import daily, level2_zones, readings, table
 from aridity.session import cut_lineage
@@ -113,3 +113,25 @@ def point_in_zone(spark: SparkSession, root: str) -> DataFrame:
     """Each station and the level-2 zone that strictly contains it."""
     stations = table(spark, root, "stations", ["station_id", "lon", "lat"])
     return spatial.point_in_zone(stations, level2_zones(spark, root), "station_id")
+
+
+def station_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When each station stopped reporting, and which are silent now."""
+    days = readings(spark, root).select("station_id", utc_date(F.col("obs_time")).alias("day")).distinct()
+    return network.station_outages(days)
+
+
+def station_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Whether and when the rain record of each station shifts."""
+    return network.series_breaks(network.rain_departures(gauge_monthly(spark, root)), "station_id", "month", "x")
+
+
+def forecast_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """The seasonal forecasts in force at each gauge on each day, one per lead, with the day's rain."""
+    forecast = table(spark, root, "forecast_grid")
+    ix, iy = spatial.lattice_cell(F.col("lon"), F.col("lat"))
+    stations = spatial.with_lattice(table(spark, root, "stations", ["station_id", "lon", "lat"]), forecast)
+    days = daily(spark, root).select("station_id", "day", "precip_mm").join(
+        stations.select("station_id", ix.alias("ix"), iy.alias("iy")), "station_id")
+    return validity.forecast_in_force(days, validity.validity_periods(forecast)).select(
+        "station_id", "day", "lead", "precip_mm", "issue", *validity.PROBABILITIES)

@@ -67,8 +67,8 @@ def clip_to_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid_labels(spark: SparkSession, root: str) -> DataFrame:
-    cells = table(spark, root, "grid_monthly", ["cell_id", "lat", "lon"]).distinct()
-    return spatial.rasterize_zones(cells, level2_zones(spark, root), ["cell_id"])
+    """The level-2 zone of each monthly grid cell, by its centre in its newest month."""
+    return spatial.rasterize_zones(cell_places(spark, root), level2_zones(spark, root), ["cell_id"])
 
 
 def zonal_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -277,7 +277,7 @@ def spi_trigger_history(spark: SparkSession, root: str) -> DataFrame:
     """The SPI trigger in every month of the observed record, and how often it fires in each
     calendar month."""
     spi = I.gamma_index(precip_sums(spark, root), ["cell_id"]).filter(F.col("x").isNotNull())
-    labels = spatial.rasterize_zones(cell_places(spark, root), level2_zones(spark, root), ["cell_id"])
+    labels = grid_labels(spark, root)
     sizes = labels.groupBy("place_code").agg(F.count(F.lit(1)).alias("n_cells"))
     dry = F.count_if(F.coalesce(F.col("spi") < SPI_CELL_THRESHOLD, F.lit(False)))
     zones = (spi.select("cell_id", "month", "spi").join(labels, "cell_id")

@@ -44,16 +44,14 @@ def latest_issue(catalog: DataFrame, first_as_of: str, last_as_of: str) -> DataF
                       F.datediff("as_of", "issue").alias("age_days"))
 
 
-_HREF = r"""href\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+# An attribute called exactly href, in any case, with a quoted value.
+_HREF = r"""(?i)\shref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 
 
 def link_catalog(pages: DataFrame, pattern: str = r"https?://") -> DataFrame:
     """Distinct first matching link per page, with the smallest page that has it first."""
-    both = F.regexp_extract_all(F.col("html"), F.lit(_HREF), 0)
-    links = pages.select("page_id", F.posexplode(both).alias("pos", "attr"))
-    value = F.coalesce(
-        F.nullif(F.regexp_extract("attr", _HREF, 1), F.lit("")),
-        F.regexp_extract("attr", _HREF, 2))
-    links = links.withColumn("link", value).filter(F.col("link").rlike(pattern))
-    first = links.groupBy("page_id").agg(F.min_by("link", "pos").alias("link"))
-    return first.groupBy("link").agg(F.min("page_id").alias("first_page"))
+    found = [F.regexp_extract_all(F.col("html"), F.lit(_HREF), F.lit(group)) for group in (1, 2)]
+    links = F.zip_with(*found, lambda double, single: F.concat(double, single))  # one of them is empty
+    first = F.get(F.filter(links, lambda link: link.rlike(pattern)), F.lit(0))
+    return (pages.select("page_id", first.alias("link")).filter("link is not null")
+            .groupBy("link").agg(F.min("page_id").alias("first_page")))

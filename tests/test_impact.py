@@ -112,8 +112,28 @@ def test_streaming_outlook_restart_and_reissue(spark, scratch, outlook):
     assert final.exceptAll(outlook).count() == 0 and outlook.exceptAll(final).count() == 0
 
 
-def test_streaming_outlook_publishes_nothing_before_all_files_are_archived(
-        spark, scratch, outlook, monkeypatch):
+def test_streaming_outlook_publishes_whole_issues_once(spark, scratch, outlook, monkeypatch):
+    fc = spark.read.parquet(os.path.join(ROOT, "forecast_grid.parquet"))
+    newest = F.col("issue") == fc.agg(F.max("issue")).scalar()
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    published = []
+    monkeypatch.setattr(streaming, "outlook_for", lambda spark, rows, root, real=streaming.outlook_for: (
+        published.append({r.issue for r in rows.select("issue").distinct().collect()}), real(spark, rows, root))[1])
+
+    fc.filter(~newest | (F.col("lead") < 3)).write.parquet(f"{landing}/a")    # half of the newest issue
+    for _ in range(2):                                                        # it waits over a restart too
+        incremental_outlook(spark, f"{landing}/*", ROOT, work)
+        held = outlook.join(read_outlook(spark, work).select("issue").distinct(), "issue", "left_anti")
+        assert [r.issue for r in held.select("issue").distinct().collect()] == [fc.agg(F.max("issue")).first()[0]]
+    fc.filter(newest & (F.col("lead") >= 3)).write.parquet(f"{landing}/b")
+    for _ in range(2):
+        incremental_outlook(spark, f"{landing}/*", ROOT, work)
+    final = read_outlook(spark, work)
+    assert final.exceptAll(outlook).count() == 0 and outlook.exceptAll(final).count() == 0
+    assert len(published) == 2 and len(published[1]) == 1 and not published[0] & published[1]
+
+
+def test_streaming_outlook_resumes_after_a_stop_before_publishing(spark, scratch, outlook, monkeypatch):
     fc = spark.read.parquet(os.path.join(ROOT, "forecast_grid.parquet"))
     landing, work = f"{scratch}/landing", f"{scratch}/work"
     fc.repartition(3).write.parquet(landing)              # every issue split over three batches

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from aridity.plans import (climate, forecasts, foodsecurity, gauges, impact, palmer,
+from aridity.plans import (climate, forecasts, foodsecurity, gauges, impact, palmer, rainfall,
                            reference_sql, reference_sql_names, store)
 from tests.conftest import table_dir
 from tests.reference import assert_same, duckdb_views
 
-MODULES = [climate, forecasts, foodsecurity, gauges, impact, palmer, store]
+MODULES = [climate, forecasts, foodsecurity, gauges, impact, palmer, rainfall, store]
 
 
 def job(name: str):

@@ -3,13 +3,17 @@ units."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from aridity.functions.codes import mask_values, normalize_units
 from aridity.plans import forecasts
+from aridity.sources import catalog, cpt
 from aridity.sources.raster import GridSpec, grid_scan
 from aridity.sources.tables import table_scan
+from aridity.sources.zones import zone_scan_rejects
 from tests.conftest import table_dir
 
 ROOT = table_dir("sf0.01")
@@ -64,3 +68,53 @@ def test_normalize_units(spark):
     bad = spark.createDataFrame([(1.0, "cm")], "v double, u string")
     with pytest.raises(Exception, match="unknown precip unit"):
         bad.select(normalize_units(F.col("v"), "precip", F.col("u"))).collect()
+
+
+def delivery(*headers: str, value: int = 40) -> str:
+    """A made-up forecast text with one block of one cell per header."""
+    return "xmlns:cpt=http://example.invalid/\ncpt:nfields=3\n" + "".join(
+        f"{h}\n 35.5\n 4.5 {value + i}\n" for i, h in enumerate(headers)) + " " * 60
+
+
+@pytest.fixture()
+def files(spark):
+    first = "cpt:field=p, cpt:C=1, cpt:clim_prob=0.33{}, cpt:nrow=1, cpt:ncol=1, cpt:units=%, cpt:missing=-1"
+    bodies = {
+        "own_Mar-May_Feb2022_r1.tsv": (delivery(first.format(", cpt:T=2022-03"), "cpt:C=2, cpt:clim_prob=0.34"), 1),
+        "late_Mar-May_Feb2022_r1.tsv": (delivery(first.format(""), "cpt:C=2, cpt:T=2023-06", value=50), 2),
+        "none_Jan-Mar_Nov2022_r1.tsv": (delivery(first.format(""), value=60), 3),
+        "again_Mar-May_Feb2022_r1.tsv": (delivery(first.format(", cpt:T=2022-03"), value=70), 4),
+        "twice_Mar-May_Feb2022_r1.tsv": (delivery(first.format(", cpt:C=3"), value=80), 5),
+    }
+    return spark.createDataFrame([(n, dt.datetime(2023, 1, day), len(b), b) for n, (b, day) in bodies.items()],
+                                 "file_name string, received_at timestamp, size_bytes long, body string")
+
+
+def test_dates_of_forecast_texts(files):
+    """Own or inherited date, one from a later block, one from the file name, and the later file wins."""
+    found = {(str(r.t), r.category): (r.value, r.file_name.split("_")[0]) for r in cpt.cpt_series_scan(files).collect()}
+    assert found == {("2022-03-01", 1): (70.0, "again"), ("2022-03-01", 2): (41.0, "own"),
+                     ("2023-06-01", 1): (50.0, "late"), ("2023-06-01", 2): (51.0, "late"),
+                     ("2023-01-01", 1): (60.0, "none")}
+
+
+def test_a_tag_named_twice_rejects_its_block(files):
+    assert [(r.file_name.split("_")[0], r.reason) for r in cpt.cpt_rejects(files).collect()] == [("twice", "malformed_block")]
+
+
+def test_only_true_links_count(spark):
+    pages = [(1, "<a data-href='https://no.invalid/1' HREF = \"https://a.invalid/x\">"),
+             (2, "<a\nhref='/local'><a href='https://a.invalid/x'><a href='https://b.invalid'>"),
+             (3, "<a xhref='https://c.invalid'>"), (4, None), (5, "<a href=''> <a href='see http://d.invalid'>")]
+    found = catalog.link_catalog(spark.createDataFrame(pages, "page_id long, html string")).collect()
+    assert {tuple(r) for r in found} == {("https://a.invalid/x", 1), ("see http://d.invalid", 5)}
+
+
+def test_zones_without_a_usable_outline(spark):
+    """Made-up zones: null, no JSON, a point, an open ring too short to hold an area, and a good one."""
+    outlines = [None, "{", '{"type":"Point","coordinates":[1,2]}', '{"type":"Polygon","coordinates":[[[0,0],[1,1],[0,0]]]}',
+                '{"type":"Polygon","coordinates":[[[0,0],[1,0],[1,1],[0,0]]]}']
+    zones = spark.createDataFrame([(f"Z{i}", "P", "n", 2, "XXX", g) for i, g in enumerate(outlines)],
+                                  "place_code string, parent_code string, name string, admin_level int, country string, geometry string")
+    assert {r.place_code: r.reason for r in zone_scan_rejects(zones).collect()} == {
+        "Z0": "no_geometry", "Z1": "unparsable_geometry", "Z2": "unparsable_geometry", "Z3": "unparsable_geometry"}
