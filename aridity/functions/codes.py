@@ -19,27 +19,23 @@ def unit_key(col: Column) -> Column:
     return F.lower(F.trim(col))
 
 
-def null_sentinel(col: Column, sentinel: float = MISSING_SENTINEL) -> Column:
-    """NULL for the sentinel and for NaN; other values unchanged."""
-    return F.when(F.isnan(col) | (col == F.lit(sentinel)), F.lit(None).cast("double")) \
-        .otherwise(col)
+def _converted(value: Column, kind: str, unit: Column) -> Column:
+    """Value in mm (``precip``) or °C (``temp``); every unit not named here counts as those."""
+    key = unit_key(unit)
+    if kind == "precip":
+        return F.when(key.isin(*PRECIP_UNITS_INCH), value * F.lit(25.4)).otherwise(value)
+    return (F.when(key.isin(*TEMP_UNITS_F), (value - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0))
+            .when(key.isin(*TEMP_UNITS_K), value - F.lit(273.15)).otherwise(value))
 
 
 def precip_to_mm(value: Column, unit: Column) -> Column:
     """Millimetres from a reading in mm or inches; sentinel and negatives become NULL."""
-    v = null_sentinel(value)
-    key = unit_key(unit)
-    mm = F.when(key.isin(*PRECIP_UNITS_INCH), v * F.lit(25.4)).otherwise(v)
-    return F.when(mm < 0, F.lit(None).cast("double")).otherwise(mm)
+    return mask_values(_converted(mask_values(value), "precip", unit), ">=", 0.0, ())
 
 
 def temp_to_celsius(value: Column, unit: Column) -> Column:
     """Degrees Celsius from °C, °F or K; the sentinel becomes NULL."""
-    v = null_sentinel(value)
-    key = unit_key(unit)
-    return (F.when(key.isin(*TEMP_UNITS_F), (v - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0))
-            .when(key.isin(*TEMP_UNITS_K), v - F.lit(273.15))
-            .otherwise(v))
+    return _converted(mask_values(value), "temp", unit)
 
 
 def valid_precip_unit(unit: Column) -> Column:
@@ -80,7 +76,9 @@ def mask_values(col: Column, op: str | None = None, threshold: float | None = No
     ``op`` is one of ``<``, ``<=``, ``>``, ``>=`` (the comparison a value must pass) or
     None for sentinels only. True zeros are values, not missing.
     """
-    bad = F.isnan(col) | col.isin(*[F.lit(float(s)) for s in sentinels])
+    bad = F.isnan(col)
+    if sentinels:
+        bad = bad | col.isin(*[F.lit(float(s)) for s in sentinels])
     if op is not None:
         passes = {"<": col < threshold, "<=": col <= threshold, ">": col > threshold,
                   ">=": col >= threshold}[op]
@@ -95,15 +93,8 @@ def normalize_units(col: Column, kind: str, unit: Column) -> Column:
     stops the query with an error naming it (use the quarantine path of the gauge ingest
     to keep such rows out instead).
     """
-    key = unit_key(unit)
-    if kind == "precip":
-        known = key.isin(*(PRECIP_UNITS_MM + PRECIP_UNITS_INCH))
-        value = F.when(key.isin(*PRECIP_UNITS_INCH), col * F.lit(25.4)).otherwise(col)
-    elif kind == "temp":
-        known = key.isin(*(TEMP_UNITS_C + TEMP_UNITS_F + TEMP_UNITS_K))
-        value = (F.when(key.isin(*TEMP_UNITS_F), (col - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0))
-                 .when(key.isin(*TEMP_UNITS_K), col - F.lit(273.15)).otherwise(col))
-    else:
+    known = {"precip": valid_precip_unit, "temp": valid_temp_unit}.get(kind)
+    if not known:
         raise ValueError(f"unknown quantity {kind!r}")
-    return F.when(F.coalesce(known, F.lit(False)), value).otherwise(
+    return F.when(known(unit), _converted(col, kind, unit)).otherwise(
         F.raise_error(F.concat(F.lit(f"unknown {kind} unit: "), F.coalesce(unit, F.lit("NULL")))))

@@ -124,9 +124,9 @@ def grid_current(grid: DataFrame, payload: list[str] | None = None) -> DataFrame
     cur = latest_by(grid, ["cell_id", "month"], ["version", "loaded_at"], keep)
     clean_cols = {
         "lat": F.col("lat"), "lon": F.col("lon"),
-        "precip": codes.null_sentinel(F.col("precip")),
-        "temp": codes.null_sentinel(F.col("temp")),
-        "pet": codes.null_sentinel(F.col("pet")),
+        "precip": codes.mask_values(F.col("precip")),
+        "temp": codes.mask_values(F.col("temp")),
+        "pet": codes.mask_values(F.col("pet")),
         "awc_in": F.when(F.isnan("awc_in"), None).otherwise(F.col("awc_in")),
     }
     out = [c for c in GRID_CURRENT_COLUMNS if c in keep or c in ("cell_id", "month", "version",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aridity.functions.calendar import utc_date
-from aridity.functions.codes import null_sentinel
+from aridity.functions.codes import mask_values
 
 #: Size of a quantile summary. Ranks are then off by well under one percent.
 SKETCH_SIZE = 800
@@ -23,7 +23,7 @@ def grid_changes(grid: DataFrame) -> DataFrame:
     days = grid.groupBy("cell_id", "month", utc_date(F.col("loaded_at")).alias("load_day")).agg(best)
     order = Window.partitionBy("cell_id", "month").orderBy("load_day")
     states = days.select("load_day", "cell_id", "month", F.row_number().over(order).alias("_n"),
-                         null_sentinel(F.max("_best").over(order).getField("precip")).alias("new_precip"))
+                         mask_values(F.max("_best").over(order).getField("precip")).alias("new_precip"))
     states = states.withColumn("old_precip", F.lag("new_precip").over(order))
     return (states.filter((F.col("_n") == 1) | ~F.col("new_precip").eqNullSafe(F.col("old_precip")))
             .select("load_day", "cell_id", "month",

@@ -1,53 +1,35 @@
-"""Raster rows ⇄ lattice cells.
+"""Raster rows to lattice cells.
 
-A raster band arrives as one row per lattice row with an array of values (as exported by
-the grid export job, or as decoded from a delivered raster). :func:`grid_scan` turns it
-into one row per cell with the cell's centre coordinates; rows may run north-first or
-south-first. Each row explodes independently, so rasters of any size spread over tasks.
+A raster band arrives as one row per lattice row with an array of values, as the grid export writes
+it or as decoded from a delivered raster. :func:`grid_scan` turns it into one row per cell with the
+cell's centre. Each row explodes on its own, so rasters of any size spread over tasks.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True)
-class GridSpec:
-    """A regular lon/lat lattice: centre of cell (0, 0) and spacing (degrees)."""
-
-    x0: float
-    y0: float
-    dx: float
-    dy: float
-    nx: int
-    ny: int
+#: Where a raster lies: lattice place and centre of the first cell of row 0, and cell size in degrees.
+PLACEMENT = ("ix0", "iy0", "lon0", "lat0", "dx", "dy")
 
 
-def grid_scan(rows: DataFrame, spec: GridSpec, variables: list[str],
-              keys: list[str] | None = None, north_up: bool = True,
-              band: str = "band", row: str = "row", values: str = "values",
-              x_offset: str | None = None) -> DataFrame:
-    """Rows ``(keys…, band, row, values array)`` → cells ``(keys…, ix, iy, lon, lat,
-    one column per band)``.
+def grid_scan(rows: DataFrame, bands: list[str], keys: list[str], north_up: bool = True) -> DataFrame:
+    """Rows (``keys``, ``band``, ``row``, ``values``, PLACEMENT) to cells (``keys``, ``ix``, ``iy``,
+    ``lon``, ``lat`` and one column per band).
 
-    ``row`` 0 is the northern edge when ``north_up`` (else the southern); ``values`` runs
-    west to east. ``x_offset`` names an optional column with the first ix of each row.
-    ``variables`` are the band names to keep; naming them keeps the pivot free of a
-    pass over the data to discover them.
+    ``values`` runs from west to east, and rows from north to south, or from south to north where
+    ``north_up`` is false. Cells that are NULL in all bands have no row. ``bands`` names the bands to
+    keep, which saves a pass over the data to find them.
     """
-    keys = keys or []
-    src = rows.filter(F.col(band).isin(*variables))
-    iy = (F.lit(spec.ny - 1) - F.col(row)) if north_up else F.col(row)
-    first = F.col(x_offset) if x_offset else F.lit(0)
-    cells = src.select(*keys, F.col(band).alias("_band"), iy.cast("int").alias("iy"),
-                       first.alias("_x0"), F.posexplode(values).alias("_k", "_v"))
-    cells = cells.select(*keys, (F.col("_x0") + F.col("_k")).cast("int").alias("ix"), "iy",
-                         "_band", "_v")
-    wide = cells.groupBy(*keys, "ix", "iy").pivot("_band", variables).agg(F.first("_v"))
-    return wide.select(*keys, "ix", "iy",
-                       (F.lit(spec.x0) + F.col("ix") * F.lit(spec.dx)).alias("lon"),
-                       (F.lit(spec.y0) + F.col("iy") * F.lit(spec.dy)).alias("lat"),
-                       *variables)
+    up = F.lit(-1 if north_up else 1) * F.col("row")
+    cells = rows.filter(F.col("band").isin(bands)).select(
+        *keys, "band", *PLACEMENT, up.alias("_up"), F.posexplode("values").alias("_right", "_value"))
+    cells = cells.filter("_value is not null").select(
+        *keys, (F.col("ix0") + F.col("_right")).cast("int").alias("ix"), (F.col("iy0") + F.col("_up")).cast("int").alias("iy"),
+        (F.col("lon0") + F.col("_right") * F.col("dx")).alias("lon"),
+        (F.col("lat0") + F.col("_up") * F.col("dy")).alias("lat"), "band", "_value")
+    # All bands of a cell have the same centre, up to the rounding of their own placements.
+    centre = [F.min(c).alias(c) for c in ("lon", "lat")]
+    return cells.groupBy(*keys, "ix", "iy").agg(
+        *centre, *[F.max(F.when(F.col("band") == b, F.col("_value"))).alias(b) for b in bands])

@@ -9,36 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from aridity.functions.codes import mask_values, normalize_units
-from aridity.plans import forecasts
 from aridity.sources import catalog, cpt
-from aridity.sources.raster import GridSpec, grid_scan
+from aridity.sources.raster import grid_scan
 from aridity.sources.tables import table_scan
 from aridity.sources.zones import zone_scan_rejects
-from tests.conftest import table_dir
-
-ROOT = table_dir("sf0.01")
-
-
-def test_grid_scan_inverts_grid_export(spark):
-    fc = forecasts.forecast_current(spark, ROOT)
-    first = fc.select("issue", "lead").orderBy("issue", "lead").first()
-    one = fc.filter((F.col("issue") == first.issue) & (F.col("lead") == first.lead))
-    ext = one.agg(F.min("ix"), F.max("ix"), F.min("iy"), F.max("iy"),
-                  F.min("lon"), F.min("lat"), F.max("lon"), F.max("lat")).first()
-    ix0, ix1, iy0, iy1, lon0, lat0, lon1, lat1 = ext
-    spec = GridSpec(lon0, lat0, (lon1 - lon0) / max(ix1 - ix0, 1), (lat1 - lat0) / max(iy1 - iy0, 1),
-                    ix1 - ix0 + 1, iy1 - iy0 + 1)
-    rows = forecasts.grid_export(spark, ROOT).filter(
-        (F.col("issue") == first.issue) & (F.col("lead") == first.lead))
-    cells = grid_scan(rows, spec, ["below", "prec"])
-    got = {(r.ix + ix0, r.iy + iy0, r.below, r.prec) for r in cells.collect()
-           if r.below is not None or r.prec is not None}
-    want = {(r.ix, r.iy, r.below, r.prec) for r in one.collect()
-            if r.below is not None or r.prec is not None}
-    assert got == want
-    lonlat = {(r.ix + ix0, round(r.lon, 6), round(r.lat, 6)) for r in cells.collect()}
-    assert {(r.ix, round(r.lon, 6), round(r.lat, 6)) for r in one.collect()} <= {
-        (ix, lo, la) for ix, lo, la in lonlat}
+
+@pytest.mark.parametrize("north_up", [True, False])
+def test_raster_rows_become_cells(spark, north_up):
+    """A made-up raster of three by two cells in two bands, stored from either side."""
+    bands = {"p": [[1.0, None, 3.0], [4.0, 5.0, None]], "q": [[0.0, None, None], [None, 7.0, None]]}
+    first = (10, 21, 30.0, 5.0, 0.5, 0.25) if north_up else (10, 20, 30.0, 4.75, 0.5, 0.25)
+    rows = [("k", b, i if north_up else 1 - i, v, *first) for b, band in bands.items() for i, v in enumerate(band)]
+    df = spark.createDataFrame(rows, "key string, band string, row int, values array<double>, ix0 int, iy0 int, "
+                                     "lon0 double, lat0 double, dx double, dy double")
+    found = {tuple(r) for r in grid_scan(df, ["p", "q"], ["key"], north_up).collect()}
+    assert found == {("k", 10, 21, 30.0, 5.0, 1.0, 0.0), ("k", 12, 21, 31.0, 5.0, 3.0, None),
+                     ("k", 10, 20, 30.0, 4.75, 4.0, None), ("k", 11, 20, 30.5, 4.75, 5.0, 7.0)}
 
 
 def test_table_scan_semicolon_csv(spark, scratch):
