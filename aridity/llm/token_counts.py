@@ -1,10 +1,10 @@
 """Token counts of texts of any length, by overlapping chunks.
 
-A huge text is encoded in chunks that overlap. Two neighbours are spliced where both have a
-token boundary between a character that is not white space and one that is: the split
-pattern never reaches over such a place, so both sides are encoded alike whatever surrounds
-them. If the overlap has no such place, it is doubled until one appears or the chunks have
-grown into one.
+A huge text is encoded in chunks that overlap. Two neighbours are spliced at a place in the overlap
+where both have a token boundary and the text goes over from one kind of character to another: the
+split pattern never reaches over such a place, so both sides are encoded alike whatever surrounds
+them. Where an overlap has none, the first chunk grows until it holds one, to twice its length at
+least, so that the work stays in proportion to the text.
 """
 
 from __future__ import annotations
@@ -13,12 +13,17 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aridity.llm.bpe import PIECES, byte_letters, vocabulary_source
-from aridity.llm.common import SPACES, documents, kept
+from aridity.llm.common import documents, kept
+
+#: Between a word, number or run of signs and another kind of character. An apostrophe may belong to
+#: the letters after it.
+STABLE = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=[^\s\p{L}])|(?<=\p{N})(?=[^\s\p{N}])|(?<=[^\s\p{L}\p{N}'])(?=[\p{L}\p{N}])")
 
 
 def encoding(source: str) -> tiktoken.Encoding:
@@ -45,41 +50,36 @@ def _ends(coder: tiktoken.Encoding, tokens: list[int], start: int) -> np.ndarray
 def count_tokens(text: str, coder: tiktoken.Encoding, chunk: int = 16384, overlap: int = 128) -> int:
     """Tokens of a whole text, encoded ``chunk`` characters at a time."""
     encode = lambda part: coder.encode(part, allowed_special="all", disallowed_special=())
-    if len(text) <= chunk:
-        return len(encode(text))
     total, start, end = 0, 0, chunk  # text[start:] is still to be counted, from a splice on
-    tokens = encode(text[start:end])
+    tokens = encode(text[:end])
     while end < len(text):
-        shared = overlap
-        while True:
-            begin = max(start, end - shared)
-            following = encode(text[begin:end + chunk])
-            if begin == start:
-                break  # the chunks have grown into one
-            if place := _splice(text, coder, tokens, following, start, begin, end):
-                at, left, right = place
-                total, start, following = total + left, at, following[right:]
-                break
-            shared *= 2
-        tokens, end = following, end + chunk
+        begin = max(start, end - overlap)
+        following = encode(text[begin:end + chunk])
+        if place := _splice(text, coder, tokens, following, start, begin, end):
+            start, left, right = place
+            total, tokens, end = total + left, following[right:], end + chunk
+        else:
+            ahead = STABLE.search(text, end)
+            end = max(2 * end - start, ahead.end() + overlap // 2 if ahead else len(text))
+            tokens = encode(text[start:end])
     return total + len(tokens)
 
 
 def _splice(text: str, coder: tiktoken.Encoding, tokens: list[int], following: list[int],
             start: int, begin: int, end: int) -> tuple[int, int, int] | None:
-    """A stable boundary that both chunks have: its character, the tokens of the first
+    """The last stable boundary that both chunks have: its character, the tokens of the first
     chunk before it, and those of the second."""
+    places = [m.start() for m in STABLE.finditer(text, begin, end) if m.start() > begin]
     origin = len(text[start:begin].encode())
     # Only the tail of the first chunk can reach into the overlap: a token has a byte at least.
     tail = max(0, len(tokens) - len(text[begin:end].encode()))
     rest = len(text[start:end].encode()) - sum(map(len, coder.decode_tokens_bytes(tokens[tail:])))
     left, right = _ends(coder, tokens[tail:], rest), _ends(coder, following, origin)
-    for i in range(end - 1, begin, -1):
-        if text[i] in SPACES and not text[i - 1].isspace():
-            byte = origin + len(text[begin:i].encode())
-            a, b = np.searchsorted(left, byte), np.searchsorted(right, byte)
-            if a < len(left) and b < len(right) and left[a] == byte == right[b]:
-                return i, tail + int(a) + 1, int(b) + 1
+    for i in reversed(places):
+        byte = origin + len(text[begin:i].encode())
+        a, b = np.searchsorted(left, byte), np.searchsorted(right, byte)
+        if a < len(left) and b < len(right) and left[a] == byte == right[b]:
+            return i, tail + int(a) + 1, int(b) + 1
     return None
 
 
