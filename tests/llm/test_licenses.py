@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from aridity.llm.licenses import TEMPLATES, Matcher
+from aridity.llm.licenses import TEMPLATES, Matcher, apart, bigrams
 
 GPL = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
@@ -40,6 +42,7 @@ def test_every_repetition_counts():
 @pytest.mark.parametrize("name", TEMPLATES)
 def test_every_template_is_closest_to_itself(name):
     for text in TEMPLATES[name]:
+        text = text.replace("{", "").replace("}", "")
         assert [n for n, _ in found(f"Copyright 2021 Jane Doe. {text} See the file for details.")] == [name]
 
 
@@ -66,3 +69,41 @@ GNU = ("This {} is free software; you can redistribute it and/or modify it under
 ])
 def test_similar_licences_are_told_apart(text, name):
     assert [n for n, _ in found(text)] == [name]
+
+
+CC = "This work is licensed under a Creative Commons {} License."
+
+
+@pytest.mark.parametrize(("text", "name"), [
+    (CC.format("Attribution-NoDerivatives 4.0 International"), "CC-BY-ND-4.0"),
+    (CC.format("Attribution-NonCommercial-ShareAlike 4.0 International"), "CC-BY-NC-SA-4.0"),
+    (CC.format("Attribution-NonCommercial-NoDerivatives 4.0 International"), "CC-BY-NC-ND-4.0"),
+    (CC.format("Attribution 3.0 Unported"), "CC-BY-3.0"),
+    (CC.format("Attribution 2.5 Generic"), None),
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"), ("Licensed under CC BY 2.0.", None),
+    ("The text is licensed under CC0 1.0.", "CC0-1.0"),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+     "which accompanies this distribution, and is available at http://example.invalid", "EPL-1.0"),
+    ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+    ("Licensed under the Mozilla Public License, version 1.0.", None),
+])
+def test_variants_and_versions_are_never_mixed_up(text, name):
+    assert [n for n, _ in found(text)] == ([name] if name else [])
+
+
+def test_equals_a_search_over_all_runs():
+    """Every run of words against every template, on made-up mixtures of notices and other words."""
+    rng, matcher = random.Random(5), Matcher(TEMPLATES, 0.8)
+    short = [t.replace("{", "").replace("}", "") for texts in TEMPLATES.values() for t in texts if len(t) < 90]
+    for _ in range(60):
+        words = " ".join(rng.choice(short) for _ in range(2)).split()
+        for _ in range(rng.randrange(4)):
+            words.insert(rng.randrange(len(words)), rng.choice(["the", "license", "4.0", "nc", "and"]))
+        text = " ".join(words)
+        pairs, matches = bigrams(matcher.word.findall(text.lower())), []
+        for name, _, own, needed in matcher.templates:
+            runs = [(2 * len(own & run) / (len(own) + len(run)), name, i, j) for i in range(len(pairs))
+                    for j in range(i + 1, len(pairs) + 1) if needed <= (run := set(pairs[i:j]))]
+            matches += apart([r for r in runs if r[0] >= 0.8])
+        want = [(name, pytest.approx(score)) for score, name, _, _ in apart(matches)]
+        assert [(s["license"], s["score"]) for s in matcher.spans(text)] == want
