@@ -1,9 +1,10 @@
 """Lines that many documents share, kept in one document only.
 
-Hashes of lines are range-partitioned together with their document, so a line found everywhere
-spreads over many partitions, and each partition counts a line once per document. Which lines
-go follows from the number of documents and the largest key. What comes back per document is a compressed
-bitmap of the lines to keep, not its text.
+Hashes of lines are range-partitioned and sorted by document, the largest first, and position. Read
+in this order, the first occurrence of a line is the one that stays, and the documents are counted as
+they change. Documents are dealt into shares, so that a line found everywhere spreads over many
+partitions; the firsts of its shares, a handful, then decide for the whole corpus. What comes back
+per document is a compressed bitmap of the lines to keep, not its text.
 """
 
 from __future__ import annotations
@@ -11,10 +12,13 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aridity.llm.common import SPACES, documents
+from aridity.llm.common import SPACES, documents, stored
+
+#: Shares into which the documents of a line are dealt.
+SHARES = 64
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -37,20 +41,25 @@ def keep_bitmaps(docs: DataFrame, key: str = "doc_id", text: str = "text",
     hold stay only in the document with the largest key, there wherever they occur. Rows
     with equal keys are one document; rows with a null key lose nothing and do not count.
     """
-    found = (docs.where(F.col(key).isNotNull())
+    lines = (docs.where(F.col(key).isNotNull())
              .select(F.col(key).alias("doc"), F.posexplode(lines_of(F.col(text))).alias("line", "content"))
              .withColumn("content", F.trim("content", F.lit(SPACES)))
              .where(F.char_length("content") >= shortest)
-             .withColumn("content", F.translate("content", string.ascii_uppercase, string.ascii_lowercase))
-             .select(F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"),
-                     "doc", "line"))
-    firsts = (found.repartitionByRange("h1", "h2", "doc")
-              .sortWithinPartitions("h1", "h2", "doc", "line")
-              .groupBy("h1", "h2", "doc").agg(F.first("line").alias("line")))
-    shared = (firsts.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc").alias("keeper"))
-              .where(F.col("n_docs") >= fewest).drop("n_docs"))
+             .withColumn("content", F.translate("content", string.ascii_uppercase, string.ascii_lowercase)))
+    # Stored, as the ranges are found by a pass of their own and the texts should be split once.
+    hashes = stored(lines.select(F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"),
+                                 F.pmod(F.xxhash64("doc"), F.lit(SHARES)).alias("share"), "doc", "line"))
+    place = ["h1", "h2", "share"]
+    stream = Window.partitionBy(*place).orderBy(F.desc("doc"), "line")
+    in_order = hashes.repartitionByRange(*place).select(*place, "doc", F.lag("doc").over(stream).alias("before"))
+    firsts = in_order.groupBy(*place).agg(
+        F.max(F.when(F.col("before").isNull(), F.col("doc"))).alias("doc"),
+        F.count_if(~F.col("before").eqNullSafe(F.col("doc"))).alias("n_docs"))
+    shared = (firsts.groupBy("h1", "h2").agg(F.sum("n_docs").alias("n_docs"), F.max("doc").alias("keeper"))
+              .where(F.col("n_docs") >= fewest)
+              .select("h1", "h2", "keeper", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)).cast("array<bigint>")).alias("share")))
     one = F.lit(1).cast("long")
-    return (found.join(shared, ["h1", "h2"]).where("doc <> keeper")
+    return (hashes.join(shared, place).where("doc <> keeper")
             .groupBy("doc", F.expr("line div 64").cast("int").alias("word"))
             .agg(F.bit_or(F.call_function("shiftleft", one, F.col("line") % 64)).alias("lost"))
             .groupBy("doc")
