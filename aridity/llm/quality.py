@@ -169,8 +169,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 8000) -> Isolati
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003
 
     def labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
-        return (docs.select("doc_id", rule_statistics(F.col("text")).alias("s"))
-                .join(known, "doc_id").select("doc_id", "quality", "s.*").where(~fails_limits()))
+        return (docs.select("doc_id", "text").join(known, "doc_id")
+                .select("doc_id", "quality", rule_statistics(F.col("text")).alias("s"))
+                .select("doc_id", "quality", "s.*").where(~fails_limits()))
 
     sample = labelled(docs.where(chosen), known.where(chosen)).orderBy("doc_id").toPandas()
     if not len(sample):
