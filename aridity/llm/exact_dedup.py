@@ -23,6 +23,8 @@ from aridity.llm.common import documents
 
 #: hash of the text, id that stays, copies so far, text
 Record = tuple[int, int, int, bytes]
+#: Stands for a missing id, which any other outdoes.
+NO_ID = -2**63
 FAN_BITS = 4
 _HEAD = "<QqqQ"
 
@@ -98,7 +100,8 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      budget: int = 64 << 20) -> DataFrame:
     """One row per distinct text: its SHA-256, the largest key that has it, and its rows.
 
-    A null text counts as empty. ``budget`` bounds the bytes of texts a task holds.
+    A null text counts as empty. A null key stays only where no row of the group has one.
+    ``budget`` bounds the bytes of texts a task holds.
     """
     def merge(batches: Iterable[pa.RecordBatch], digest: bool) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[Record]:
@@ -123,22 +126,23 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                            pa.array(texts)], ["keep_id", "group_size", "text"])
 
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    per_task = (docs.select(F.col(key).cast("long"), F.lit(1).cast("long"), content)
+    per_task = (docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)), F.lit(1).cast("long"), content)
                 .mapInArrow(lambda b: merge(b, False), "keep_id long, group_size long, text binary"))
     return (per_task.repartition(F.xxhash64("text"))
             .mapInArrow(lambda b: merge(b, True), "keep_id long, group_size long, text string")
-            .withColumnRenamed("text", "text_sha256"))
+            .select(F.nullif("keep_id", F.lit(NO_ID)).alias("keep_id"), "group_size", F.col("text").alias("text_sha256")))
 
 
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For every row its group of equal texts: the key that stays (the largest), the size of
-    the group, and whether this row stays. Rows that repeat a key are members like others."""
+    the group, and whether this row stays. Rows that repeat a key are members like others; rows
+    without a key stay where the whole group has none."""
     repeated = duplicate_groups(docs, key, text).where("group_size > 1")
     rows = docs.select(F.col(key), F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("text_sha256"))
     return (rows.join(repeated, "text_sha256", "left")
             .select(key, F.coalesce("keep_id", key).alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    (F.coalesce("keep_id", key) == F.col(key)).alias("kept"), "text_sha256"))
+                    F.coalesce("keep_id", key).eqNullSafe(F.col(key)).alias("kept"), "text_sha256"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
