@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aridity.llm.common import shared_folder
+from aridity.llm.common import shared_folder, stored
 
 BREAK = "\r\n"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-#: Records in an archive file at most, so that a file fits a task.
-RECORDS_PER_FILE = 5000
+#: Size of an archive file before compression, about, so that a file fits a task.
+FILE_BYTES = 32 << 20
+#: What a record's headers take, about.
+HEAD_BYTES = 700
 
 
 def revisits(pages: DataFrame, shortest: int = 100) -> DataFrame:
@@ -68,10 +70,14 @@ def warc_record() -> Column:
 
 def write_archives(pages: DataFrame, path: str, shortest: int = 100) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``; null is empty) as archives below ``path``,
-    each repeated payload once."""
+    each repeated payload once.
+
+    Pages are dealt over the files by chance, as many to each as make up FILE_BYTES on average.
+    """
+    usual = pages.agg(F.avg(F.octet_length(payload_of()))).first()[0] or 0
     (pages.select("page_id", "url", "html").join(revisits(pages, shortest), "page_id", "left")
      .select(warc_record()).write.option("lineSep", 2 * BREAK).option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("maxRecordsPerFile", max(1, int(FILE_BYTES / (usual + HEAD_BYTES)))).text(path))
 
 
 def _records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -118,19 +124,21 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
 
 
 def resolved(records: DataFrame) -> DataFrame:
-    """Records in which revisits have the payload, and its length, of the response they name."""
-    responses = (records.where("record_type = 'response'").dropDuplicates(["page_id"])
+    """Records in which revisits have the payload, and its length, of the response they name. Only
+    revisits and the responses named by them are joined."""
+    revisit = F.col("record_type") == "revisit"
+    responses = (records.where(~revisit).dropDuplicates(["page_id"])
                  .select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"),
                          F.col("payload").alias("full")))
-    return (records.join(responses, "refers_to", "left")
-            .withColumns({"payload_bytes": F.coalesce("payload_bytes", "full_bytes"),
-                          "payload": F.coalesce("payload", "full")})
-            .select(records.columns))
+    joined = (records.where(revisit).join(responses, "refers_to", "left")
+              .withColumns({"payload_bytes": F.col("full_bytes"), "payload": F.col("full")}))
+    return records.where(~revisit).unionByName(joined.select(records.columns))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all stored pages as archives in the shared folder and read every record back."""
     path = shared_folder(spark)
     write_archives(spark.read.parquet(f"{root}/pages.parquet"), path)
-    return resolved(read_archives(spark, path, with_payload=False)).select(
+    # Stored without payloads, so that the archives are unpacked once.
+    return resolved(stored(read_archives(spark, path, with_payload=False))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
