@@ -174,9 +174,9 @@ def certainty_of(text: Column, model: ByteConvNet | None) -> Column:
     return F.when(text.rlike(r"\p{L}"), certainty(text) if model else F.lit(1.0)).otherwise(0.0)
 
 
-def labelled_sample(docs: DataFrame, per_language: int = 600, longest: int = 4096) -> list:
-    """About ``per_language`` labelled texts of each language, chosen by a hash of the id,
-    each cut to ``longest`` characters from a place that the hash also chooses."""
+def labelled_sample(docs: DataFrame, per_language: int = 600, pieces: int = 16, length: int = 256) -> list:
+    """About ``per_language`` labelled texts of each language, chosen by a hash of the id. Longer ones
+    are represented by ``pieces`` pieces of ``length`` characters from all over the text."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = known.groupBy("lang").count().collect()
     if not counts:
@@ -184,10 +184,11 @@ def labelled_sample(docs: DataFrame, per_language: int = 600, longest: int = 409
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003))
     share = F.create_map(*[F.lit(v) for row in counts for v in
                            (row["lang"], min(1.0, per_language / row["count"]) * 1_000_003)])
-    start = F.pmod(F.xxhash64("doc_id", F.lit(1)),
-                   F.greatest(F.length("text") - longest, F.lit(0)) + 1).cast("int") + 1
+    room = F.length("text") - length
+    spread = F.concat(*[F.substr("text", F.floor(room * (k / (pieces - 1))).cast("int") + 1, F.lit(length))
+                        for k in range(pieces)])
     return (known.where(draw < share[F.col("lang")])
-            .select("doc_id", F.substr("text", start, F.lit(longest)).alias("text"), "lang")
+            .select("doc_id", F.when(room > (pieces - 1) * length, spread).otherwise(F.col("text")).alias("text"), "lang")
             .collect())
 
 
