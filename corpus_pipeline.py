@@ -48,8 +48,9 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as token ids, for training; the text can be decoded from them."""
-    rest = [c for c in docs.columns if c not in ("text", "n_chars")]
+    """Documents as token ids, for training; the text can be decoded from them. Columns called like
+    the new ones, ``ids`` and ``n_tokens``, give way to them."""
+    rest = [c for c in docs.columns if c not in ("text", "n_chars", "ids", "n_tokens")]
     return (docs.select(*rest, bpe.token_ids(F.col("text"), bpe.vocabulary_source()).alias("ids"))
             .withColumn("n_tokens", F.size("ids")))
 
