@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aridity.llm.common import blocks, documents, hashed_spans, mixed, shingles, word_spans
+from aridity.llm.common import blocks, documents, hashed_spans, mixed, shingles, stored, word_spans
 
 SYMBOLS = "#*$%&|<>"
 _IS_SYMBOL = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
@@ -160,24 +160,24 @@ def calibrated(forest: IsolationForest, good: DataFrame, lost: float = 0.002) ->
     return forest if limit is None else replace(forest, threshold=limit + 1e-9)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 8000) -> IsolationForest | None:
+def measured(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the STATISTICS of every document."""
+    return docs.select("doc_id", rule_statistics(F.col("text")).alias("s")).select("doc_id", "s.*")
+
+
+def fit_quality(statistics: DataFrame, labels: DataFrame, rows: int = 8000) -> IsolationForest | None:
     """Forest grown on about ``rows`` labelled documents, chosen by a hash of their id, with a
-    threshold from all labelled ones; None without any. Documents that fail the hard limits
-    take no part."""
+    threshold from all labelled ones; None without any. ``statistics`` is as ``measured`` gives it.
+    Documents that fail the hard limits take no part."""
     known = labels.where("quality is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
     share = min(1.0, rows / max(1, known.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003
-
-    def labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
-        return (docs.select("doc_id", "text").join(known, "doc_id")
-                .select("doc_id", "quality", rule_statistics(F.col("text")).alias("s"))
-                .select("doc_id", "quality", "s.*").where(~fails_limits()))
-
-    sample = labelled(docs.where(chosen), known.where(chosen)).orderBy("doc_id").toPandas()
+    labelled = statistics.where(~fails_limits()).join(known, "doc_id")
+    sample = labelled.where(chosen).orderBy("doc_id").toPandas()
     if not len(sample):
         return None
     x, good = features(sample[list(STATISTICS)].to_numpy()), sample["quality"].to_numpy() == 1
-    return calibrated(grow_forest(x[good] if good.any() else x, x), labelled(docs, known.where("quality = 1")))
+    return calibrated(grow_forest(x[good] if good.any() else x, x), labelled.where("quality = 1"))
 
 
 def fails_limits() -> Column:
@@ -185,18 +185,18 @@ def fails_limits() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def quality_verdicts(docs: DataFrame, forest: IsolationForest | None) -> DataFrame:
-    """``doc_id``, statistics, ``base_failed`` (the hard limits), ``anomaly`` (the forest's
-    score) and ``kept``: neither failed nor an anomaly."""
-    out = docs.select("doc_id", rule_statistics(F.col("text")).alias("s")).select("doc_id", "s.*")
+def quality_verdicts(statistics: DataFrame, forest: IsolationForest | None) -> DataFrame:
+    """``statistics`` with ``base_failed`` (the hard limits), ``anomaly`` (the forest's score) and
+    ``kept``: neither failed nor an anomaly."""
     score = anomaly(forest) if forest else F.lit(0.0)
     limit = forest.threshold if forest else 1.0
-    return (out.withColumn("base_failed", fails_limits()).withColumn("anomaly", score)
+    return (statistics.withColumn("base_failed", fails_limits()).withColumn("anomaly", score)
             .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit)))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality verdict on every document, calibrated on the labelled ones."""
-    docs = documents(spark, root)
-    forest = fit_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return quality_verdicts(docs, forest)
+    """Quality verdict on every document, calibrated on the labelled ones. Texts are read once; their
+    statistics are stored, and everything else works on those."""
+    statistics = stored(measured(documents(spark, root)))
+    forest = fit_quality(statistics, spark.read.parquet(f"{root}/labels.parquet"))
+    return quality_verdicts(statistics, forest)
