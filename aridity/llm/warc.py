@@ -1,7 +1,8 @@
 """Web archives (WARC 1.1) of stored pages, with repeated payloads as revisit records.
 
-Every record of an archive ends with two line breaks, so Spark's text writer makes archives
-from one record per row, compressed with gzip. Reading goes by each record's Content-Length.
+Every record is a gzip member of its own, as readers of web archives expect, so that one record
+can be read from its offset without unpacking the rest. Spark's text writer puts the members of a
+partition one after the other. Reading unpacks one record at a time.
 
 Only headers are shuffled to find repeated payloads: they are grouped by payload digest, and
 the record with the smallest id of each group stays a response. The archives are written with
@@ -12,11 +13,13 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from aridity.llm.common import shared_folder, stored
 
@@ -25,6 +28,10 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 #: Size of an archive file before compression, about, so that a file fits a task.
 FILE_BYTES = 32 << 20
+#: The zero byte at which gzip members end, written by Spark between rows.
+LAST_BYTE = "\0"
+#: Rows read from an archive are passed on once their payloads take this much.
+BATCH_BYTES = 8 << 20
 #: What a record's headers take, about.
 HEAD_BYTES = 700
 
@@ -65,7 +72,21 @@ def warc_record() -> Column:
         F.when(revisit, F.concat(line("WARC-Profile", F.lit(IDENTICAL_PAYLOAD)),
                                  line("WARC-Refers-To", urn(F.col("refers_to"))))).otherwise(""),
         line("Content-Type", F.lit("application/http; msgtype=response")),
-        line("Content-Length", F.octet_length(block).cast("string")), F.lit(BREAK), block)
+        line("Content-Length", F.octet_length(block).cast("string")), F.lit(BREAK), block, F.lit(2 * BREAK))
+
+
+@F.arrow_udf(BinaryType())
+def gzip_member(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member without its last byte.
+
+    A member ends with the four bytes of its length, the highest last, which is zero for
+    records under 16 MB. Larger ones are followed by an empty member, which ends with zero too.
+    """
+    def packed(record: bytes) -> bytes:
+        member = gzip.compress(record, 6, mtime=0)
+        return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+    return pa.array([packed(r.as_py()) for r in records], pa.binary())
 
 
 def write_archives(pages: DataFrame, path: str, shortest: int = 100) -> None:
@@ -76,20 +97,18 @@ def write_archives(pages: DataFrame, path: str, shortest: int = 100) -> None:
     """
     usual = pages.agg(F.avg(F.octet_length(payload_of()))).first()[0] or 0
     (pages.select("page_id", "url", "html").join(revisits(pages, shortest), "page_id", "left")
-     .select(warc_record()).write.option("lineSep", 2 * BREAK).option("compression", "gzip")
+     .select(gzip_member(warc_record().cast("binary")).cast("string")).write.option("lineSep", LAST_BYTE)
      .option("maxRecordsPerFile", max(1, int(FILE_BYTES / (usual + HEAD_BYTES)))).text(path))
 
 
 def _records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of each record."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        lines = archive[at:end].decode().split(BREAK)[1:]
-        headers = dict(line.split(": ", 1) for line in lines)
-        start = end + 4
-        at = start + int(headers["Content-Length"]) + 4
-        yield headers, archive[start:at - 4]
+    with gzip.open(io.BytesIO(archive)) as unpacked:
+        while unpacked.readline():
+            lines = iter(lambda: unpacked.readline().decode().removesuffix(BREAK), "")
+            headers = dict(line.split(": ", 1) for line in lines)
+            yield headers, unpacked.read(int(headers["Content-Length"]))
+            unpacked.read(len(2 * BREAK))
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
@@ -100,25 +119,31 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
         digits = (urn or "").removeprefix("<urn:page:").removesuffix(">")
         return int(digits) if digits else None
 
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds, strict=True)], names)
+
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.column(0):
-                rows = []
-                for headers, block in _records(gzip.decompress(file.as_py())):
-                    payload = block.partition(b"\r\n\r\n")[2] if headers["WARC-Type"] == "response" else None
-                    digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
-                    if payload is not None and hashlib.sha256(payload).hexdigest() != digest:
-                        raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
-                    rows.append((number(headers["WARC-Record-ID"]), headers["WARC-Target-URI"],
-                                 headers["WARC-Type"], number(headers.get("WARC-Refers-To")), digest,
-                                 None if payload is None else len(payload), payload if with_payload else None))
-                columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
+        rows, size = [], 0
+        for file in (f for batch in batches for f in batch.column(0)):
+            for headers, block in _records(file.as_py()):
+                payload = block.partition(b"\r\n\r\n")[2] if headers["WARC-Type"] == "response" else None
+                digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
+                if payload is not None and hashlib.sha256(payload).hexdigest() != digest:
+                    raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
+                rows.append((number(headers["WARC-Record-ID"]), headers["WARC-Target-URI"],
+                             headers["WARC-Type"], number(headers.get("WARC-Refers-To")), digest,
+                             None if payload is None else len(payload), payload if with_payload else None))
+                size += HEAD_BYTES + len(block)
+                if size >= BATCH_BYTES:
+                    yield batch_of(rows)
+                    rows, size = [], 0
+        if rows:
+            yield batch_of(rows)
 
     fields = {"page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(),
               "payload_digest": pa.string(), "payload_bytes": pa.int64(), "payload": pa.binary()}
     names, kinds = list(fields), list(fields.values())
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
             .mapInArrow(parse, "page_id long, url string, record_type string, refers_to long, "
                                "payload_digest string, payload_bytes long, payload binary"))
 
