@@ -25,27 +25,47 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def in_name_order(sources: DataFrame) -> DataFrame:
+    """``sources`` with ``place``, counted from 0 in order of ``source``, null last.
+
+    The sort spreads over many partitions. Only one count per partition meets in one task.
+    """
+    in_partition = 33  # Bits of the ids below that number the rows of a partition.
+    ordered = stored(sources.orderBy(F.col("source").asc_nulls_last())
+                     .withColumn("row", F.monotonically_increasing_id()))
+    partition = F.shiftright("row", in_partition)
+    before = W.orderBy("partition").rowsBetween(W.unboundedPreceding, -1)
+    counts = (ordered.groupBy(partition.alias("partition")).agg(F.count("*").alias("n"))
+              .select("partition", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
+    return (ordered.withColumn("partition", partition).join(counts, "partition")
+            .withColumn("place", F.col("earlier") + F.col("row").bitwiseAND(F.lit((1 << in_partition) - 1)))
+            .drop("row", "partition", "earlier"))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """Target number of words per source (``source``, ``size``: one row per size and source,
     ``n`` documents each).
 
     Sources in order of their names, null last, take the weights in turn and share the sum
     of all sizes. A source gets ``MOST_COPIES`` times its words at most; the others share
-    what is left over. The windows run over one row per source.
+    what is left over. Sources may be as many as web hosts: the share of one unit of weight
+    rises in a few rounds, each one sum over all sources, until no further source is full.
     """
     total = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
-    by_name, by_room = W.orderBy(F.col("source").asc_nulls_last()), W.orderBy("room", "place")
-    everything = by_room.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
+    sources = stored(in_name_order(total).select(
+        "source", "source_size", F.array(*map(F.lit, weights))[F.col("place") % len(weights)].alias("weight")))
     most = MOST_COPIES * F.col("source_size")
-    left = F.sum("source_size").over(everything) - F.coalesce(
-        F.sum(most).over(by_room.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    share = left / F.sum("weight").over(by_room.rowsBetween(0, W.unboundedFollowing))
-    return (total.withColumn("place", F.row_number().over(by_name) - 1)
-            .withColumn("weight", F.array(*map(F.lit, weights))[F.col("place") % len(weights)])
-            .withColumn("room", most / F.col("weight"))
-            .withColumn("share", share)
-            .withColumn("target", F.least(most.cast("double"), F.max("share").over(everything) * F.col("weight")))
-            .select("source", "source_size", "target"))
+    share, n_full = 0.0, -1
+    while True:
+        full = most <= F.lit(share) * F.col("weight")
+        found = sources.agg(F.count_if(full).alias("n_full"), F.sum("source_size").alias("words"),
+                            F.sum(F.when(full, most).otherwise(0)).alias("taken"),
+                            F.sum(F.when(full, 0).otherwise(F.col("weight"))).alias("weight")).first()
+        if found["n_full"] == n_full or not found["weight"]:
+            break
+        n_full, share = found["n_full"], (found["words"] - found["taken"]) / found["weight"]
+    return sources.select("source", "source_size",
+                          F.least(most.cast("double"), F.lit(share) * F.col("weight")).alias("target"))
 
 
 def _rate(tilt: Column, size: Column) -> Column:
@@ -57,8 +77,10 @@ def tilts(sizes: DataFrame, targets: DataFrame, error: float = 1e-6, most_steps:
 
     A Newton step works on the logarithm of a source's words; where it leaves the range that
     is known to hold the solution, the middle of the range is taken. Each step is one grouped
-    sum over sizes; its small result is written to the shared folder.
+    sum over sizes; its small result is written to the shared folder. Sums are decimal, so
+    they do not depend on the order in which rows arrive, and runs repeat.
     """
+    exact = lambda amount: F.sum(amount.cast("decimal(38,9)")).cast("double")
     # At the upper end even a document of one word reaches the limit; at the lower one
     # none keeps a measurable rate.
     state = stored(targets.where("source_size > 0").select(
@@ -70,10 +92,10 @@ def tilts(sizes: DataFrame, targets: DataFrame, error: float = 1e-6, most_steps:
         sums = (sizes.withColumnRenamed("source", "of").join(state, F.col("of").eqNullSafe(F.col("source")))
                 .withColumn("rate", _rate(F.col("tilt"), size))
                 .groupBy("source", "source_size", "target", "tilt", "low", "high")
-                .agg(F.sum(mass).alias("mass"), F.sum(slope).alias("slope")))
+                .agg(exact(mass).alias("mass"), exact(slope).alias("slope")))
         over = F.col("mass") > F.col("target")
         low, high = F.when(over, F.col("low")).otherwise(F.col("tilt")), F.when(over, F.col("tilt")).otherwise(F.col("high"))
-        newton = F.col("tilt") + F.log(F.col("target") / F.col("mass")) * F.col("mass") / F.nullif("slope", F.lit(0.0))
+        newton = F.col("tilt") + F.log(F.col("target") / F.nullif("mass", F.lit(0.0))) * F.col("mass") / F.nullif("slope", F.lit(0.0))
         gap = F.abs(F.col("mass") / F.col("target") - 1)
         state = stored(
             sums.withColumns({"gap": gap, "newton": newton, "low": low, "high": high})

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from aridity.llm import (bpe, exact_dedup, language, licenses, line_dedup, mixing, near_duplicates,
                          quality, token_counts, warc)
 from aridity.llm.common import shared_folder
-from tests.conftest import spark, table_dir  # noqa: F401
+from tests.conftest import table_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, copies int"
 ODD = [None, "", " ", "\n", "a", "é日本語", " x y", "two words", "<|endoftext|> x<|endoftext|>",
@@ -29,7 +30,7 @@ def words(rng: random.Random, n: int) -> str:
 
 
 @pytest.fixture(scope="module")
-def docs(spark):  # noqa: F811
+def docs(spark):
     """Odd texts, copies, near copies and shared lines; one source holds most rows. The column
     ``copies`` has the name of a result."""
     rng, texts = random.Random(3), list(ODD)
@@ -48,7 +49,7 @@ def docs(spark):  # noqa: F811
 
 
 @pytest.fixture(scope="module")
-def nothing(spark):  # noqa: F811
+def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
@@ -96,7 +97,7 @@ def test_shared_lines_stay_in_one_document(docs, nothing):
     assert line_dedup.keep_bitmaps(nothing).count() == 0
 
 
-def test_bitmaps_reach_beyond_their_first_word(spark):  # noqa: F811
+def test_bitmaps_reach_beyond_their_first_word(spark):
     common = "this made up line is in every one of the documents"
     long = "\n".join(common if i % 70 == 69 else str(i) for i in range(300))
     docs = spark.createDataFrame([(i, long if i < 2 else common) for i in range(6)], "doc_id long, text string")
@@ -162,7 +163,7 @@ def test_chunks_splice_without_a_trace():
         assert token_counts.count_tokens(text, coder, 16, 4) == expected
 
 
-def test_languages_of_held_out_documents(spark, docs, nothing):  # noqa: F811
+def test_languages_of_held_out_documents(spark, docs, nothing):
     root = table_dir("sf0.01")
     known = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
     found = [r for r in language.predicted_languages(spark, root).collect() if r["held_out"]]
@@ -187,7 +188,7 @@ def test_rule_statistics_equal_plain_counts(docs):
                                      len(lines) - len(set(lines)), len(covered))
 
 
-def test_quality_agrees_with_labels(spark):  # noqa: F811
+def test_quality_agrees_with_labels(spark):
     root = table_dir("sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
     found = quality.document_quality(spark, root).where("not base_failed").join(labels, "doc_id")
@@ -212,7 +213,29 @@ def test_mix_reaches_targets_in_whole_copies(docs, nothing):
     assert mixing.mixed_copies(nothing).count() == 0
 
 
-def test_licences_are_found_in_lines_and_paragraphs(spark):  # noqa: F811
+def test_targets_of_many_sources(spark):
+    """Names beyond ASCII, null, sources without words and many that are full, in any order."""
+    rng = random.Random(5)
+    total = {f"{rng.choice('aZé日')}{i}": int(rng.paretovariate(0.5)) for i in range(900)} | {None: 40, "": 0, "none": 0}
+    rows = [(s, n - n // 2, 1) for s, n in total.items()] + [(s, n // 2, 1) for s, n in total.items()]
+    names = sorted(total.keys() - {None}) + [None]
+    weight = {s: 1 + i % 3 for i, s in enumerate(names)}
+    # The share of a unit of weight at which all targets add up to all words.
+    low, high = 0.0, float(sum(total.values()))
+    for _ in range(200):
+        share = (low + high) / 2
+        enough = sum(min(3 * total[s], share * weight[s]) for s in names) > sum(total.values())
+        low, high = (low, share) if enough else (share, high)
+    rng.shuffle(rows)
+    sizes = spark.createDataFrame(rows, "source string, size long, n long").repartition(7)
+    found = {r["source"]: r for r in mixing.source_targets(sizes).collect()}
+    assert found.keys() == total.keys()
+    for s in names:
+        assert found[s]["source_size"] == total[s]
+        assert found[s]["target"] == pytest.approx(min(3 * total[s], high * weight[s]))
+
+
+def test_licences_are_found_in_lines_and_paragraphs(spark):
     full = licenses.TEMPLATES["MIT"][1]
     rows = [(0, None, []), (1, "", []), (2, "no licence here", []),
             (3, "Some text.\nReleased under the MIT license", ["MIT"]),
@@ -223,7 +246,7 @@ def test_licences_are_found_in_lines_and_paragraphs(spark):  # noqa: F811
     assert rows[3][1][found[3][0]["start"]:found[3][0]["end"]] == "Released under the MIT license"
 
 
-def test_archives_give_back_every_payload(spark):  # noqa: F811
+def test_archives_give_back_every_payload(spark):
     trap = "é" * 60 + "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
     rows = [(i, "http://a/\nb", trap + "z" * (i // 3)) for i in range(9)] + [(20, None, None), (21, "u", "short"), (22, "u", "short")]
     path = shared_folder(spark)
@@ -238,3 +261,22 @@ def test_archives_give_back_every_payload(spark):  # noqa: F811
     empty = shared_folder(spark)
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), empty)
     assert warc.read_archives(spark, empty).count() == 0
+
+
+def test_every_record_is_a_gzip_member(spark):
+    """Also records over 16 MB, whose length does not end with a zero byte."""
+    path, pages = shared_folder(spark), [(1, "u", "a" * 200), (2, "u", "b" * (17 << 20)), (3, "u", "a" * 200), (4, "u", "é")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    members = []
+    for file in spark.read.format("binaryFile").load(path).collect():
+        rest = bytes(file["content"])
+        while rest:
+            one = zlib.decompressobj(31)
+            members.append(one.decompress(rest))
+            assert one.eof
+            rest = one.unused_data
+    records = [m for m in members if m]
+    assert len(records) == len(pages) and len(members) == len(pages) + 1
+    assert all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in records)
+    lengths = {r["page_id"]: r["payload_bytes"] for r in warc.resolved(warc.read_archives(spark, path)).collect()}
+    assert lengths == {1: 200, 2: 17 << 20, 3: 200, 4: 2}

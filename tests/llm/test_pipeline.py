@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from tests.conftest import spark, table_dir  # noqa: F401
+from tests.conftest import table_dir
 
 
-def test_stages_take_effect_and_keep_the_columns(spark):  # noqa: F811
+def test_stages_take_effect_and_keep_the_columns(spark):
     root = table_dir("odd")
     docs = spark.read.parquet(f"{root}/documents.parquet")
     columns, kept = docs.columns, {}
