@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aridity.functions import palmer_kernels as K
+from aridity.functions.statistics import correlation
 from aridity.operators.series import apply_series
 
 MM_PER_INCH = 25.4
@@ -171,7 +172,7 @@ def duration_factors(zs: DataFrame, keys: list[str], order: str = "month") -> Da
     fits_in = long.select("*", F.explode(sizes).alias("k")).filter(F.col("li") < F.col("k"))
     fits = fits_in.groupBy(*keys, "side", "k").agg(
         F.regr_slope("y", "length").alias("slope"), F.regr_intercept("y", "length").alias("icpt"),
-        F.corr("y", "length").alias("r"), F.count(F.lit(1)).alias("pts"))
+        correlation("y", "length").alias("r"), F.count(F.lit(1)).alias("pts"))
     signed = F.when(F.col("side") == "dry", -F.col("r")).otherwise(F.col("r"))
     good = (signed >= DURATION_MIN_CORR) | (F.col("k") == DURATION_MIN_POINTS)
     chosen = (fits.filter(good & (F.col("pts") == F.col("k")))
