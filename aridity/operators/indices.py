@@ -149,13 +149,15 @@ def lmoments(values: DataFrame, group: list[str], value: str) -> DataFrame:
 
 def _with_pearson_params(df: DataFrame) -> DataFrame:
     """Add prob_zero, loc, scale and skew from the L-moment sums, in staged projections
-    so each intermediate is computed once."""
+    so each intermediate is computed once. The shape ``_a`` has no value where τ3 is 0, which
+    the normal distribution covers, and is 0 where τ3 is ±1, which has no fit."""
     lm = _lmoments()
     df = df.select("*", *[c.alias(k) for k, c in lm.items()])
     t3 = F.col("t3")
     at = F.abs(t3)
     t_small = F.lit(3 * math.pi) * t3 * t3
-    a_small = (F.lit(1.0) + F.lit(0.2906) * t_small) / (
+    a_small = F.try_divide(
+        F.lit(1.0) + F.lit(0.2906) * t_small,
         t_small + F.lit(0.1882) * F.pow(t_small, 2) + F.lit(0.0442) * F.pow(t_small, 3))
     t_big = F.lit(1.0) - at
     a_big = (F.lit(0.36067) * t_big - F.lit(0.59567) * F.pow(t_big, 2)
@@ -169,7 +171,7 @@ def _with_pearson_params(df: DataFrame) -> DataFrame:
     ok = (F.col("_nz") >= 4) & t3.isNotNull()
     scale = F.when(normal, l2 * F.lit(math.sqrt(math.pi))).otherwise(
         l2 * F.sqrt(F.lit(math.pi) * a) * F.exp(F.col("_lg")))
-    skew = F.when(normal, F.lit(0.0)).otherwise(F.signum(t3) * F.lit(2.0) / F.sqrt(a))
+    skew = F.when(normal, F.lit(0.0)).otherwise(F.try_divide(F.signum(t3) * F.lit(2.0), F.sqrt(a)))
     return df.select(
         "*",
         F.when(ok, F.col("_z") / F.col("_n")).alias("_p0"),

@@ -41,3 +41,26 @@ def test_gauge_beside_a_cell_without_variation(spark, scratch):
     write_gauge(spark, scratch, lambda y: 1.0, [2015])
     [r] = evidence.gauge_grid_check(spark, scratch).collect()
     assert (r.n, r.r) == (12, None) and r.bias == pytest.approx(40 - 365 / 12)
+
+
+#: Rain that grows evenly over the years has no skew, so its Pearson III fit is a normal one.
+EVEN = 1998
+#: Its 3-month sums from 1998 to 2016, 30 mm apart: standard deviation of that fit, and middle year.
+SPREAD, MIDDLE = 100 * math.sqrt(math.pi), 2007
+
+
+def even_rain(year, month):
+    return 10.0 * (year - EVEN + 1)
+
+
+def assert_even(values):
+    """``values`` by year are those of the normal fit, from the middle year on."""
+    want = {y: min(30 * (y - MIDDLE) / SPREAD, 3.09) for y in values}
+    assert values and values == pytest.approx(want, abs=1e-6)
+
+
+def test_index_suite_without_skew(spark, scratch):
+    write_grid(spark, scratch, even_rain)
+    suite = climate.index_suite(spark, scratch, [3]).where("distribution = 'pearson' and month(month) = 7").collect()
+    for index in ("spi", "spei"):
+        assert_even({r.month.year: r.value for r in suite if r["index"] == index})
