@@ -64,3 +64,18 @@ def test_index_suite_without_skew(spark, scratch):
     suite = climate.index_suite(spark, scratch, [3]).where("distribution = 'pearson' and month(month) = 7").collect()
     for index in ("spi", "spei"):
         assert_even({r.month.year: r.value for r in suite if r["index"] == index})
+
+
+def test_yields_beside_an_index_without_variation(spark, scratch):
+    harvests = (2001, 2005, 2009)
+    write_grid(spark, scratch, lambda y, m: 40.0 if y in harvests else 10.0 + y % 7 * 9 + m)
+    write_table(spark, scratch, "zones", [{
+        "place_code": "ET000101", "parent_code": "ET0001", "name": "A", "admin_level": 2, "country": "ETH",
+        "geometry": '{"type":"Polygon","coordinates":[[[0,0],[9,0],[9,9],[0,9],[0,0]]]}'}])
+    write_table(spark, scratch, "crop_yields", [
+        {"place_code": "ET000101", "year": y, "crop": "maize", "yield_t_ha": t, "area_ha": 9.0}
+        for y, t in zip(harvests, (1.0, 2.0, 4.0))])
+    rows = evidence.yield_index_link(spark, scratch).where("`index` = 'spi'").collect()
+    flat = [r for r in rows if r.scale <= r.period]  # all their months lie in the harvest year
+    assert flat and all((r.n, r.r, r.best) == (3, None, False) for r in flat)
+    assert any(r.r is not None for r in rows)
