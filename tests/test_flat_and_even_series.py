@@ -79,3 +79,10 @@ def test_yields_beside_an_index_without_variation(spark, scratch):
     flat = [r for r in rows if r.scale <= r.period]  # all their months lie in the harvest year
     assert flat and all((r.n, r.r, r.best) == (3, None, False) for r in flat)
     assert any(r.r is not None for r in rows)
+
+
+def test_stored_fits_without_skew(spark, scratch):
+    write_grid(spark, scratch, even_rain)
+    store.fit_params_store(spark, scratch, f"{scratch}/fits").collect()
+    fit = spark.read.parquet(f"{scratch}/fits").where("timescale = 3 and period = 7").first()
+    assert (fit.loc, fit.scale, fit.skew) == (pytest.approx(300), pytest.approx(SPREAD), 0)
