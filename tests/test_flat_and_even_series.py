@@ -86,3 +86,8 @@ def test_stored_fits_without_skew(spark, scratch):
     store.fit_params_store(spark, scratch, f"{scratch}/fits").collect()
     fit = spark.read.parquet(f"{scratch}/fits").where("timescale = 3 and period = 7").first()
     assert (fit.loc, fit.scale, fit.skew) == (pytest.approx(300), pytest.approx(SPREAD), 0)
+
+
+def test_spei_without_skew(spark, scratch):
+    write_grid(spark, scratch, even_rain)
+    assert_even({r.month.year: r.spei for r in climate.spei_pearson(spark, scratch).where("month(month) = 7").collect()})
