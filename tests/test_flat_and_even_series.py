@@ -91,3 +91,10 @@ def test_stored_fits_without_skew(spark, scratch):
 def test_spei_without_skew(spark, scratch):
     write_grid(spark, scratch, even_rain)
     assert_even({r.month.year: r.spei for r in climate.spei_pearson(spark, scratch).where("month(month) = 7").collect()})
+
+
+def test_daily_index_without_skew(spark, scratch):
+    write_gauge(spark, scratch, lambda y: float(y - 2014), range(2015, 2025))
+    days = gauges.spi_daily_pearson(spark, scratch).where("month(day) = 7 and day(day) = 1").collect()
+    want = {y: 30 * (y - 2019.5) / (55 * math.sqrt(math.pi)) for y in range(2015, 2025)}
+    assert {r.day.year: r.spi for r in days} == pytest.approx(want, abs=1e-6)
