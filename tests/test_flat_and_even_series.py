@@ -98,3 +98,10 @@ def test_daily_index_without_skew(spark, scratch):
     days = gauges.spi_daily_pearson(spark, scratch).where("month(day) = 7 and day(day) = 1").collect()
     want = {y: 30 * (y - 2019.5) / (55 * math.sqrt(math.pi)) for y in range(2015, 2025)}
     assert {r.day.year: r.spi for r in days} == pytest.approx(want, abs=1e-6)
+
+
+def test_updated_index_without_skew(spark, scratch):
+    write_grid(spark, scratch, even_rain)
+    rows = store.spi_update(spark, scratch, f"{scratch}/fits").where(
+        "distribution = 'pearson' and scale = 3 and month(month) = 7").collect()
+    assert_even({r.month.year: r.spi for r in rows})
