@@ -66,15 +66,28 @@ def test_index_suite_without_skew(spark, scratch):
         assert_even({r.month.year: r.value for r in suite if r["index"] == index})
 
 
-def test_yields_beside_an_index_without_variation(spark, scratch):
-    harvests = (2001, 2005, 2009)
-    write_grid(spark, scratch, lambda y, m: 40.0 if y in harvests else 10.0 + y % 7 * 9 + m)
-    write_table(spark, scratch, "zones", [{
+def write_harvests(spark, root, yields):
+    """One zone around the cell, with its maize ``yields`` by year."""
+    write_table(spark, root, "zones", [{
         "place_code": "ET000101", "parent_code": "ET0001", "name": "A", "admin_level": 2, "country": "ETH",
         "geometry": '{"type":"Polygon","coordinates":[[[0,0],[9,0],[9,9],[0,9],[0,0]]]}'}])
-    write_table(spark, scratch, "crop_yields", [
+    write_table(spark, root, "crop_yields", [
         {"place_code": "ET000101", "year": y, "crop": "maize", "yield_t_ha": t, "area_ha": 9.0}
-        for y, t in zip(harvests, (1.0, 2.0, 4.0))])
+        for y, t in yields.items()])
+
+
+def test_yields_beside_an_index_without_skew(spark, scratch):
+    write_grid(spark, scratch, even_rain)
+    write_harvests(spark, scratch, {2001: 1.0, 2005: 2.0, 2009: 3.0})
+    rows = evidence.yield_index_link(spark, scratch).where(
+        "distribution = 'pearson' and scale = 3 and period = 7").collect()
+    assert {r["index"]: (r.n, r.r) for r in rows} == {i: (3, pytest.approx(1)) for i in ("spi", "spei")}
+
+
+def test_yields_beside_an_index_without_variation(spark, scratch):
+    harvests = (2001, 2005, 2009)
+    write_grid(spark, scratch, lambda y, m: 40.0 if y in harvests else 10.0 + y % 7 * 9 + m)
+    write_harvests(spark, scratch, dict(zip(harvests, (1.0, 2.0, 4.0))))
     rows = evidence.yield_index_link(spark, scratch).where("`index` = 'spi'").collect()
     flat = [r for r in rows if r.scale <= r.period]  # all their months lie in the harvest year
     assert flat and all((r.n, r.r, r.best) == (3, None, False) for r in flat)
